@@ -1,0 +1,25 @@
+"""Joins against lookup tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "left",
+    max_rows: int = 1_000_000,
+) -> DataFrame:
+    """Join ``big`` to a lookup table, broadcasting the lookup only when it is small.
+
+    The lookup's row count is measured first (a cheap scan of the small side).
+    At or under ``max_rows`` rows it is broadcast, so the big side is never
+    shuffled; above it the join falls back to a shuffled join that adaptive query
+    execution can still split when keys are skewed.
+    """
+    n = small.count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on=on, how=how)

@@ -1,0 +1,13 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each statement reads the landed tables registered as views under their names.
+The statements live beside the job code as ``.sql`` files in ``liftlog/plans``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_PLANS = Path(__file__).parent / "plans"
+
+ORACLE_SQL = {p.stem: p.read_text() for p in sorted(_PLANS.glob("*.sql"))}
