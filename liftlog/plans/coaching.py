@@ -77,7 +77,7 @@ def trend_insights_job(
     Each prompt is sent once to ``complete`` and the reply is stored by request
     id before use. The default model is the offline stand-in.
     """
-    store = f"{job_dir(spark, 'trend_insights')}/replies"
+    store = f"{job_dir(spark, 'trend_insights', tables_dir)}/replies"
     return _insights(spark, inputs.typed_saved_summary(spark, tables_dir), complete, store, template)
 
 
@@ -88,7 +88,7 @@ def current_trend_insights_job(
     template: str = DEFAULT_TEMPLATE,
 ) -> DataFrame:
     """Coaching insight for every trend group of summaries built from newest exports."""
-    store = f"{job_dir(spark, 'current_trend_insights')}/replies"
+    store = f"{job_dir(spark, 'current_trend_insights', tables_dir)}/replies"
     typed = materialize(_current_typed_summary(spark, tables_dir))
     return _insights(spark, typed, complete, store, template)
 
@@ -107,7 +107,7 @@ def batch_completions_job(
     spark: SparkSession, tables_dir: str, complete: Completion = offline_completion
 ) -> DataFrame:
     """The stored raw reply of every distinct request."""
-    store = f"{job_dir(spark, 'batch_completions')}/replies"
+    store = f"{job_dir(spark, 'batch_completions', tables_dir)}/replies"
     return batch_completions(spark, chat_requests_job(spark, tables_dir), complete, store)
 
 
@@ -131,14 +131,14 @@ def rejected_annotations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_training_jsonl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append this run's training examples to the JSON-lines training folder."""
-    folder = f"{job_dir(spark, 'append_training_jsonl')}/training"
+    folder = f"{job_dir(spark, 'append_training_jsonl', tables_dir)}/training"
     examples = materialize(training_dataset_job(spark, tables_dir))
     return append_training_jsonl(spark, examples, folder)
 
 
 def export_summary_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish each athlete's current summary as CSV with a header; return it read back."""
-    out = f"{job_dir(spark, 'export_summary_csv')}/csv"
+    out = f"{job_dir(spark, 'export_summary_csv', tables_dir)}/csv"
     write_summary_csv(current_summary_rows(spark, tables_dir), out)
     return read_summary_csv_export(spark, out)
 

@@ -40,7 +40,7 @@ def complete_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incomplete_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dropped for missing weight, reps or set order, written to a quarantine table."""
     report = incomplete_sets_report(inputs.set_log(spark, tables_dir))
-    path = f"{job_dir(spark, 'incomplete_sets')}/quarantine"
+    path = f"{job_dir(spark, 'incomplete_sets', tables_dir)}/quarantine"
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -92,7 +92,7 @@ def summary_of_all_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed file's weekly summary, written as a table partitioned by athlete."""
-    path = f"{job_dir(spark, 'build_summary')}/summary"
+    path = f"{job_dir(spark, 'build_summary', tables_dir)}/summary"
     write_athlete_table(summary_of_all_uploads(spark, tables_dir), path, replace_all=True)
     return read_athlete_table(spark, path).select(*SUMMARY_COLUMNS)
 
@@ -114,7 +114,7 @@ def current_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Athletes whose newest export yields no rows are written as a placeholder so
     their earlier rows are cleared.
     """
-    path = f"{job_dir(spark, 'current_summaries')}/summary"
+    path = f"{job_dir(spark, 'current_summaries', tables_dir)}/summary"
     current = current_uploads(inputs.uploads(spark, tables_dir)).select("athlete_id", "upload_id")
     summary = materialize(current_summary_rows(spark, tables_dir))
     write_athlete_table(with_placeholders(summary, current), path, sort_cols=["week_start", "month_start"])
@@ -123,7 +123,7 @@ def current_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_set_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each athlete's lines from their newest export, replacing earlier exports' lines."""
-    path = f"{job_dir(spark, 'current_set_log')}/set_log"
+    path = f"{job_dir(spark, 'current_set_log', tables_dir)}/set_log"
     up = inputs.uploads(spark, tables_dir)
     rows = current_set_log(inputs.set_log(spark, tables_dir), up)
     current = current_uploads(up).select("athlete_id", "upload_id")

@@ -8,6 +8,7 @@ because a machine-local folder would not survive a lost executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -35,9 +36,17 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A stable folder for one job's output tables (reruns replace their contents)."""
-    return f"{shared_dir(spark)}/liftlog/{job}"
+def job_dir(spark: SparkSession, job: str, tables_dir: str | None = None) -> str:
+    """A stable folder for one job's output tables (reruns replace their contents).
+
+    With ``tables_dir`` the folder is specific to that input warehouse, so tables
+    built from different inputs never mix.
+    """
+    base = f"{shared_dir(spark)}/liftlog/{job}"
+    if tables_dir is None:
+        return base
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{base}/input-{digest}"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
