@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COMPLETE_SET_COLUMNS = [
@@ -48,3 +48,37 @@ def incomplete_sets_report(set_log: DataFrame) -> DataFrame:
         F.col("reps").isNull().alias("missing_reps"),
         F.col("set_order").isNull().alias("missing_set_order"),
     )
+
+
+def order_sets(complete: DataFrame) -> DataFrame:
+    """Complete lines in the order the RPE fill reads them.
+
+    ``history_position`` is a line's place among the lines of its file with the
+    same exercise, weight and reps (by date, undated last, then file position);
+    ``session_position`` its place within its session (by exercise name with
+    nulls last, weight, reps, file position). Rows come back sorted by file,
+    exercise, weight, reps, date and position; the global sort is range
+    partitioned, so a large file is spread over several tasks.
+    """
+    history = Window.partitionBy("upload_id", "exercise_name", "weight", "reps").orderBy(
+        F.col("workout_date").asc_nulls_last(), "row_seq"
+    )
+    session = Window.partitionBy("upload_id", "workout_date").orderBy(
+        F.col("exercise_name").asc_nulls_last(), "weight", "reps", "row_seq"
+    )
+    positioned = complete.withColumns(
+        {
+            "history_position": F.row_number().over(history),
+            "session_position": F.when(
+                F.col("workout_date").isNotNull(), F.row_number().over(session)
+            ),
+        }
+    )
+    return positioned.orderBy(
+        "upload_id",
+        F.col("exercise_name").asc_nulls_last(),
+        "weight",
+        "reps",
+        F.col("workout_date").asc_nulls_last(),
+        "row_seq",
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.operators.rpe import finalize_rpe, with_history_rpe, with_session_rpe
-from liftlog.operators.sets import complete_sets, incomplete_sets_report
+from liftlog.operators.sets import complete_sets, incomplete_sets_report, order_sets
 from liftlog.operators.snapshots import (
     current_set_log,
     current_uploads,
@@ -37,6 +37,11 @@ def complete_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complete_sets(inputs.set_log(spark, tables_dir))
 
 
+def order_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete lines with their positions in the history and session fill orders."""
+    return order_sets(complete_sets(inputs.set_log(spark, tables_dir)))
+
+
 def incomplete_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dropped for missing weight, reps or set order, written to a quarantine table."""
     report = incomplete_sets_report(inputs.set_log(spark, tables_dir))

@@ -131,6 +131,15 @@ LOAD_WORKOUT_EXPORTS_SQL = f"WITH {_SET_LOG}\nSELECT * FROM set_log"
 
 COMPLETE_SETS_SQL = f"WITH {_SET_LOG},{_COMPLETE}\nSELECT * FROM complete"
 
+ORDER_SETS_SQL = f"""WITH {_SET_LOG},{_COMPLETE}
+SELECT *,
+  row_number() OVER (PARTITION BY upload_id, exercise_name, weight, reps
+                     ORDER BY workout_date ASC NULLS LAST, row_seq) AS history_position,
+  CASE WHEN workout_date IS NOT NULL THEN
+    row_number() OVER (PARTITION BY upload_id, workout_date
+                       ORDER BY exercise_name ASC NULLS LAST, weight, reps, row_seq) END AS session_position
+FROM complete"""
+
 INCOMPLETE_SETS_REPORT_SQL = f"""WITH {_SET_LOG}
 SELECT upload_id, row_seq, athlete_id, exercise_name,
        weight IS NULL AS missing_weight, reps IS NULL AS missing_reps, set_order IS NULL AS missing_set_order

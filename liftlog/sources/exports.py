@@ -47,8 +47,9 @@ def read_export_csv(
 ) -> DataFrame:
     """Raw export CSV files as text lines with their file and line position.
 
-    Each file is one export: ``upload_id`` is a hash of its path and ``row_seq`` the
-    1-based position of the line in the file. ``multiLine`` keeps quoted newlines
+    Each file is one export: ``upload_id`` is a hash of its path (or the value of
+    an ``upload_id=<id>`` folder) and ``row_seq`` the 1-based position of the line
+    in the file. ``multiLine`` keeps quoted newlines
     inside a value and reads a file in one task, in file order, so line positions
     come from a per-file offset of ``monotonically_increasing_id``. The offsets
     (one row per file) are joined back, broadcast while the file count is small.
@@ -76,16 +77,21 @@ def read_export_csv(
         athlete = F.col("athlete_id").cast("long")
     else:
         athlete = F.lit(None).cast(T.LongType())
+    if "upload_id" in renamed.columns:
+        upload = F.col("upload_id").cast("long")
+    else:
+        upload = F.xxhash64(F.col("_metadata.file_path"))
     positioned = renamed.select(
         F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("_pos"),
+        upload.alias("upload_id"),
         athlete.alias("athlete_id"),
         *[F.col(c).cast("string").alias(c) for c in EXPORT_TEXT_COLUMNS],
     )
     first_pos = positioned.groupBy("_file").agg(F.min("_pos").alias("_first"))
     joined = lookup_join(positioned, first_pos, on="_file", how="inner", max_rows=max_broadcast_files)
     return joined.select(
-        F.xxhash64("_file").alias("upload_id"),
+        "upload_id",
         (F.col("_pos") - F.col("_first") + 1).alias("row_seq"),
         "athlete_id",
         *EXPORT_TEXT_COLUMNS,

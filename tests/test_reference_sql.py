@@ -31,6 +31,7 @@ CASES = {
     "trends_with_latest_insight": (coaching.trends_with_latest_insight_job, sql.TRENDS_WITH_LATEST_INSIGHT_SQL),
     "load_workout_exports": (exports.load_workout_exports, sql.LOAD_WORKOUT_EXPORTS_SQL),
     "complete_sets": (exports.complete_sets_job, sql.COMPLETE_SETS_SQL),
+    "order_sets": (exports.order_sets_job, sql.ORDER_SETS_SQL),
     "incomplete_sets_report": (exports.incomplete_sets_job, sql.INCOMPLETE_SETS_REPORT_SQL),
     "rpe_from_history": (exports.rpe_from_history_job, sql.RPE_FROM_HISTORY_SQL),
     "rpe_from_session": (exports.rpe_from_session_job, sql.RPE_FROM_SESSION_SQL),
@@ -75,7 +76,7 @@ CASES = {
 ODD_CASES = [
     "build_summary", "current_summaries", "workout_trends", "load_workout_exports", "enriched_sets",
     "rpe_fill_sources", "load_summary_files", "extract_insights", "latest_insight_per_group",
-    "upload_processing_status", "clean_annotations", "current_set_log",
+    "upload_processing_status", "clean_annotations", "current_set_log", "order_sets",
 ]
 
 
