@@ -149,7 +149,7 @@ def test_request_id_is_sha256_of_prompt(spark):
 
 
 def test_answers_lose_only_outer_white_space(spark):
-    texts = ["  Add weight.\n", " inner  two\tspaces ", " \n\t ", "", "keep\ncase"]
+    texts = ["  Add weight.\n", " inner  two\tspaces ", " \n\t ", "", "keep\ncase", "\u00a0- Tight.\u2003", "\u3000x\u00a0y\u2028"]
     df = spark.createDataFrame([(i, 1, "Bench", t) for i, t in enumerate(texts)],
                                "annotation_id long, athlete_id long, exercise_name string, ideal_response string")
     got = [r.answer for r in clean_annotations(df).orderBy("annotation_id").collect()]
