@@ -51,7 +51,8 @@ def incomplete_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_history_rpe(complete_sets(inputs.set_log(spark, tables_dir)))
+    """Complete lines with the history fill; exact copies are dropped inside its window."""
+    return with_history_rpe(complete_sets(inputs.set_log_with_copies(spark, tables_dir)), drop_copies=True)
 
 
 def rpe_from_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
