@@ -46,32 +46,43 @@ def insight_contexts(
     typed_summary: DataFrame,
     min_rows: int = DEFAULT_MIN_ROWS,
     entity_cols: Sequence[str] = ENTITY,
+    max_context_rows: int | None = None,
+    period: str | None = None,
+    dimension: str | None = None,
+    metric: str | None = None,
+    value: str | None = None,
 ) -> DataFrame:
     """Per trend group: the trend rows (focus) and that group's kept summary rows (context).
 
     Focus records hold ``date, group_label, <measure>, sets, metric_value`` in date
     order, where the measure is the metric's summed column. Context records are the
     group's rows of supported exercises, as restored summary rows without the
-    entity, ordered by the five summary keys.
+    entity, ordered by the five summary keys. With ``max_context_rows`` a group's
+    context keeps only its newest rows. ``period``, ``dimension``, ``metric`` and
+    ``value`` narrow the result to one dashboard selection.
     """
     trends = trends_from_rollup(trend_rollup(typed_summary, min_rows, entity_cols), entity_cols)
+    selection = {"period": period, "dimension": dimension, "metric": metric, "group_label": value}
+    for name, wanted in selection.items():
+        if wanted is not None:
+            trends = trends.where(F.col(name) == F.lit(wanted))
     date_text = F.col("date").cast("string")
     record_text = None
-    for metric, source in _METRIC_SOURCE.items():
-        value = F.col(source)
+    for metric_name, source in _METRIC_SOURCE.items():
+        measure = F.col(source)
         if source != "total_reps":
-            value = F.when(~F.isnan(value), value)
+            measure = F.when(~F.isnan(measure), measure)
         text = F.to_json(
             F.struct(
                 date_text.alias("date"),
                 F.col("group_label"),
-                value.alias(source),
+                measure.alias(source),
                 F.col("sets"),
                 F.when(~F.isnan("metric_value"), F.col("metric_value")).alias("metric_value"),
             ),
             {"ignoreNullFields": "false"},
         )
-        cond = F.col("metric") == F.lit(metric)
+        cond = F.col("metric") == F.lit(metric_name)
         record_text = F.when(cond, text) if record_text is None else record_text.when(cond, text)
     focus = (
         trends.withColumn("_record", record_text)
@@ -93,6 +104,14 @@ def insight_contexts(
         ).alias("g"),
     ).select(*entity_cols, *RECORD_COLUMNS, "g.dimension", F.col("g.label").alias("group_label"))
     per_dimension = per_dimension.where(F.col("group_label").isNotNull())
+    if dimension is not None:
+        per_dimension = per_dimension.where(F.col("dimension") == F.lit(dimension))
+    if value is not None:
+        per_dimension = per_dimension.where(F.col("group_label") == F.lit(value))
+    if max_context_rows is not None:
+        per_dimension = newest_rows(
+            per_dimension, [*entity_cols, "dimension", "group_label"], _newest_first(), max_context_rows
+        )
     context = per_dimension.groupBy(*entity_cols, "dimension", "group_label").agg(
         F.count(F.lit(1)).alias("n_context"),
         records_json(sorted_record_list(_summary_record(per_dimension), _summary_order())).alias("context_json"),
@@ -104,6 +123,17 @@ def insight_contexts(
     )
 
 
+def _newest_first() -> list[Column]:
+    """Newest summary rows first: greatest week, then month; ties by the names ascending."""
+    return [
+        F.col("week_start").desc_nulls_last(),
+        F.col("month_start").desc_nulls_last(),
+        F.col("body_part").asc_nulls_last(),
+        F.col("workout_name").asc_nulls_last(),
+        F.col("exercise_name").asc_nulls_last(),
+    ]
+
+
 def newest_rows(
     df: DataFrame,
     entity_cols: Sequence[str],
@@ -151,17 +181,16 @@ def training_contexts(
     )
     context_rows = records
     if max_context_rows is not None:
-        newest_first = [
-            F.col("week_start").desc_nulls_last(),
-            F.col("month_start").desc_nulls_last(),
-            F.col("body_part").asc_nulls_last(),
-            F.col("workout_name").asc_nulls_last(),
-            F.col("exercise_name").asc_nulls_last(),
-        ]
-        context_rows = newest_rows(records, entity_cols, newest_first, max_context_rows)
+        context_rows = newest_rows(records, entity_cols, _newest_first(), max_context_rows)
     context = context_rows.groupBy(*entity_cols).agg(
         F.count(F.lit(1)).alias("n_context"),
         records_json(sorted_record_list(_summary_record(context_rows), _summary_order())).alias("context_json"),
     )
-    joined = focus.join(context, list(entity_cols), "inner")
+    if entity_cols:
+        joined = focus.join(context, list(entity_cols), "inner")
+    else:
+        # One shared context: join on a constant key (the context side is one row).
+        joined = focus.withColumn("_all", F.lit(1)).join(
+            F.broadcast(context.withColumn("_all", F.lit(1))), "_all"
+        )
     return joined.select(*entity_cols, "exercise_name", "n_focus", "n_context", "focus_json", "context_json")

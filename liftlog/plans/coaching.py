@@ -50,14 +50,37 @@ def weekly_body_part_rpe_from_uploads(spark: SparkSession, tables_dir: str) -> D
     return workout_trend(_current_typed_summary(spark, tables_dir), "week", "body_part", "average_rpe")
 
 
-def _insights(
+def trend_insights(
     spark: SparkSession,
     typed_summary: DataFrame,
     complete: Completion,
     store_dir: str,
-    template: str,
+    template: str = DEFAULT_TEMPLATE,
+    period: str | None = None,
+    dimension: str | None = None,
+    metric: str | None = None,
+    value: str | None = None,
+    min_rows: int = 25,
+    max_context_rows: int | None = None,
 ) -> DataFrame:
-    contexts = materialize(insight_contexts(typed_summary))
+    """Insight text for every trend group, or for one dashboard selection.
+
+    ``typed_summary`` has whole-number reps. Each group's prompt is sent once to
+    ``complete``; replies are stored in ``store_dir`` by request id before use.
+    ``period``, ``dimension``, ``metric`` and ``value`` narrow the groups;
+    ``max_context_rows`` keeps only each group's newest context rows.
+    """
+    contexts = materialize(
+        insight_contexts(
+            typed_summary,
+            min_rows=min_rows,
+            max_context_rows=max_context_rows,
+            period=period,
+            dimension=dimension,
+            metric=metric,
+            value=value,
+        )
+    )
     prompts = insight_prompts(contexts, template)
     with_text = insights_for_prompts(spark, prompts, complete, store_dir)
     counts = contexts.select("athlete_id", "period", "dimension", "metric", "group_label", "n_focus", "n_context")
@@ -78,7 +101,7 @@ def trend_insights_job(
     id before use. The default model is the offline stand-in.
     """
     store = f"{job_dir(spark, 'trend_insights', tables_dir)}/replies"
-    return _insights(spark, inputs.typed_saved_summary(spark, tables_dir), complete, store, template)
+    return trend_insights(spark, inputs.typed_saved_summary(spark, tables_dir), complete, store, template)
 
 
 def current_trend_insights_job(
@@ -90,7 +113,7 @@ def current_trend_insights_job(
     """Coaching insight for every trend group of summaries built from newest exports."""
     store = f"{job_dir(spark, 'current_trend_insights', tables_dir)}/replies"
     typed = materialize(_current_typed_summary(spark, tables_dir))
-    return _insights(spark, typed, complete, store, template)
+    return trend_insights(spark, typed, complete, store, template)
 
 
 def insight_prompts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

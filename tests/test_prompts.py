@@ -158,3 +158,25 @@ def test_answers_lose_only_outer_white_space(spark):
 
 def test_default_template_has_both_placeholders():
     assert DEFAULT_TEMPLATE.index("{focus}") < DEFAULT_TEMPLATE.index("{context}")
+
+
+def test_one_selection_with_a_capped_context(spark, summary, scratch):
+    from liftlog.plans.coaching import trend_insights
+
+    typed = summary.withColumn("total_reps", F.col("total_reps").cast("long"))
+
+    def stub(request):
+        return json.dumps({"choices": [{"message": {"content": "ok"}}]})
+
+    rows = trend_insights(
+        spark, typed, stub, f"{scratch}/replies", period="week", dimension="exercise_name",
+        metric="average_rpe", value="Bench", min_rows=2, max_context_rows=2,
+    ).collect()
+    assert len(rows) == 1
+    assert (rows[0].group_label, rows[0].n_focus, rows[0].n_context, rows[0].insight) == ("Bench", 2, 2, "ok")
+
+
+def test_single_athlete_semantics_without_entity_columns(spark, summary):
+    contexts = training_contexts(summary.drop("athlete_id"), min_rows=2, entity_cols=())
+    got = {r.exercise_name: (r.n_focus, r.n_context) for r in contexts.collect()}
+    assert got == {"Bench": (3, 5), "Squat": (2, 5)}
