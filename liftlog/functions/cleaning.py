@@ -29,11 +29,16 @@ def parse_double_strict(c: Column | str, name: str) -> Column:
 
 
 def parse_timestamp_strict(c: Column | str, name: str) -> Column:
-    """``YYYY-MM-DD HH:MM:SS`` text as a zone-less timestamp; bad text fails the job."""
+    """``YYYY-MM-DD HH:MM:SS`` text as a zone-less timestamp; other text fails the job.
+
+    The layout is checked first, so a date without a time or an ISO ``T`` form is
+    rejected rather than read leniently; no session time zone is involved.
+    """
     c = F.col(c) if isinstance(c, str) else c
     parsed = c.try_cast("timestamp_ntz")
+    well_formed = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
     return F.when(
-        c.isNotNull() & parsed.isNull(),
+        c.isNotNull() & (~well_formed | parsed.isNull()),
         F.raise_error(F.concat(F.lit(f"cannot parse {name} as a timestamp: "), c)),
     ).otherwise(parsed)
 

@@ -14,6 +14,7 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,9 +95,13 @@ _STORE_SCHEMA = "request_id string, response string"
 
 
 def _open_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The reply store, created empty on first use."""
-    spark.createDataFrame([], _STORE_SCHEMA).write.mode("append").parquet(store_dir)
-    return spark.read.schema(_STORE_SCHEMA).parquet(store_dir)
+    """The stored replies; empty when nothing has been stored yet."""
+    try:
+        return spark.read.schema(_STORE_SCHEMA).parquet(store_dir)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], _STORE_SCHEMA)
 
 
 def parse_insight(body: str | F.Column) -> F.Column:

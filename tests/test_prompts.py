@@ -84,6 +84,7 @@ def test_insight_context_of_one_group(spark, summary):
 
 
 def test_reply_text_is_first_choice_content(spark):
+    # Model replies made up for the test: usable, empty, error, cut-off and null ones.
     bodies = [
         ('{"choices":[{"message":{"content":"ok"}}]}', "ok"),
         ('{"choices":[]}', None),
@@ -102,6 +103,7 @@ def test_reply_text_is_first_choice_content(spark):
 def test_newest_usable_insight_wins(spark):
     import datetime as dt
 
+    # Replies made up for the test.
     t = dt.datetime(2025, 1, 1)
     rows = [
         (1, 7, "week", "exercise_name", "total_volume", "Bench", t, '{"choices":[{"message":{"content":"old"}}]}'),

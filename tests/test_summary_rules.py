@@ -125,3 +125,13 @@ def test_unparseable_number_fails(spark):
     )
     with pytest.raises(Exception, match="cannot parse weight"):
         type_export_lines(raw).collect()
+
+
+def test_dates_must_have_the_export_layout(spark):
+    raw = spark.createDataFrame(
+        [(1, 1, 1, "2024-01-01", "W", "Bench", "1", "100", "5", None)],
+        "upload_id long, row_seq long, athlete_id long, workout_date string, workout_name string, "
+        "exercise_name string, set_order string, weight string, reps string, rpe string",
+    )
+    with pytest.raises(Exception, match="cannot parse workout_date"):
+        type_export_lines(raw).collect()
