@@ -47,27 +47,18 @@ def _session_order() -> WindowSpec:
     )
 
 
-def with_history_rpe(complete: DataFrame, drop_copies: bool = False) -> DataFrame:
+def with_history_rpe(complete: DataFrame) -> DataFrame:
     """Adds ``history_rpe`` (fill steps 1 and 2).
 
     It is null when the exercise name is null, even if the line has its own RPE,
-    and when no earlier value exists. With ``drop_copies`` exact copies of one
-    ``(upload_id, row_seq)`` line are removed here: copies share every value, so
-    they meet side by side in this window and the fill is the same for each.
-    Doing it here saves a separate shuffle of the raw lines.
+    and when no earlier value exists. ``complete`` holds distinct lines.
     """
     named = F.col("exercise_name").isNotNull()
     running = _history_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     own = F.when(named, F.col("rpe"))
-    out = complete.withColumn(
+    return complete.withColumn(
         "history_rpe", F.when(named, F.last(own, ignorenulls=True).over(running))
     )
-    if drop_copies:
-        out = out.withColumn("_previous_seq", F.lag("row_seq").over(_history_order()))
-        out = out.where(
-            F.col("_previous_seq").isNull() | (F.col("_previous_seq") != F.col("row_seq"))
-        ).drop("_previous_seq")
-    return out
 
 
 def with_calendar(df: DataFrame) -> DataFrame:

@@ -52,17 +52,13 @@ def enrich_sets(
     typed_lines: DataFrame,
     body_parts: DataFrame,
     default_rpe: float = 7.0,
-    lines_have_copies: bool = True,
 ) -> DataFrame:
     """Complete sets with final RPE, imputation flag, volume, calendar buckets and body part.
 
-    ``typed_lines`` is the typed set log; when ``lines_have_copies`` exact copies
-    of a line may still be present and are removed inside the history window.
-    Lines with null keys stay.
+    ``typed_lines`` is the typed set log of distinct lines. Lines with null keys stay.
     """
     complete = complete_sets(typed_lines)
-    history = with_history_rpe(complete, drop_copies=lines_have_copies)
-    filled = finalize_rpe(with_session_rpe(history), default_rpe)
+    filled = finalize_rpe(with_session_rpe(with_history_rpe(complete)), default_rpe)
     return attach_body_part(filled, body_parts)
 
 
@@ -92,13 +88,13 @@ def build_summary(
     typed_lines: DataFrame,
     body_parts: DataFrame,
     default_rpe: float = 7.0,
-    lines_have_copies: bool = True,
 ) -> DataFrame:
     """Every export file's weekly summary: clean, fill RPE, bucket, attach body part, aggregate.
 
     Each file is processed alone (every key starts with ``upload_id``).
+    ``typed_lines`` holds distinct lines (see ``type_export_lines``).
     """
-    return summarize_sets(enrich_sets(typed_lines, body_parts, default_rpe, lines_have_copies))
+    return summarize_sets(enrich_sets(typed_lines, body_parts, default_rpe))
 
 
 def unmapped_exercises(complete: DataFrame, body_parts: DataFrame) -> DataFrame:

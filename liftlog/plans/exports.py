@@ -34,25 +34,25 @@ def load_workout_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def complete_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete set lines with their volume."""
-    return complete_sets(inputs.set_log(spark, tables_dir))
+    return complete_sets(inputs.sets(spark, tables_dir))
 
 
 def order_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete lines with their positions in the history and session fill orders."""
-    return order_sets(complete_sets(inputs.set_log(spark, tables_dir)))
+    return order_sets(complete_sets(inputs.sets(spark, tables_dir)))
 
 
 def incomplete_sets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dropped for missing weight, reps or set order, written to a quarantine table."""
-    report = incomplete_sets_report(inputs.set_log(spark, tables_dir))
+    report = incomplete_sets_report(inputs.sets(spark, tables_dir))
     path = f"{job_dir(spark, 'incomplete_sets', tables_dir)}/quarantine"
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete lines with the history fill; exact copies are dropped inside its window."""
-    return with_history_rpe(complete_sets(inputs.set_log_with_copies(spark, tables_dir)), drop_copies=True)
+    """Complete lines with the history fill."""
+    return with_history_rpe(complete_sets(inputs.sets(spark, tables_dir)))
 
 
 def rpe_from_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def rpe_fill_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmapped_exercises_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exercise names the body-part map does not cover, with their line and athlete counts."""
     return unmapped_exercises(
-        complete_sets(inputs.set_log(spark, tables_dir)), inputs.body_parts(spark, tables_dir)
+        complete_sets(inputs.sets(spark, tables_dir)), inputs.body_parts(spark, tables_dir)
     )
 
 
@@ -93,7 +93,7 @@ def load_body_part_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_of_all_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lazy summary of every landed file (nothing written)."""
-    return build_summary(inputs.set_log_with_copies(spark, tables_dir), inputs.body_parts(spark, tables_dir))
+    return build_summary(inputs.sets(spark, tables_dir), inputs.body_parts(spark, tables_dir))
 
 
 def build_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def current_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     cost only their scan.
     """
     up = inputs.uploads(spark, tables_dir)
-    lines = lines_of_current_uploads(inputs.set_log_with_copies(spark, tables_dir), up)
+    lines = lines_of_current_uploads(inputs.sets(spark, tables_dir), up)
     return build_summary(lines, inputs.body_parts(spark, tables_dir)).select(*CURRENT_SUMMARY_COLUMNS)
 
 
@@ -131,7 +131,7 @@ def current_set_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each athlete's lines from their newest export, replacing earlier exports' lines."""
     path = f"{job_dir(spark, 'current_set_log', tables_dir)}/set_log"
     up = inputs.uploads(spark, tables_dir)
-    rows = current_set_log(inputs.set_log(spark, tables_dir), up)
+    rows = current_set_log(inputs.sets(spark, tables_dir), up)
     current = current_uploads(up).select("athlete_id", "upload_id")
     # Athletes whose newest export has lines; only the upload ids are scanned.
     with_lines = (
@@ -144,7 +144,7 @@ def current_set_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_processing_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A status row for every landed upload, empty files included."""
-    lines = inputs.set_log(spark, tables_dir)
+    lines = inputs.sets(spark, tables_dir)
     return upload_processing_status(
         inputs.uploads(spark, tables_dir),
         lines,

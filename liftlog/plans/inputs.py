@@ -14,14 +14,20 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "workout_sets")
 
 
+# Columns the fill and the summary read from a line.
+SET_COLUMNS = [
+    "workout_date", "workout_name", "exercise_name", "set_order", "weight", "reps", "rpe",
+]
+
+
 def set_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, distinct export lines."""
+    """Typed, distinct export lines, all columns."""
     return type_export_lines(raw_lines(spark, tables_dir))
 
 
-def set_log_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed export lines, exact copies not yet removed (the summary drops them itself)."""
-    return type_export_lines(raw_lines(spark, tables_dir), deduplicate=False)
+def sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed, distinct export lines with only the columns sets need (no notes)."""
+    return type_export_lines(raw_lines(spark, tables_dir), columns=SET_COLUMNS)
 
 
 def uploads(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,25 +21,38 @@ from liftlog.schemas import (
 )
 
 
-def type_export_lines(lines: DataFrame, deduplicate: bool = True) -> DataFrame:
+def type_export_lines(
+    lines: DataFrame,
+    deduplicate: bool = True,
+    columns: Sequence[str] | None = None,
+) -> DataFrame:
     """Raw text lines as the typed set log.
 
     Every missing-value token becomes null in every column, names included; other
     text is kept exactly. Weight, reps, RPE, distance and seconds become doubles and
     the workout date a zone-less timestamp; text that does not parse fails the job.
-    No value is range-checked. With ``deduplicate``, exact copies of one
-    ``(upload_id, row_seq)`` line count once.
+    No value is range-checked. ``columns`` limits the result to the columns a job
+    needs (the keys are always kept).
+
+    With ``deduplicate``, exact copies of one ``(upload_id, row_seq)`` line count
+    once. Copies are identical rows, so a ``distinct`` over the selected raw text
+    removes them: a hash aggregate whose map-side partial step collapses copies
+    before anything is shuffled, so even a huge group of copies never reaches one
+    task whole.
     """
+    keys = ["upload_id", "row_seq", "athlete_id"]
+    wanted = [c for c in (columns if columns is not None else EXPORT_TEXT_COLUMNS) if c not in keys]
+    lines = lines.select(*keys, *[c for c in wanted if c in lines.columns])
     if deduplicate:
-        lines = lines.dropDuplicates(["upload_id", "row_seq"])
-    cleaned = {c: null_if_token(c) for c in EXPORT_TEXT_COLUMNS if c in lines.columns}
+        lines = lines.distinct()
+    cleaned = {c: null_if_token(c) for c in wanted if c in lines.columns}
     typed = lines.withColumns(cleaned)
     typed = typed.withColumns(
         {c: parse_double_strict(c, c) for c in NUMERIC_EXPORT_COLUMNS if c in typed.columns}
     )
-    typed = typed.withColumn("workout_date", parse_timestamp_strict("workout_date", "workout_date"))
-    keep = ["upload_id", "row_seq", "athlete_id"] + EXPORT_TEXT_COLUMNS
-    return typed.select(*[c for c in keep if c in typed.columns])
+    if "workout_date" in typed.columns:
+        typed = typed.withColumn("workout_date", parse_timestamp_strict("workout_date", "workout_date"))
+    return typed
 
 
 def read_export_csv(

@@ -101,7 +101,7 @@ def refresh_summaries_on_upload_job(spark: SparkSession, tables_dir: str) -> Dat
     query = start_refresh(
         spark,
         landed,
-        inputs.set_log_with_copies(spark, tables_dir),
+        inputs.sets(spark, tables_dir),
         inputs.body_parts(spark, tables_dir),
         f"{run}/summary",
         f"{run}/checkpoint",

@@ -11,18 +11,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_summary_runs_without_python_and_with_two_line_shuffles(spark, sf0001):
+def test_summary_runs_without_python_and_shuffles_lines_three_times(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(exports.summary_of_all_uploads(spark, sf0001))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    # Lines are shuffled twice: once for the history fill and once for sessions;
-    # the aggregate reuses the session partitioning. The only other exchange is the
+    # Lines are shuffled three times: copies collapse in a hash aggregate with a
+    # map-side partial step, then the history fill and the session fill; the
+    # summary aggregate reuses the session partitioning. The last exchange is the
     # body-part map's uniqueness check, on the small side of the broadcast join.
     assert plan.count("Exchange hashpartitioning(upload_id") == 2
-    assert plan.count("Exchange hashpartitioning") == 3
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert plan.count("partial_") >= 1 and "SortAggregate" not in plan
     assert "BroadcastHashJoin" in plan
 
 
@@ -42,7 +44,7 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 
 def test_repartitioned_input_gives_same_summary(spark, sf0001):
-    lines = inputs.set_log_with_copies(spark, sf0001)
+    lines = inputs.sets(spark, sf0001)
     body_parts = inputs.body_parts(spark, sf0001)
     base = build_summary(lines, body_parts)
     shuffled = build_summary(lines.repartition(13, F.rand(seed=3)), body_parts)
@@ -50,7 +52,7 @@ def test_repartitioned_input_gives_same_summary(spark, sf0001):
 
 
 def test_all_athletes_at_once_equal_one_at_a_time(spark, sf0001):
-    lines = inputs.set_log_with_copies(spark, sf0001)
+    lines = inputs.sets(spark, sf0001)
     body_parts = inputs.body_parts(spark, sf0001)
     together = as_bag(build_summary(lines, body_parts).collect())
     athletes = [r.athlete_id for r in lines.select("athlete_id").distinct().collect()]

@@ -42,7 +42,7 @@ def _run(query):
 def test_refresh_over_a_restarted_stream_equals_current_summaries(spark, sf0001, scratch):
     uploads = inputs.uploads(spark, sf0001).orderBy("landed_at").collect()
     landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/summary", f"{scratch}/checkpoint"
-    lines = inputs.set_log_with_copies(spark, sf0001)
+    lines = inputs.sets(spark, sf0001)
     body_parts = inputs.body_parts(spark, sf0001)
     half = len(uploads) // 2
     for phase, chunk in enumerate((uploads[:half], uploads[half:])):
@@ -79,7 +79,7 @@ def test_refresh_ignores_late_old_exports_and_clears_on_empty_newer(spark, scrat
     from liftlog.streaming.refresh import TABLE_SCHEMA
 
     uploads, raw = _one_athlete_tables(spark)
-    lines = type_export_lines(raw, deduplicate=False)
+    lines = type_export_lines(raw)
     body_parts = spark.createDataFrame([("Bench", "Chest")], "exercise_name string, body_part string")
     table = f"{scratch}/summary"
     ensure_table(spark, table, TABLE_SCHEMA, partition_by="athlete_id")

@@ -80,8 +80,8 @@ def test_summary_matches_hand_derived_table(lines, body_parts):
 def test_exact_copies_count_once(spark, scratch, body_parts):
     raw = read_export_csv(spark, write_export(scratch))
     doubled = raw.unionByName(raw.where(F.col("row_seq").isin(1, 8, 14)))
-    once = build_summary(type_export_lines(raw, deduplicate=False), body_parts)
-    twice = build_summary(type_export_lines(doubled, deduplicate=False), body_parts)
+    once = build_summary(type_export_lines(raw), body_parts)
+    twice = build_summary(type_export_lines(doubled), body_parts)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
 
 
