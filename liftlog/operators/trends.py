@@ -239,3 +239,21 @@ def group_slice(
     kept = keep_supported(typed_summary, min_rows, entity_cols)
     columns = [c for c in typed_summary.columns]
     return kept.where(F.col(dimension) == F.lit(value)).select(*columns)
+
+
+def weekly_training_load(typed_summary: DataFrame, entity_cols: Sequence[str] = ENTITY) -> DataFrame:
+    """Per entity and week: total sets, volume and reps, and set-weighted average RPE.
+
+    Every summary row counts (no support threshold); ``average_rpe`` is the ratio
+    of summed RPE to summed sets, null when there are no sets.
+    """
+    week = typed_summary.select(*entity_cols, F.col("week_start").alias("week_start"), *_measures(typed_summary))
+    totals = week.where(F.col("week_start").isNotNull()).groupBy(*entity_cols, "week_start").agg(*_sums())
+    return totals.select(
+        *entity_cols,
+        "week_start",
+        "sets",
+        "total_volume",
+        "total_reps",
+        _average(F.col("sum_rpe"), F.col("sets")).alias("average_rpe"),
+    )

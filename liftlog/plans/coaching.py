@@ -23,7 +23,7 @@ from liftlog.operators.prompts import (
     rejected_annotations,
     training_dataset,
 )
-from liftlog.operators.trends import all_trends, workout_trend
+from liftlog.operators.trends import all_trends, weekly_training_load, workout_trend
 from liftlog.plans import inputs
 from liftlog.plans.exports import current_summary_rows
 from liftlog.sinks.files import append_training_jsonl, read_summary_csv_export, write_summary_csv
@@ -45,6 +45,15 @@ def current_workout_trends_job(spark: SparkSession, tables_dir: str) -> DataFram
     return all_trends(_current_typed_summary(spark, tables_dir))
 
 
+def weekly_training_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete and week, from newest exports: sets, volume, reps and set-weighted RPE.
+
+    All mapped exercises count, supported or not; weeks spanning two months add
+    up both halves.
+    """
+    return weekly_training_load(_current_typed_summary(spark, tables_dir))
+
+
 def weekly_body_part_rpe_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw exports to one answer: weekly set-weighted RPE per body part, newest exports only."""
     return workout_trend(_current_typed_summary(spark, tables_dir), "week", "body_part", "average_rpe")

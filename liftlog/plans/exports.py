@@ -79,6 +79,22 @@ def rpe_fill_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rpe_imputation_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete and month, how many complete dated lines of the newest export had RPE filled in.
+
+    Effort trends of athletes who rarely log RPE rest mostly on imputed values;
+    this shows how much.
+    """
+    up = inputs.uploads(spark, tables_dir)
+    lines = lines_of_current_uploads(inputs.sets(spark, tables_dir), up)
+    filled = finalize_rpe(with_session_rpe(with_history_rpe(complete_sets(lines))))
+    dated = filled.where(F.col("month_start").isNotNull())
+    return dated.groupBy("athlete_id", "month_start").agg(
+        F.count(F.lit(1)).alias("n_sets"),
+        F.count(F.when(F.col("rpe_was_imputed"), F.lit(1))).alias("n_imputed"),
+    ).withColumn("imputed_share", F.col("n_imputed") / F.col("n_sets"))
+
+
 def unmapped_exercises_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exercise names the body-part map does not cover, with their line and athlete counts."""
     return unmapped_exercises(

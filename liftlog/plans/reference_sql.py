@@ -366,3 +366,24 @@ trends AS ({WORKOUT_TRENDS_SQL})
 SELECT t.athlete_id, t.period, t.dimension, t.metric, t.date, t.group_label, t.sets, t.metric_value,
        l.insight, l.received_at AS insight_received_at
 FROM trends t LEFT JOIN latest l USING (athlete_id, period, dimension, metric, group_label)"""
+
+WEEKLY_TRAINING_LOAD_SQL = f"""WITH {_PIPELINE},{_CURRENT},{_CURRENT_TYPED}
+SELECT athlete_id, week_start, CAST(sum(sets) AS BIGINT) AS sets,
+       coalesce(sum(CASE WHEN {_isnan('total_volume')} THEN NULL ELSE total_volume END), 0) AS total_volume,
+       CAST(coalesce(sum(total_reps), 0) AS BIGINT) AS total_reps,
+       CASE WHEN sum(sets) <> 0
+            THEN coalesce(sum(CASE WHEN {_isnan('sum_rpe')} THEN NULL ELSE sum_rpe END), 0) / sum(sets) END
+         AS average_rpe
+FROM current_typed GROUP BY ALL"""
+
+RPE_IMPUTATION_RATE_SQL = f"""WITH {_PIPELINE},
+current_upload AS (
+  SELECT athlete_id, arg_max(upload_id, (exported_at, landed_at, upload_id)) AS upload_id
+  FROM uploads GROUP BY athlete_id
+)
+SELECT e.athlete_id, e.month_start, CAST(count(*) AS BIGINT) AS n_sets,
+       CAST(count(*) FILTER (WHERE e.rpe_was_imputed) AS BIGINT) AS n_imputed,
+       count(*) FILTER (WHERE e.rpe_was_imputed) / count(*) AS imputed_share
+FROM enriched e JOIN current_upload c USING (upload_id)
+WHERE e.month_start IS NOT NULL
+GROUP BY ALL"""
