@@ -39,7 +39,7 @@ SUMMARY_COLUMNS = [
 ]
 
 # A body-part map larger than this is joined with a shuffle instead of broadcast.
-MAX_BROADCAST_MAP_ROWS = 2_000_000
+MAX_BROADCAST_MAP_ROWS = 1_000_000
 
 
 def attach_body_part(sets: DataFrame, body_parts: DataFrame) -> DataFrame:
