@@ -39,14 +39,16 @@ def merge_lines(spark: SparkSession, batch: DataFrame, table: str) -> None:
     batch, or a replay of this one) are skipped with an anti join against the
     table, restricted to the batch's athletes so only their partitions are read.
     """
-    typed = type_export_lines(batch).select(*SET_LOG_COLUMNS)
+    typed = type_export_lines(batch, columns=SET_LOG_COLUMNS).select(*SET_LOG_COLUMNS)
     stored = (
         spark.read.schema(TABLE_SCHEMA).parquet(table)
         .join(typed.select("athlete_id").distinct(), "athlete_id", "left_semi")
         .select("upload_id", "row_seq")
     )
     new = typed.join(stored, ["upload_id", "row_seq"], "left_anti")
-    new.select(*[f.name for f in TABLE_SCHEMA.fields]).write.mode("append").partitionBy("athlete_id").parquet(table)
+    # Rebalanced by athlete so each athlete's partition gets few files.
+    rows = new.select(*[f.name for f in TABLE_SCHEMA.fields]).hint("rebalance", "athlete_id")
+    rows.write.mode("append").partitionBy("athlete_id").parquet(table)
 
 
 def start_ingest(
@@ -67,6 +69,6 @@ def read_set_log(spark: SparkSession, table: str) -> DataFrame:
 def stream_ingest_export_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landed export lines into a set-log table; return the table."""
     run = new_run_dir(spark, "stream_ingest_export_lines")
-    lines = stream_table(spark, tables_dir, "workout_sets", RAW_EXPORT_LINES, files_per_batch=1)
+    lines = stream_table(spark, tables_dir, "workout_sets", RAW_EXPORT_LINES)
     run_to_end(start_ingest(spark, lines, f"{run}/set_log", f"{run}/checkpoint"))
     return read_set_log(spark, f"{run}/set_log")

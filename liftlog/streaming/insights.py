@@ -63,6 +63,6 @@ def read_insights(spark: SparkSession, table: str) -> DataFrame:
 def stream_latest_insights_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the model replies into the insight table; return the table."""
     run = new_run_dir(spark, "stream_latest_insights")
-    replies = stream_table(spark, tables_dir, "model_replies", MODEL_REPLIES, files_per_batch=1)
+    replies = stream_table(spark, tables_dir, "model_replies", MODEL_REPLIES)
     run_to_end(start_insight_stream(spark, replies, f"{run}/insights", f"{run}/checkpoint"))
     return read_insights(spark, f"{run}/insights")

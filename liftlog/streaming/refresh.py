@@ -97,7 +97,7 @@ def read_current_summaries(spark: SparkSession, table: str) -> DataFrame:
 def refresh_summaries_on_upload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the refresh stream over the landed uploads to the end; return the summary table."""
     run = new_run_dir(spark, "refresh_summaries_on_upload")
-    landed = stream_table(spark, tables_dir, "uploads", UPLOADS, files_per_batch=1)
+    landed = stream_table(spark, tables_dir, "uploads", UPLOADS)
     query = start_refresh(
         spark,
         landed,

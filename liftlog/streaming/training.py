@@ -51,6 +51,6 @@ def stream_training_examples_job(spark: SparkSession, tables_dir: str) -> DataFr
     """Stream the saved annotations into a training folder; return its examples."""
     run = new_run_dir(spark, "stream_training_examples")
     contexts = materialize(training_contexts(inputs.saved_summary(spark, tables_dir)))
-    annotations = stream_table(spark, tables_dir, "annotations", ANNOTATIONS, files_per_batch=1)
+    annotations = stream_table(spark, tables_dir, "annotations", ANNOTATIONS)
     run_to_end(start_training_stream(spark, annotations, contexts, f"{run}/training", f"{run}/checkpoint"))
     return read_examples(spark, f"{run}/training")
