@@ -34,19 +34,29 @@ def json_safe(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     return out
 
 
-def sorted_record_list(
-    record: Column, order_keys: Sequence[Column]
-) -> Column:
+def order_key(keys: Sequence[Column]) -> Column:
+    """One text value that sorts like the tuple of ``keys`` (ascending, nulls last).
+
+    Keys must be dates or text. Each becomes a flag (``0`` present, ``1`` null)
+    plus its text, with NUL escaped as NUL + U+0001, and components are joined by
+    two NULs, so comparing the texts compares the components in order, a shorter
+    value before any longer one that extends it. Comparing one string is much
+    cheaper than comparing a struct of keys.
+    """
+    parts = []
+    for key in keys:
+        text = F.replace(key.cast("string"), F.lit("\u0000"), F.lit("\u0000\u0001"))
+        parts.append(F.coalesce(F.concat(F.lit("0"), text), F.lit("1")))
+    return F.concat_ws("\u0000\u0000", *parts)
+
+
+def sorted_record_list(record: Column, order_keys: Sequence[Column]) -> Column:
     """Aggregate: the group's records as an array in ascending key order, nulls last.
 
-    Each key is paired with a null flag so that nulls sort after values, then the
-    records are sorted with ``array_sort`` and the keys are dropped again.
+    Records are collected with their ``order_key`` text, sorted on it with
+    ``array_sort`` and the key is dropped again.
     """
-    key_fields = []
-    for i, key in enumerate(order_keys):
-        key_fields.append(key.isNull().alias(f"k{i}_null"))
-        key_fields.append(key.alias(f"k{i}"))
-    entry = F.struct(F.struct(*key_fields).alias("k"), record.alias("r"))
+    entry = F.struct(order_key(order_keys).alias("k"), record.alias("r"))
     return F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["r"])
 
 

@@ -20,16 +20,11 @@ from liftlog.operators.trends import (
     ENTITY,
     keep_supported,
     trend_rollup,
-    trends_from_rollup,
 )
 from liftlog.schemas import SUMMARY_KEYS
 
 RECORD_COLUMNS = [*SUMMARY_KEYS, "sets", "total_volume", "total_reps", "sum_rpe"]
 
-# Per metric: the summary column its focus records show.
-_METRIC_SOURCE = {"total_volume": "total_volume", "total_reps": "total_reps", "average_rpe": "sum_rpe"}
-
-
 def _summary_record(df: DataFrame) -> Column:
     return F.struct(*json_safe(df, RECORD_COLUMNS))
 
@@ -38,10 +33,6 @@ def _summary_order() -> list[Column]:
     return [F.col(c) for c in SUMMARY_KEYS]
 
 
-def _json_array_of_texts(texts: Column) -> Column:
-    return F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
-
-
 def insight_contexts(
     typed_summary: DataFrame,
     min_rows: int = DEFAULT_MIN_ROWS,
@@ -61,39 +52,52 @@ def insight_contexts(
     context keeps only its newest rows. ``period``, ``dimension``, ``metric`` and
     ``value`` narrow the result to one dashboard selection.
     """
-    trends = trends_from_rollup(trend_rollup(typed_summary, min_rows, entity_cols), entity_cols)
-    selection = {"period": period, "dimension": dimension, "metric": metric, "group_label": value}
-    for name, wanted in selection.items():
+    rollup = trend_rollup(typed_summary, min_rows, entity_cols)
+    for name, wanted in {"period": period, "dimension": dimension, "group_label": value}.items():
         if wanted is not None:
-            trends = trends.where(F.col(name) == F.lit(wanted))
-    date_text = F.col("date").cast("string")
-    record_text = None
-    for metric_name, source in _METRIC_SOURCE.items():
-        measure = F.col(source)
-        if source != "total_reps":
-            measure = F.when(~F.isnan(measure), measure)
-        text = F.to_json(
-            F.struct(
-                date_text.alias("date"),
-                F.col("group_label"),
-                measure.alias(source),
-                F.col("sets"),
-                F.when(~F.isnan("metric_value"), F.col("metric_value")).alias("metric_value"),
-            ),
-            {"ignoreNullFields": "false"},
-        )
-        cond = F.col("metric") == F.lit(metric_name)
-        record_text = F.when(cond, text) if record_text is None else record_text.when(cond, text)
-    focus = (
-        trends.withColumn("_record", record_text)
-        .groupBy(*entity_cols, "period", "dimension", "metric", "group_label")
-        .agg(
-            F.count(F.lit(1)).alias("n_focus"),
-            _json_array_of_texts(
-                sorted_record_list(F.col("_record"), [F.col("date")])
-            ).alias("focus_json"),
-        )
+            rollup = rollup.where(F.col(name) == F.lit(wanted))
+    # Each group's periods are collected and sorted once, then rendered as the
+    # focus array of each metric.
+    period_row = F.struct(
+        F.col("date").cast("string").alias("date"),
+        F.col("sets"),
+        F.col("total_volume"),
+        F.col("total_reps"),
+        F.col("sum_rpe"),
     )
+    groups = rollup.groupBy(*entity_cols, "period", "dimension", "group_label").agg(
+        F.count(F.lit(1)).alias("n_focus"),
+        sorted_record_list(period_row, [F.col("date")]).alias("_periods"),
+    )
+
+    def focus_array(source: str, metric_value) -> Column:
+        return records_json(
+            F.transform(
+                "_periods",
+                lambda p: F.struct(
+                    p["date"].alias("date"),
+                    F.col("group_label").alias("group_label"),
+                    p[source].alias(source),
+                    p["sets"].alias("sets"),
+                    metric_value(p).alias("metric_value"),
+                ),
+            )
+        )
+
+    per_metric = {
+        "total_volume": focus_array("total_volume", lambda p: p["total_volume"]),
+        "total_reps": focus_array("total_reps", lambda p: p["total_reps"].cast("double")),
+        "average_rpe": focus_array(
+            "sum_rpe", lambda p: F.when(p["sets"] != 0, p["sum_rpe"] / p["sets"])
+        ),
+    }
+    wanted_metrics = [m for m in per_metric if metric is None or m == metric]
+    focus = groups.select(
+        *entity_cols, "period", "dimension", "group_label", "n_focus",
+        F.explode(
+            F.array(*[F.struct(F.lit(m).alias("metric"), per_metric[m].alias("focus_json")) for m in wanted_metrics])
+        ).alias("f"),
+    ).select(*entity_cols, "period", "dimension", "f.metric", "group_label", "n_focus", "f.focus_json")
 
     kept = keep_supported(typed_summary, min_rows, entity_cols)
     per_dimension = kept.select(

@@ -182,3 +182,20 @@ def test_single_athlete_semantics_without_entity_columns(spark, summary):
     contexts = training_contexts(summary.drop("athlete_id"), min_rows=2, entity_cols=())
     got = {r.exercise_name: (r.n_focus, r.n_context) for r in contexts.collect()}
     assert got == {"Bench": (3, 5), "Squat": (2, 5)}
+
+
+def test_order_key_sorts_like_the_key_tuple(spark):
+    import datetime as dt
+
+    from liftlog.functions.records import order_key
+
+    # Names made up for the test, with prefixes, NUL characters and nulls.
+    rows = [
+        (dt.date(2024, 1, 1), "a"), (dt.date(2024, 1, 1), "ab"), (dt.date(2024, 1, 1), None),
+        (dt.date(2024, 1, 1), "a\u0000"), (dt.date(2024, 1, 1), "a\u0000b"), (dt.date(2023, 12, 31), "z"),
+        (None, "a"), (dt.date(2024, 1, 1), ""), (dt.date(2024, 1, 1), "B"), (dt.date(2024, 1, 1), "é"),
+    ]
+    df = spark.createDataFrame(rows, "d date, n string")
+    got = [(r.d, r.n) for r in df.orderBy(order_key([F.col("d"), F.col("n")])).collect()]
+    expected = sorted(rows, key=lambda r: (r[0] is None, r[0] or dt.date.min, r[1] is None, r[1] or ""))
+    assert got == expected
