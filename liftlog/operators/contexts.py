@@ -25,6 +25,7 @@ from liftlog.schemas import SUMMARY_KEYS
 
 RECORD_COLUMNS = [*SUMMARY_KEYS, "sets", "total_volume", "total_reps", "sum_rpe"]
 
+
 def _summary_record(df: DataFrame) -> Column:
     return F.struct(*json_safe(df, RECORD_COLUMNS))
 
