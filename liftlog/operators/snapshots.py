@@ -82,23 +82,23 @@ def upload_flags(uploads: DataFrame) -> DataFrame:
     )
 
 
-def upload_processing_status(
-    uploads: DataFrame, set_log: DataFrame, complete: DataFrame, summary: DataFrame
-) -> DataFrame:
+def upload_processing_status(uploads: DataFrame, set_log: DataFrame, summary: DataFrame) -> DataFrame:
     """One status row per landed upload, empty files included.
 
-    ``n_lines`` distinct lines, ``n_complete`` complete lines, ``n_summary_rows``
-    summary rows built from the file, plus ``is_current`` and ``landed_late``.
+    ``n_lines`` distinct lines, ``n_complete`` those with weight, reps and set
+    order, ``n_summary_rows`` summary rows built from the file, plus
+    ``is_current`` and ``landed_late``. ``set_log`` may still hold exact copies:
+    lines are first folded per ``(upload_id, row_seq)`` (a partial aggregate that
+    collapses copies before the shuffle), then counted per upload.
     """
-    n_lines = set_log.groupBy("upload_id").agg(F.countDistinct("row_seq").alias("n_lines"))
-    n_complete = complete.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_complete"))
-    n_summary = summary.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_summary_rows"))
-    status = (
-        upload_flags(uploads)
-        .join(n_lines, "upload_id", "left")
-        .join(n_complete, "upload_id", "left")
-        .join(n_summary, "upload_id", "left")
+    complete = F.col("weight").isNotNull() & F.col("reps").isNotNull() & F.col("set_order").isNotNull()
+    per_line = set_log.groupBy("upload_id", "row_seq").agg(F.max(complete).alias("_complete"))
+    counts = per_line.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("_complete"), F.lit(1))).alias("n_complete"),
     )
+    n_summary = summary.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_summary_rows"))
+    status = upload_flags(uploads).join(counts, "upload_id", "left").join(n_summary, "upload_id", "left")
     return status.select(
         "upload_id",
         "athlete_id",

@@ -21,6 +21,7 @@ from liftlog.operators.summary import (
     unmapped_exercises,
 )
 from liftlog.plans import inputs
+from liftlog.sources.exports import type_export_lines
 from liftlog.sinks.tables import read_athlete_table, with_placeholders, write_athlete_table
 from liftlog.workspace import job_dir, materialize
 
@@ -160,10 +161,8 @@ def current_set_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upload_processing_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A status row for every landed upload, empty files included."""
-    lines = inputs.sets(spark, tables_dir)
     return upload_processing_status(
         inputs.uploads(spark, tables_dir),
-        lines,
-        complete_sets(lines),
+        type_export_lines(inputs.raw_lines(spark, tables_dir), deduplicate=False, columns=inputs.SET_COLUMNS),
         summary_of_all_uploads(spark, tables_dir),
     )
