@@ -82,8 +82,10 @@ def read_export_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    # Headers are matched by name; a byte-order mark before the first one is ignored.
+    by_header = {name.lstrip("\ufeff"): name for name in raw.columns}
     renamed = raw.withColumnsRenamed(
-        {h: c for h, c in EXPORT_HEADER_TO_COLUMN.items() if h in raw.columns}
+        {by_header[h]: c for h, c in EXPORT_HEADER_TO_COLUMN.items() if h in by_header}
     )
     for c in EXPORT_TEXT_COLUMNS:
         if c not in renamed.columns:

@@ -106,3 +106,12 @@ def test_body_part_json_object(spark, scratch):
     path.write_text(json.dumps({"Bench": "Chest", "Dip": "Chest", "Squat": "Legs"}), encoding="utf-8")
     got = sorted(tuple(r) for r in read_body_part_json(spark, str(path)).collect())
     assert got == [("Bench", "Chest"), ("Dip", "Chest"), ("Squat", "Legs")]
+
+
+def test_export_with_byte_order_mark(spark, scratch):
+    from fixture_data import EXPORT_CSV
+
+    write_export(scratch, text="\ufeff" + EXPORT_CSV)  # a byte-order mark, as some apps write
+    lines = read_export_csv(spark, scratch)
+    dated = lines.where(F.col("workout_date").isNotNull()).count()
+    assert dated == 15  # every line but the one exported without a date
