@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from liftlog.functions.cleaning import strip_unicode_space
 from liftlog.operators.joins import lookup_join
 from liftlog.operators.rpe import finalize_rpe, with_history_rpe, with_session_rpe
 from liftlog.operators.sets import complete_sets
@@ -111,3 +112,36 @@ def unmapped_exercises(complete: DataFrame, body_parts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("athlete_id").alias("n_athletes"),
     )
+
+
+def exercise_name_variants(complete: DataFrame, body_parts: DataFrame) -> DataFrame:
+    """Spellings of one exercise that differ only in case or outer white space.
+
+    Names are folded (outer white space stripped, lower case); every folded name
+    written more than one way gives one row per spelling with its complete lines,
+    the athletes using it and whether the body-part map lists that exact
+    spelling. Each spelling is its own group everywhere else, so an unlisted
+    variant silently drops its athletes' sets from every summary.
+    """
+    named = complete.where(F.col("exercise_name").isNotNull()).withColumn(
+        "folded_name", F.lower(strip_unicode_space("exercise_name"))
+    )
+    spellings = named.groupBy("folded_name", "exercise_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.countDistinct("athlete_id").alias("n_athletes"),
+    )
+    multiple = (
+        spellings.groupBy("folded_name")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .drop("_n")
+    )
+    variants = spellings.join(multiple, "folded_name", "left_semi")
+    mapped = body_parts.where(F.col("body_part").isNotNull()).select(
+        "exercise_name", F.lit(True).alias("mapped")
+    )
+    with_map = lookup_join(variants, mapped, on="exercise_name", how="left", max_rows=MAX_BROADCAST_MAP_ROWS)
+    return with_map.select(
+        "folded_name", "exercise_name", "n_lines", "n_athletes",
+        F.coalesce("mapped", F.lit(False)).alias("mapped"),
+    )

@@ -18,6 +18,7 @@ from liftlog.operators.summary import (
     SUMMARY_COLUMNS,
     attach_body_part,
     build_summary,
+    exercise_name_variants,
     unmapped_exercises,
 )
 from liftlog.plans import inputs
@@ -96,6 +97,13 @@ def rpe_imputation_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("imputed_share", F.col("n_imputed") / F.col("n_sets"))
 
 
+def exercise_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exercise names written several ways (case, outer spaces) in athletes' newest exports."""
+    up = inputs.uploads(spark, tables_dir)
+    lines = lines_of_current_uploads(inputs.sets(spark, tables_dir), up)
+    return exercise_name_variants(complete_sets(lines), inputs.body_parts(spark, tables_dir))
+
+
 def unmapped_exercises_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exercise names the body-part map does not cover, with their line and athlete counts."""
     return unmapped_exercises(

@@ -387,3 +387,21 @@ SELECT e.athlete_id, e.month_start, CAST(count(*) AS BIGINT) AS n_sets,
 FROM enriched e JOIN current_upload c USING (upload_id)
 WHERE e.month_start IS NOT NULL
 GROUP BY ALL"""
+
+EXERCISE_NAME_VARIANTS_SQL = f"""WITH {_SET_LOG},{_COMPLETE},
+current_upload AS (
+  SELECT athlete_id, arg_max(upload_id, (exported_at, landed_at, upload_id)) AS upload_id
+  FROM uploads GROUP BY athlete_id
+),
+spellings AS (
+  SELECT lower(regexp_replace(c.exercise_name, '^{_WS}+|{_WS}+$', '', 'g')) AS folded_name,
+         c.exercise_name, count(*) AS n_lines, count(DISTINCT c.athlete_id) AS n_athletes
+  FROM complete c JOIN current_upload u USING (upload_id)
+  WHERE c.exercise_name IS NOT NULL
+  GROUP BY ALL
+)
+SELECT s.folded_name, s.exercise_name, CAST(s.n_lines AS BIGINT) AS n_lines,
+       CAST(s.n_athletes AS BIGINT) AS n_athletes,
+       s.exercise_name IN (SELECT exercise_name FROM body_part_map WHERE body_part IS NOT NULL) AS mapped
+FROM spellings s
+WHERE (SELECT count(*) FROM spellings o WHERE o.folded_name = s.folded_name) > 1"""

@@ -34,6 +34,7 @@ CASES = {
     "order_sets": (exports.order_sets_job, sql.ORDER_SETS_SQL),
     "weekly_training_load": (coaching.weekly_training_load_job, sql.WEEKLY_TRAINING_LOAD_SQL),
     "rpe_imputation_rate": (exports.rpe_imputation_rate_job, sql.RPE_IMPUTATION_RATE_SQL),
+    "exercise_name_variants": (exports.exercise_name_variants_job, sql.EXERCISE_NAME_VARIANTS_SQL),
     "incomplete_sets_report": (exports.incomplete_sets_job, sql.INCOMPLETE_SETS_REPORT_SQL),
     "rpe_from_history": (exports.rpe_from_history_job, sql.RPE_FROM_HISTORY_SQL),
     "rpe_from_session": (exports.rpe_from_session_job, sql.RPE_FROM_SESSION_SQL),
@@ -79,7 +80,7 @@ ODD_CASES = [
     "build_summary", "current_summaries", "workout_trends", "load_workout_exports", "enriched_sets",
     "rpe_fill_sources", "load_summary_files", "extract_insights", "latest_insight_per_group",
     "upload_processing_status", "clean_annotations", "current_set_log", "order_sets",
-    "weekly_training_load", "rpe_imputation_rate",
+    "weekly_training_load", "rpe_imputation_rate", "exercise_name_variants",
 ]
 
 
