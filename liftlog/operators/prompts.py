@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlog.functions.cleaning import strip_unicode_space
@@ -119,6 +119,68 @@ def rejected_annotations(
     )
 
 
+def stale_annotations(
+    annotations: DataFrame,
+    summary: DataFrame,
+    entity_cols: Sequence[str] = ENTITY,
+) -> DataFrame:
+    """Per annotation, the summary rows of its exercise dated after the answer was written.
+
+    ``n_rows_after`` counts the athlete's rows with exactly that exercise name and
+    a ``week_start`` after the day of ``written_at``; ``last_week_start`` is the
+    newest such week and ``stale`` says whether there is any, so coaches can
+    review answers written against an older history.
+
+    Rows are first counted per exercise and week, then merged with the
+    annotations and summed from the newest week backwards in one window per
+    athlete and exercise; that window holds at most one row per calendar week
+    plus the annotations, however many rows the summary has.
+    """
+    keys = [*entity_cols, "exercise_name"]
+    weekly = (
+        summary.where(F.col("exercise_name").isNotNull() & F.col("week_start").isNotNull())
+        .groupBy(*keys, "week_start")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            *keys,
+            F.col("week_start").alias("t"),
+            F.lit(0).alias("kind"),
+            "n",
+            F.lit(None).cast("long").alias("annotation_id"),
+            F.lit(None).cast("timestamp_ntz").alias("written_at"),
+        )
+    )
+    notes = annotations.select(
+        *keys,
+        F.col("written_at").cast("date").alias("t"),
+        F.lit(1).alias("kind"),
+        F.lit(None).cast("long").alias("n"),
+        "annotation_id",
+        "written_at",
+    )
+    # Newest first; on the same day an annotation precedes that day's week rows,
+    # which therefore do not count as after it.
+    newer = (
+        Window.partitionBy(*keys)
+        .orderBy(F.col("t").desc(), F.col("kind").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    merged = weekly.unionByName(notes).select(
+        "*",
+        F.coalesce(F.sum("n").over(newer), F.lit(0)).alias("n_rows_after"),
+        F.max(F.when(F.col("kind") == 0, F.col("t"))).over(newer).alias("last_week_start"),
+    )
+    return merged.where(F.col("kind") == 1).select(
+        "annotation_id",
+        *entity_cols,
+        "exercise_name",
+        "written_at",
+        F.col("n_rows_after").cast("long").alias("n_rows_after"),
+        "last_week_start",
+        (F.col("n_rows_after") > 0).alias("stale"),
+    )
+
+
 __all__ = [
     "DEFAULT_MIN_ROWS",
     "DEFAULT_TEMPLATE",
@@ -126,6 +188,7 @@ __all__ = [
     "clean_annotations",
     "insight_prompts",
     "rejected_annotations",
+    "stale_annotations",
     "render_prompt",
     "training_dataset",
 ]

@@ -21,6 +21,7 @@ from liftlog.operators.prompts import (
     clean_annotations,
     insight_prompts,
     rejected_annotations,
+    stale_annotations,
     training_dataset,
 )
 from liftlog.operators.trends import all_trends, weekly_training_load, workout_trend
@@ -161,6 +162,11 @@ def rejected_annotations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_annotations(inputs.annotations(spark, tables_dir), inputs.saved_summary(spark, tables_dir))
 
 
+def stale_annotations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotations whose exercise has summary weeks newer than the answer."""
+    return stale_annotations(inputs.annotations(spark, tables_dir), inputs.saved_summary(spark, tables_dir))
+
+
 def append_training_jsonl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append this run's training examples to the JSON-lines training folder."""
     folder = f"{job_dir(spark, 'append_training_jsonl', tables_dir)}/training"

@@ -405,3 +405,13 @@ SELECT s.folded_name, s.exercise_name, CAST(s.n_lines AS BIGINT) AS n_lines,
        s.exercise_name IN (SELECT exercise_name FROM body_part_map WHERE body_part IS NOT NULL) AS mapped
 FROM spellings s
 WHERE (SELECT count(*) FROM spellings o WHERE o.folded_name = s.folded_name) > 1"""
+
+STALE_ANNOTATIONS_SQL = """SELECT a.annotation_id, a.athlete_id, a.exercise_name, a.written_at,
+  CAST((SELECT count(*) FROM summary_files s WHERE s.athlete_id = a.athlete_id
+          AND s.exercise_name = a.exercise_name AND s.week_start > CAST(a.written_at AS DATE)) AS BIGINT)
+    AS n_rows_after,
+  (SELECT max(s.week_start) FROM summary_files s WHERE s.athlete_id = a.athlete_id
+          AND s.exercise_name = a.exercise_name AND s.week_start > CAST(a.written_at AS DATE)) AS last_week_start,
+  EXISTS (SELECT 1 FROM summary_files s WHERE s.athlete_id = a.athlete_id
+          AND s.exercise_name = a.exercise_name AND s.week_start > CAST(a.written_at AS DATE)) AS stale
+FROM annotations a"""
