@@ -82,3 +82,21 @@ def order_sets(complete: DataFrame) -> DataFrame:
         F.col("workout_date").asc_nulls_last(),
         "row_seq",
     )
+
+
+def exercise_progression(complete: DataFrame) -> DataFrame:
+    """Per athlete, exercise, month and rep count: the heaviest weight and the sets done.
+
+    Only dated lines of a named exercise with at least one rep count; the result
+    is the strength curve read next to the volume trend. A plain aggregate, so
+    map-side partial maxima absorb any hot exercise.
+    """
+    lines = complete.where(
+        F.col("exercise_name").isNotNull() & F.col("workout_date").isNotNull() & (F.col("reps") > 0)
+    )
+    return lines.groupBy(
+        "athlete_id", "exercise_name", F.trunc(F.col("workout_date").cast("date"), "month").alias("month_start"), "reps"
+    ).agg(
+        F.max("weight").alias("max_weight"),
+        F.count(F.lit(1)).alias("n_sets"),
+    )

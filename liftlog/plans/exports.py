@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlog.operators.rpe import finalize_rpe, with_history_rpe, with_session_rpe
-from liftlog.operators.sets import complete_sets, incomplete_sets_report, order_sets
+from liftlog.operators.sets import (
+    complete_sets,
+    exercise_progression,
+    incomplete_sets_report,
+    order_sets,
+)
 from liftlog.operators.snapshots import (
     current_set_log,
     current_uploads,
@@ -97,6 +102,12 @@ def rpe_imputation_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("imputed_share", F.col("n_imputed") / F.col("n_sets"))
 
 
+def exercise_progression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete's newest export: heaviest weight per exercise, month and rep count."""
+    up = inputs.uploads(spark, tables_dir)
+    return exercise_progression(complete_sets(lines_of_current_uploads(inputs.sets(spark, tables_dir), up)))
+
+
 def exercise_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exercise names written several ways (case, outer spaces) in athletes' newest exports."""
     up = inputs.uploads(spark, tables_dir)

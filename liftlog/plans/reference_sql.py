@@ -415,3 +415,14 @@ STALE_ANNOTATIONS_SQL = """SELECT a.annotation_id, a.athlete_id, a.exercise_name
   EXISTS (SELECT 1 FROM summary_files s WHERE s.athlete_id = a.athlete_id
           AND s.exercise_name = a.exercise_name AND s.week_start > CAST(a.written_at AS DATE)) AS stale
 FROM annotations a"""
+
+EXERCISE_PROGRESSION_SQL = f"""WITH {_SET_LOG},{_COMPLETE},
+current_upload AS (
+  SELECT athlete_id, arg_max(upload_id, (exported_at, landed_at, upload_id)) AS upload_id
+  FROM uploads GROUP BY athlete_id
+)
+SELECT c.athlete_id, c.exercise_name, CAST(date_trunc('month', c.workout_date) AS DATE) AS month_start, c.reps,
+       max(c.weight) AS max_weight, CAST(count(*) AS BIGINT) AS n_sets
+FROM complete c JOIN current_upload u USING (upload_id)
+WHERE c.exercise_name IS NOT NULL AND c.workout_date IS NOT NULL AND c.reps > 0
+GROUP BY ALL"""
