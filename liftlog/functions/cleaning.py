@@ -77,3 +77,16 @@ def strip_unicode_space(c: Column | str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
+def duration_minutes(c: Column | str) -> Column:
+    """Session length text such as ``1h 5m`` or ``48m`` in minutes; null when absent or unreadable."""
+    c = F.col(c) if isinstance(c, str) else c
+    pattern = r"^\s*(?:(\d+)h)?\s*(?:(\d+)m)?\s*$"
+    hours = F.regexp_extract(c, pattern, 1)
+    minutes = F.regexp_extract(c, pattern, 2)
+    readable = c.rlike(pattern) & ((hours != "") | (minutes != ""))
+    total = F.coalesce(F.nullif(hours, F.lit("")).cast("long"), F.lit(0)) * 60 + F.coalesce(
+        F.nullif(minutes, F.lit("")).cast("long"), F.lit(0)
+    )
+    return F.when(readable, total)

@@ -26,6 +26,8 @@ from liftlog.operators.summary import (
     exercise_name_variants,
     unmapped_exercises,
 )
+from liftlog.functions.calendar import week_start
+from liftlog.functions.cleaning import duration_minutes
 from liftlog.plans import inputs
 from liftlog.sources.exports import type_export_lines
 from liftlog.sinks.tables import read_athlete_table, with_placeholders, write_athlete_table
@@ -102,6 +104,26 @@ def rpe_imputation_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("imputed_share", F.col("n_imputed") / F.col("n_sets"))
 
 
+def weekly_training_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete and week of the newest export: sessions and minutes trained.
+
+    A session is one exact timestamp; its length is the ``duration`` text of its
+    lines (the longest one when lines disagree, as when two workouts share a
+    timestamp). Sessions without a readable duration are counted apart.
+    """
+    up = inputs.uploads(spark, tables_dir)
+    lines = type_export_lines(inputs.raw_lines(spark, tables_dir), columns=["workout_date", "duration"])
+    current = lines_of_current_uploads(lines, up).where(F.col("workout_date").isNotNull())
+    sessions = current.groupBy("athlete_id", "upload_id", "workout_date").agg(
+        F.max(duration_minutes("duration")).alias("minutes")
+    )
+    return sessions.groupBy("athlete_id", week_start("workout_date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.coalesce(F.sum("minutes"), F.lit(0)).alias("total_minutes"),
+        F.count(F.when(F.col("minutes").isNull(), F.lit(1))).alias("n_sessions_without_duration"),
+    )
+
+
 def exercise_progression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per athlete's newest export: heaviest weight per exercise, month and rep count."""
     up = inputs.uploads(spark, tables_dir)

@@ -426,3 +426,27 @@ SELECT c.athlete_id, c.exercise_name, CAST(date_trunc('month', c.workout_date) A
 FROM complete c JOIN current_upload u USING (upload_id)
 WHERE c.exercise_name IS NOT NULL AND c.workout_date IS NOT NULL AND c.reps > 0
 GROUP BY ALL"""
+
+WEEKLY_TRAINING_TIME_SQL = f"""WITH {_SET_LOG},
+current_upload AS (
+  SELECT athlete_id, arg_max(upload_id, (exported_at, landed_at, upload_id)) AS upload_id
+  FROM uploads GROUP BY athlete_id
+),
+parsed AS (
+  SELECT l.athlete_id, l.upload_id, l.workout_date,
+    CASE WHEN regexp_matches(l.duration, '^\\s*(?:(\\d+)h)?\\s*(?:(\\d+)m)?\\s*$')
+              AND (regexp_extract(l.duration, '(\\d+)h', 1) <> '' OR regexp_extract(l.duration, '(\\d+)m', 1) <> '')
+         THEN coalesce(TRY_CAST(nullif(regexp_extract(l.duration, '(\\d+)h', 1), '') AS BIGINT), 0) * 60
+            + coalesce(TRY_CAST(nullif(regexp_extract(l.duration, '(\\d+)m', 1), '') AS BIGINT), 0)
+    END AS minutes
+  FROM set_log l JOIN current_upload c USING (upload_id)
+  WHERE l.workout_date IS NOT NULL
+),
+sessions AS (
+  SELECT athlete_id, upload_id, workout_date, max(minutes) AS minutes FROM parsed GROUP BY ALL
+)
+SELECT athlete_id, CAST(date_trunc('week', workout_date) AS DATE) AS week_start,
+       CAST(count(*) AS BIGINT) AS n_sessions,
+       CAST(coalesce(sum(minutes), 0) AS BIGINT) AS total_minutes,
+       CAST(count(*) FILTER (WHERE minutes IS NULL) AS BIGINT) AS n_sessions_without_duration
+FROM sessions GROUP BY ALL"""

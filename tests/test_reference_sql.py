@@ -37,6 +37,7 @@ CASES = {
     "exercise_name_variants": (exports.exercise_name_variants_job, sql.EXERCISE_NAME_VARIANTS_SQL),
     "stale_annotations": (coaching.stale_annotations_job, sql.STALE_ANNOTATIONS_SQL),
     "exercise_progression": (exports.exercise_progression_job, sql.EXERCISE_PROGRESSION_SQL),
+    "weekly_training_time": (exports.weekly_training_time_job, sql.WEEKLY_TRAINING_TIME_SQL),
     "incomplete_sets_report": (exports.incomplete_sets_job, sql.INCOMPLETE_SETS_REPORT_SQL),
     "rpe_from_history": (exports.rpe_from_history_job, sql.RPE_FROM_HISTORY_SQL),
     "rpe_from_session": (exports.rpe_from_session_job, sql.RPE_FROM_SESSION_SQL),
@@ -83,7 +84,7 @@ ODD_CASES = [
     "rpe_fill_sources", "load_summary_files", "extract_insights", "latest_insight_per_group",
     "upload_processing_status", "clean_annotations", "current_set_log", "order_sets",
     "weekly_training_load", "rpe_imputation_rate", "exercise_name_variants",
-    "stale_annotations", "exercise_progression",
+    "stale_annotations", "exercise_progression", "weekly_training_time",
 ]
 
 

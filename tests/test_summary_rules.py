@@ -135,3 +135,12 @@ def test_dates_must_have_the_export_layout(spark):
     )
     with pytest.raises(Exception, match="cannot parse workout_date"):
         type_export_lines(raw).collect()
+
+
+def test_session_length_text_in_minutes(spark):
+    from liftlog.functions.cleaning import duration_minutes
+
+    texts = ["1h 5m", "48m", "2h", " 3h 0m ", "abc", "", None, "5"]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    got = [r.m for r in df.select(duration_minutes("d").alias("m")).collect()]
+    assert got == [65, 48, 120, 180, None, None, None, None]
