@@ -124,6 +124,28 @@ def weekly_training_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weekly_cardio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete, week and exercise of the newest export: cardio distance and time.
+
+    Cardio lines carry distance or seconds instead of weight and reps, so the
+    weekly summary drops them; this report keeps them. Lines with neither are
+    left out; units are the athlete's own, as in the export.
+    """
+    up = inputs.uploads(spark, tables_dir)
+    columns = ["workout_date", "exercise_name", "distance", "seconds"]
+    lines = lines_of_current_uploads(type_export_lines(inputs.raw_lines(spark, tables_dir), columns=columns), up)
+    cardio = lines.where(
+        F.col("workout_date").isNotNull()
+        & F.col("exercise_name").isNotNull()
+        & (F.col("distance").isNotNull() | F.col("seconds").isNotNull())
+    )
+    return cardio.groupBy("athlete_id", week_start("workout_date").alias("week_start"), "exercise_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.coalesce(F.sum("distance"), F.lit(0.0)).alias("total_distance"),
+        F.coalesce(F.sum("seconds"), F.lit(0.0)).alias("total_seconds"),
+    )
+
+
 def exercise_progression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per athlete's newest export: heaviest weight per exercise, month and rep count."""
     up = inputs.uploads(spark, tables_dir)

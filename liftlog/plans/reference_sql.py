@@ -450,3 +450,17 @@ SELECT athlete_id, CAST(date_trunc('week', workout_date) AS DATE) AS week_start,
        CAST(coalesce(sum(minutes), 0) AS BIGINT) AS total_minutes,
        CAST(count(*) FILTER (WHERE minutes IS NULL) AS BIGINT) AS n_sessions_without_duration
 FROM sessions GROUP BY ALL"""
+
+WEEKLY_CARDIO_SQL = f"""WITH {_SET_LOG},
+current_upload AS (
+  SELECT athlete_id, arg_max(upload_id, (exported_at, landed_at, upload_id)) AS upload_id
+  FROM uploads GROUP BY athlete_id
+)
+SELECT l.athlete_id, CAST(date_trunc('week', l.workout_date) AS DATE) AS week_start, l.exercise_name,
+       CAST(count(*) AS BIGINT) AS n_lines,
+       coalesce(sum(l.distance), 0.0) AS total_distance,
+       coalesce(sum(l.seconds), 0.0) AS total_seconds
+FROM set_log l JOIN current_upload c USING (upload_id)
+WHERE l.workout_date IS NOT NULL AND l.exercise_name IS NOT NULL
+  AND (l.distance IS NOT NULL OR l.seconds IS NOT NULL)
+GROUP BY ALL"""

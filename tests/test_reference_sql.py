@@ -38,6 +38,7 @@ CASES = {
     "stale_annotations": (coaching.stale_annotations_job, sql.STALE_ANNOTATIONS_SQL),
     "exercise_progression": (exports.exercise_progression_job, sql.EXERCISE_PROGRESSION_SQL),
     "weekly_training_time": (exports.weekly_training_time_job, sql.WEEKLY_TRAINING_TIME_SQL),
+    "weekly_cardio": (exports.weekly_cardio_job, sql.WEEKLY_CARDIO_SQL),
     "incomplete_sets_report": (exports.incomplete_sets_job, sql.INCOMPLETE_SETS_REPORT_SQL),
     "rpe_from_history": (exports.rpe_from_history_job, sql.RPE_FROM_HISTORY_SQL),
     "rpe_from_session": (exports.rpe_from_session_job, sql.RPE_FROM_SESSION_SQL),
@@ -85,6 +86,7 @@ ODD_CASES = [
     "upload_processing_status", "clean_annotations", "current_set_log", "order_sets",
     "weekly_training_load", "rpe_imputation_rate", "exercise_name_variants",
     "stale_annotations", "exercise_progression", "weekly_training_time",
+    "weekly_cardio",
 ]
 
 
