@@ -199,3 +199,16 @@ def test_order_key_sorts_like_the_key_tuple(spark):
     got = [(r.d, r.n) for r in df.orderBy(order_key([F.col("d"), F.col("n")])).collect()]
     expected = sorted(rows, key=lambda r: (r[0] is None, r[0] or dt.date.min, r[1] is None, r[1] or ""))
     assert got == expected
+
+
+def test_date_columns_become_text(spark):
+    import datetime as dt
+
+    from liftlog.functions.records import stringify_dates
+
+    df = spark.createDataFrame(
+        [(dt.date(2024, 1, 29), dt.datetime(2024, 1, 29, 18, 0, 0), 3)],
+        "week_start date, seen timestamp_ntz, sets int",
+    )
+    row = stringify_dates(df).first()
+    assert (row.week_start, row.seen, row.sets) == ("2024-01-29", "2024-01-29 18:00:00", 3)
