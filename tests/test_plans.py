@@ -73,3 +73,33 @@ def test_complete_and_incomplete_lines_partition_the_set_log(spark, sf0001):
     rejected = exports.incomplete_sets_job(spark, sf0001).select("upload_id", "row_seq")
     assert complete.join(rejected, ["upload_id", "row_seq"]).count() == 0
     assert complete.count() + rejected.count() == lines.count()
+
+
+def test_fallbacks_beyond_the_broadcast_bounds_give_the_same_rows(spark, sf0001, monkeypatch):
+    from liftlog.operators import snapshots, summary
+
+    expected = as_bag(exports.current_summary_rows(spark, sf0001).collect())
+    monkeypatch.setattr(summary, "MAX_BROADCAST_MAP_ROWS", 0)
+    monkeypatch.setattr(snapshots, "MAX_BROADCAST_ATHLETES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = exports.current_summary_rows(spark, sf0001)
+        plan = _plan(rows)
+        got = as_bag(rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert got == expected
+
+
+def test_refresh_reads_touched_lines_either_way(spark, sf0001, monkeypatch):
+    from liftlog.streaming import refresh
+
+    lines = inputs.sets(spark, sf0001)
+    touched = inputs.uploads(spark, sf0001).select("upload_id")
+    by_list = as_bag(refresh.lines_of_uploads(lines, touched).collect())
+    monkeypatch.setattr(refresh, "MAX_PUSHED_UPLOAD_IDS", 0)
+    by_join = as_bag(refresh.lines_of_uploads(lines, touched).collect())
+    assert by_list == by_join and len(by_list) > 0
