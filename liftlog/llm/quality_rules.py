@@ -141,7 +141,10 @@ def quality_verdicts(
         (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
     )
-    kept = (~F.col("base_failed") & (F.col("score") >= min_score)).alias("kept")
+    # The row number is never negative. It keeps the optimizer from moving a later filter
+    # on ``kept`` below the counts, which would compute them many times over.
+    once = F.monotonically_increasing_id() >= 0
+    kept = (~F.col("base_failed") & (F.col("score") >= min_score) & once).alias("kept")
     return ruled.select("doc.*", F.struct(*ruled.columns[1:], kept).alias("quality"))
 
 
