@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from liftlog.llm.components import connected_components
@@ -38,7 +38,9 @@ PERCENT = 75
 SKETCH_BITS, SKETCH_PIECES = 18, 16
 #: One more shared shingle is asked for by so many shingles of the smaller set.
 SHARED_STEP = 16
-LEADERS = 4
+LEADERS = 2
+#: A slot this many times as full as the mean holds a shingle that is surely shared.
+COMMON = 8
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -75,8 +77,8 @@ def _least_shared(n: Column) -> Column:
     return 1 + F.floor(F.ceil(n * PERCENT / 100) / SHARED_STEP)
 
 
-def _first_parts(common: np.ndarray):
-    """Yields (shingle, set, size) for the first part of each set, rarest first.
+def _first_parts(fullness: np.ndarray):
+    """Yields (shingle, set, size, common) for the first part of each set, rarest first.
 
     Sets that overlap in m shingles share at least k of them when each is cut to its
     first n - m + k in one common order; m is at least PERCENT of the larger set.
@@ -92,15 +94,17 @@ def _first_parts(common: np.ndarray):
                     continue
                 seen.add(set_id)
                 first = n - -(-n * PERCENT // 100) + 1 + n // SHARED_STEP
-                order = np.lexsort((shingles, common[_slot(shingles)]))[:first]
-                found.append((shingles[order].view(np.int64), set_id, n))
+                order = np.lexsort((shingles, fullness[_slot(shingles)]))[:first]
+                found.append((shingles[order], set_id, n))
             if found:
                 sizes = [len(x) for x, _, _ in found]
+                joined = np.concatenate([x for x, _, _ in found])
                 yield pd.DataFrame(
                     {
-                        "shingle": np.concatenate([x for x, _, _ in found]),
+                        "shingle": joined.view(np.int64),
                         "set_id": np.repeat([s for _, s, _ in found], sizes),
                         "n": np.repeat([n for _, _, n in found], sizes),
+                        "common": fullness[_slot(joined)] >= _steps(COMMON),
                     }
                 )
 
@@ -112,8 +116,12 @@ def _sum_pieces(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"piece": [key[0]], "counts": [total.tobytes()]})
 
 
-def _commonness(described: DataFrame) -> np.ndarray:
-    """How common the shingles of each slot are, in powers of two; a fixed size."""
+def _steps(times_mean: float | np.ndarray) -> np.ndarray:
+    return np.log2(1 + 4 * np.asarray(times_mean)).astype(np.int8)
+
+
+def _fullness(described: DataFrame) -> np.ndarray:
+    """How full each slot of the sketch is, in powers of two; a fixed size."""
     pieces = (
         described.where("piece is not null")
         .select("piece", "counts")
@@ -125,7 +133,24 @@ def _commonness(described: DataFrame) -> np.ndarray:
     for row in pieces:
         counts[row.piece] = np.frombuffer(row.counts, np.int64)
     counts = counts.ravel()
-    return np.log2(1 + counts / max(1.0, counts.mean()) * 4).astype(np.int8)
+    return _steps(counts / max(1.0, counts.mean()))
+
+
+def _shared_shingles(first: DataFrame) -> DataFrame:
+    """Rows of ``first`` whose shingle is in the first part of another set, too.
+
+    One shuffle by shingle finds them. Common shingles are shared anyway, so their
+    rows are spread by set and never meet in one task.
+    """
+    spread = F.when(F.col("common"), F.col("set_id")).otherwise(0)
+    same = Window.partitionBy("shingle", "spread")
+    return (
+        first.withColumn("spread", spread)
+        .withColumn("shared", F.min("set_id").over(same) < F.max("set_id").over(same))
+        .where("common or shared")
+        .dropDuplicates(["shingle", "spread", "set_id"])
+        .select("shingle", "set_id", "n")
+    )
 
 
 def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -218,26 +243,23 @@ def similar_components(docs: DataFrame) -> DataFrame:
     )
     rows = described.where("piece is null").select("doc_id", "n", "set_id")
     first = texts.select("text").mapInPandas(
-        _first_parts(_commonness(described)), "shingle long, set_id long, n long"
+        _first_parts(_fullness(described)), "shingle long, set_id long, n long, common boolean"
     )
-    first = saved(first, "first-shingles")
-    spread = first.groupBy("shingle").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi"))
-    entries = first.join(spread.where("lo < hi").select("shingle"), "shingle", "left_semi").distinct()
-    entries = saved(entries, "shared-shingles")
+    entries = saved(_shared_shingles(first), "shared-shingles")
     able = entries.groupBy("set_id", "n").count().where(F.col("count") >= _least_shared(F.col("n")))
     able = saved(able.select("set_id"), "joinable-sets")
-    entries = entries.join(able, "set_id", "left_semi")
+    entries = saved(entries.join(able, "set_id", "left_semi"), "joinable-shingles")
 
     readers = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(able, "set_id", "left_semi")
     members = saved(
         texts.join(readers, "doc_id").select("set_id", "text").mapInPandas(
             _shingle_arrays, "set_id long, shingles array<long>"
         ),
-        "joinable-shingles",
+        "joinable-sets",
     )
-    near = saved(_verified(_leader_pairs(entries), members), "near-links")
+    near = saved(_verified(saved(_leader_pairs(entries), "leader-pairs"), members), "near-links")
     groups = connected_components(near).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
-    across = _verified(_pairs_across_groups(entries, groups), members)
+    across = _verified(saved(_pairs_across_groups(entries, groups), "pairs-across"), members)
     linked = connected_components(near.union(across)).withColumnRenamed("node", "set_id")
 
     placed = rows.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
