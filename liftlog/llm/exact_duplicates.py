@@ -14,6 +14,8 @@ again with another seed.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,10 +49,7 @@ def _name_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFra
     """Each text's block keys, and the name of each key."""
     seed = 0
     while True:
-
-        def key(block: Column, seed: int = seed) -> Column:
-            return F.xxhash64(F.lit(seed), block)
-
+        key = partial(F.xxhash64, F.lit(seed))
         blocks = texts.select(F.explode(_blocks(F.col("text"), block_bytes)).alias("block"))
         names = saved(
             _numbered(blocks)
@@ -66,7 +65,7 @@ def _name_blocks(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, DataFra
         "doc_id",
         F.monotonically_increasing_id().alias("row"),
         F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
-        F.transform(_blocks(F.col("text"), block_bytes), key).alias("keys"),
+        F.transform(_blocks(F.col("text"), block_bytes), lambda block: key(block)).alias("keys"),
     )
     return saved(keyed, "block-keys"), names.select("key", "name")
 
