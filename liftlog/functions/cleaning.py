@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from liftlog.schemas import NULL_TOKENS
 
 
+#: Decimal text, exponents and signed infinity or NaN; not the suffixed or hexadecimal
+#: forms that a plain cast also takes.
+NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?|nan)\s*$"
+
+
+def _number(c: Column) -> Column:
+    """Number text as a double; null for any other text."""
+    return F.when(c.rlike(NUMBER), c.try_cast("double"))
+
+
 def null_if_token(c: Column | str) -> Column:
     """The value, or null when it is exactly one of the missing-value tokens."""
     c = F.col(c) if isinstance(c, str) else c
@@ -21,7 +31,7 @@ def parse_double_strict(c: Column | str, name: str) -> Column:
     session's ANSI setting.
     """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = c.try_cast("double")
+    parsed = _number(c)
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot parse {name} as a number: "), c)),
@@ -56,7 +66,7 @@ def whole_number_from_text(c: Column | str, name: str = "total_reps") -> Column:
     is allowed (``4e+01`` is 40). An infinite value fails the job.
     """
     c = F.col(c) if isinstance(c, str) else c
-    value = c.try_cast("double")
+    value = _number(c)
     return (
         F.when(
             F.abs(value) == F.lit(float("inf")),

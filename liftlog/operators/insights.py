@@ -4,8 +4,7 @@ The model is a caller-supplied function ``complete(request) -> str`` that takes
 request dict (``model``, ``messages``, ``temperature``) and returns the raw JSON
 reply text. It runs on executors inside ``mapInPandas``, the only place this
 library runs Python per row. Replies are written to a store keyed by request id
-before anything reads them, so re-running a job never sends a stored request
-again and a reply is never recomputed by a later action.
+before anything reads them, so a reply is never recomputed by a later action.
 """
 
 from __future__ import annotations
@@ -14,11 +13,12 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlog.schemas import CHAT_REPLY
+from liftlog.workspace import materialize
 
 GROUP_KEYS = ["athlete_id", "period", "dimension", "metric", "group_label"]
 
@@ -50,6 +50,9 @@ def chat_requests(
 
 def _call_all(complete: Completion) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task = TaskContext.get()
+        # An earlier attempt may have sent these requests; a later run asks again.
+        first_try = task is None or task.attemptNumber() == 0
         for batch in batches:
             replies = []
             for row in batch.itertuples(index=False):
@@ -59,11 +62,11 @@ def _call_all(complete: Completion) -> Callable[[Iterator[pd.DataFrame]], Iterat
                     "temperature": float(row.temperature),
                 }
                 try:
-                    reply = complete(request)
+                    reply = complete(request) if first_try else None
                 except Exception:
                     reply = None
                 replies.append(reply if reply is None else str(reply))
-            yield pd.DataFrame({"request_id": batch["request_id"], "response": replies})
+            yield batch[REQUEST_KEY].assign(response=replies)
 
     return run
 
@@ -76,22 +79,23 @@ def batch_completions(
 ) -> DataFrame:
     """The raw reply for every distinct request id, stored under ``store_dir``.
 
-    Requests already in the store are not sent again; the rest are sent once each
-    and appended to the store before being read. A failed call is stored as a null
-    response, not a missing row.
+    Replies are kept by request, model and temperature. What the store already
+    answers is not sent again; the rest is sent once, even where Spark retries a
+    task, and stored before being read. A failed call gives a null response, which
+    a later run on the same store tries again.
     """
-    distinct = requests.select("request_id", "model", "temperature", "messages").dropDuplicates(["request_id"])
-    stored = _open_store(spark, store_dir)
-    distinct = distinct.join(stored.select("request_id"), "request_id", "left_anti")
-    replies = distinct.mapInPandas(_call_all(complete), "request_id string, response string")
-    replies.write.mode("append").parquet(store_dir)
-    stored = _open_store(spark, store_dir)
-    wanted = requests.select("request_id").distinct()
-    latest = stored.groupBy("request_id").agg(F.max("response").alias("response"))
-    return latest.join(wanted, "request_id", "left_semi")
+    distinct = requests.select(*REQUEST_KEY, "messages").dropDuplicates(REQUEST_KEY)
+    distinct = materialize(distinct)
+    answered = _open_store(spark, store_dir).where("response is not null").select(*REQUEST_KEY)
+    # Saved first: a stage that reads no shuffle is never run again as a whole.
+    missing = materialize(distinct.join(answered, REQUEST_KEY, "left_anti"))
+    missing.mapInPandas(_call_all(complete), _STORE_SCHEMA).write.mode("append").parquet(store_dir)
+    latest = _open_store(spark, store_dir).groupBy(*REQUEST_KEY).agg(F.max("response").alias("response"))
+    return latest.join(distinct.select(*REQUEST_KEY), REQUEST_KEY, "left_semi").select("request_id", "response")
 
 
-_STORE_SCHEMA = "request_id string, response string"
+REQUEST_KEY = ["request_id", "model", "temperature"]
+_STORE_SCHEMA = "request_id string, model string, temperature double, response string"
 
 
 def _open_store(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -111,9 +115,10 @@ def parse_insight(body: str | F.Column) -> F.Column:
     choices list, an empty one, or a null first content. Later choices are ignored.
     """
     body = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(body, CHAT_REPLY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"})
-    first = F.get(parsed["choices"], 0)
-    return F.when(parsed["_malformed"].isNull(), first["message"]["content"])
+    # Inside an array, text after the object is an error or a second element.
+    replies = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    content = F.try_variant_get(replies, "$[0].choices[0].message.content", "string")
+    return F.when(F.try_variant_get(replies, "$[1]", "variant").isNull(), content)
 
 
 def extract_insights(replies: DataFrame) -> DataFrame:

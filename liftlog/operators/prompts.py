@@ -13,23 +13,19 @@ from liftlog.operators.trends import DEFAULT_MIN_ROWS, ENTITY, exercise_row_coun
 FOCUS = "{focus}"
 CONTEXT = "{context}"
 
-# Default wording of a coaching prompt. ``{focus}`` and ``{context}`` are replaced
-# by the two JSON arrays; any other text is kept as written.
-DEFAULT_TEMPLATE = (
-    "You are a strength coach reviewing an athlete's training log.\n"
-    "\n"
-    "The view the athlete is looking at:\n"
-    "{focus}\n"
-    "\n"
-    "The summary rows behind it, for context:\n"
-    "{context}\n"
-    "\n"
-    "Give performance insights on these trends. Point out:\n"
-    "- increases or decreases in volume or RPE\n"
-    "- likely reasons (for example high RPE elsewhere or more reps)\n"
-    "- suggestions (for example adding weight or adjusting intensity)\n"
-    "Be specific and refer to the exercises shown."
-)
+# The wording used when a job is given none. The two JSON arrays take the places of
+# ``{focus}`` and ``{context}``; everything else is sent as it stands.
+DEFAULT_TEMPLATE = """Act as the coach of the lifter whose diary follows. Reply to the lifter directly.
+
+CHART (JSON, one object per period): {focus}
+
+DIARY (JSON, one object per exercise and period, what the chart was drawn from): {context}
+
+Write three short paragraphs, each naming the dates and numbers it rests on.
+First, what has changed in the chart since its early periods.
+Second, which entries of the diary best explain that change; say so if none does.
+Third, one thing to do differently in the coming weeks, with a number to aim for.
+"""
 
 
 def render_prompt(focus_json: Column, context_json: Column, template: str = DEFAULT_TEMPLATE) -> Column:

@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlog.operators.joins import lookup_join
-
-# Current uploads are one row per athlete; above this they are joined with a shuffle.
-MAX_BROADCAST_ATHLETES = 2_000_000
 
 
 def current_uploads(uploads: DataFrame) -> DataFrame:
@@ -37,7 +33,7 @@ def current_uploads(uploads: DataFrame) -> DataFrame:
 def lines_of_current_uploads(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """Only the lines of each athlete's current upload (filtered before any heavy work)."""
     current = current_uploads(uploads).select("upload_id")
-    return lookup_join(lines, current, on="upload_id", how="left_semi", max_rows=MAX_BROADCAST_ATHLETES)
+    return lines.join(current, "upload_id", "left_semi")
 
 
 def current_set_log(set_log: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -64,13 +60,13 @@ def upload_flags(uploads: DataFrame) -> DataFrame:
     """Per upload: ``is_current`` and ``landed_late``.
 
     An upload landed late when another upload of the same athlete was exported
-    later but landed earlier. The earliest landing among strictly later exports
-    is a range window over the export time, one pass per athlete.
+    later but landed earlier. Going through the exports from the newest down, the
+    earliest landing among those already passed is a running minimum.
     """
     later_exports = (
         Window.partitionBy("athlete_id")
-        .orderBy(_micros("exported_at"))
-        .rangeBetween(1, Window.unboundedFollowing)
+        .orderBy(-_micros("exported_at"))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     current = current_uploads(uploads).select("upload_id", F.lit(True).alias("is_current"))
     flagged = uploads.withColumn(

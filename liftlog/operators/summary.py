@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from liftlog.functions.cleaning import strip_unicode_space
-from liftlog.operators.joins import lookup_join
 from liftlog.operators.rpe import finalize_rpe, with_history_rpe, with_session_rpe
 from liftlog.operators.sets import complete_sets
 from liftlog.schemas import SUMMARY_KEYS
@@ -39,14 +38,11 @@ SUMMARY_COLUMNS = [
     "sum_rpe",
 ]
 
-# A body-part map larger than this is joined with a shuffle instead of broadcast.
-MAX_BROADCAST_MAP_ROWS = 1_000_000
-
 
 def attach_body_part(sets: DataFrame, body_parts: DataFrame) -> DataFrame:
     """Exact, case-sensitive lookup of each set's body part; no match gives null."""
     lookup = body_parts.select("exercise_name", "body_part")
-    return lookup_join(sets, lookup, on="exercise_name", how="left", max_rows=MAX_BROADCAST_MAP_ROWS)
+    return sets.join(lookup, "exercise_name", "left")
 
 
 def enrich_sets(
@@ -107,7 +103,7 @@ def unmapped_exercises(complete: DataFrame, body_parts: DataFrame) -> DataFrame:
     """
     mapped = body_parts.where(F.col("body_part").isNotNull()).select("exercise_name")
     named = complete.where(F.col("exercise_name").isNotNull())
-    missing = lookup_join(named, mapped, on="exercise_name", how="left_anti", max_rows=MAX_BROADCAST_MAP_ROWS)
+    missing = named.join(mapped, "exercise_name", "left_anti")
     return missing.groupBy("exercise_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.countDistinct("athlete_id").alias("n_athletes"),
@@ -140,7 +136,7 @@ def exercise_name_variants(complete: DataFrame, body_parts: DataFrame) -> DataFr
     mapped = body_parts.where(F.col("body_part").isNotNull()).select(
         "exercise_name", F.lit(True).alias("mapped")
     )
-    with_map = lookup_join(variants, mapped, on="exercise_name", how="left", max_rows=MAX_BROADCAST_MAP_ROWS)
+    with_map = variants.join(mapped, "exercise_name", "left")
     return with_map.select(
         "folded_name", "exercise_name", "n_lines", "n_athletes",
         F.coalesce("mapped", F.lit(False)).alias("mapped"),

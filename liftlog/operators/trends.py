@@ -82,13 +82,19 @@ def _measures(df: DataFrame) -> list[Column]:
     ]
 
 
+def _stable_sum(column: str) -> Column:
+    """A sum rounded to six decimals, so the order of the rows never shows in it."""
+    return F.round(F.coalesce(F.sum(column), F.lit(0.0)), 6)
+
+
+
 def _sums() -> list[Column]:
     # NaN was turned into null; sums skip nulls and are 0 when nothing remains.
     return [
         F.sum("sets").alias("sets"),
-        F.coalesce(F.sum("total_volume"), F.lit(0.0)).alias("total_volume"),
+        _stable_sum("total_volume").alias("total_volume"),
         F.coalesce(F.sum("total_reps"), F.lit(0)).cast("long").alias("total_reps"),
-        F.coalesce(F.sum("sum_rpe"), F.lit(0.0)).alias("sum_rpe"),
+        _stable_sum("sum_rpe").alias("sum_rpe"),
     ]
 
 

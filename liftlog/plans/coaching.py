@@ -28,7 +28,7 @@ from liftlog.operators.trends import all_trends, weekly_training_load, workout_t
 from liftlog.plans import inputs
 from liftlog.plans.exports import current_summary_rows
 from liftlog.sinks.files import append_training_jsonl, read_summary_csv_export, write_summary_csv
-from liftlog.workspace import job_dir, materialize
+from liftlog.workspace import job_dir, materialize, new_run_dir
 
 INSIGHT_COLUMNS = [
     "athlete_id", "period", "dimension", "metric", "group_label",
@@ -110,7 +110,7 @@ def trend_insights_job(
     Each prompt is sent once to ``complete`` and the reply is stored by request
     id before use. The default model is the offline stand-in.
     """
-    store = f"{job_dir(spark, 'trend_insights', tables_dir)}/replies"
+    store = f"{new_run_dir(spark, 'trend_insights')}/replies"
     return trend_insights(spark, inputs.typed_saved_summary(spark, tables_dir), complete, store, template)
 
 
@@ -121,7 +121,7 @@ def current_trend_insights_job(
     template: str = DEFAULT_TEMPLATE,
 ) -> DataFrame:
     """Coaching insight for every trend group of summaries built from newest exports."""
-    store = f"{job_dir(spark, 'current_trend_insights', tables_dir)}/replies"
+    store = f"{new_run_dir(spark, 'current_trend_insights')}/replies"
     typed = materialize(_current_typed_summary(spark, tables_dir))
     return trend_insights(spark, typed, complete, store, template)
 
@@ -140,7 +140,7 @@ def batch_completions_job(
     spark: SparkSession, tables_dir: str, complete: Completion = offline_completion
 ) -> DataFrame:
     """The stored raw reply of every distinct request."""
-    store = f"{job_dir(spark, 'batch_completions', tables_dir)}/replies"
+    store = f"{new_run_dir(spark, 'batch_completions')}/replies"
     return batch_completions(spark, chat_requests_job(spark, tables_dir), complete, store)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from liftlog.operators.rpe import finalize_rpe, with_history_rpe, with_session_rpe
 from liftlog.operators.sets import (
@@ -30,8 +33,8 @@ from liftlog.functions.calendar import week_start
 from liftlog.functions.cleaning import duration_minutes
 from liftlog.plans import inputs
 from liftlog.sources.exports import type_export_lines
-from liftlog.sinks.tables import read_athlete_table, with_placeholders, write_athlete_table
-from liftlog.workspace import job_dir, materialize
+from liftlog.sinks.tables import read_athlete_table, write_athlete_table
+from liftlog.workspace import job_dir
 
 CURRENT_SUMMARY_COLUMNS = ["athlete_id", "upload_id", *SUMMARY_COLUMNS[2:]]
 
@@ -176,11 +179,20 @@ def summary_of_all_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_summary(inputs.sets(spark, tables_dir), inputs.body_parts(spark, tables_dir))
 
 
+def _rebuilt(rows: DataFrame, path: str, sort_cols: Sequence[str] = ()) -> DataFrame:
+    """``rows`` written as an athlete table that replaces all before it, and read back.
+
+    The schema is passed on, because types guessed from folder names depend on the data.
+    """
+    write_athlete_table(rows, path, sort_cols=sort_cols, replace_all=True)
+    schema = T.StructType([*rows.schema.fields, T.StructField("is_placeholder", T.BooleanType())])
+    return read_athlete_table(rows.sparkSession, path, schema).select(*rows.columns)
+
+
 def build_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed file's weekly summary, written as a table partitioned by athlete."""
     path = f"{job_dir(spark, 'build_summary', tables_dir)}/summary"
-    write_athlete_table(summary_of_all_uploads(spark, tables_dir), path, replace_all=True)
-    return read_athlete_table(spark, path).select(*SUMMARY_COLUMNS)
+    return _rebuilt(summary_of_all_uploads(spark, tables_dir), path).select(*SUMMARY_COLUMNS)
 
 
 def current_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,31 +207,16 @@ def current_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_summaries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each athlete's summary from their newest export, replacing their previous rows.
-
-    Athletes whose newest export yields no rows are written as a placeholder so
-    their earlier rows are cleared.
-    """
+    """Each athlete's summary from their newest export, replacing the whole table."""
     path = f"{job_dir(spark, 'current_summaries', tables_dir)}/summary"
-    current = current_uploads(inputs.uploads(spark, tables_dir)).select("athlete_id", "upload_id")
-    summary = materialize(current_summary_rows(spark, tables_dir))
-    write_athlete_table(with_placeholders(summary, current), path, sort_cols=["week_start", "month_start"])
-    return read_athlete_table(spark, path).select(*CURRENT_SUMMARY_COLUMNS)
+    return _rebuilt(current_summary_rows(spark, tables_dir), path, ["week_start", "month_start"])
 
 
 def current_set_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each athlete's lines from their newest export, replacing earlier exports' lines."""
+    """Each athlete's lines from their newest export, replacing the whole table."""
     path = f"{job_dir(spark, 'current_set_log', tables_dir)}/set_log"
-    up = inputs.uploads(spark, tables_dir)
-    rows = current_set_log(inputs.sets(spark, tables_dir), up)
-    current = current_uploads(up).select("athlete_id", "upload_id")
-    # Athletes whose newest export has lines; only the upload ids are scanned.
-    with_lines = (
-        inputs.raw_lines(spark, tables_dir).select("upload_id").distinct()
-        .join(current, "upload_id").select("athlete_id")
-    )
-    write_athlete_table(with_placeholders(rows, current, present=with_lines), path, sort_cols=["row_seq"])
-    return read_athlete_table(spark, path).select(*rows.columns)
+    lines = current_set_log(inputs.sets(spark, tables_dir), inputs.uploads(spark, tables_dir))
+    return _rebuilt(lines, path, ["row_seq"])
 
 
 def upload_processing_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:

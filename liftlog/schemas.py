@@ -170,26 +170,6 @@ CHAT_MESSAGES = T.ArrayType(
     )
 )
 
-# The part of a chat-completion reply the library reads.
-CHAT_REPLY = T.StructType(
-    [
-        T.StructField(
-            "choices",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField(
-                            "message",
-                            T.StructType([T.StructField("content", T.StringType())]),
-                        )
-                    ]
-                )
-            ),
-        ),
-        T.StructField("_malformed", T.StringType()),
-    ]
-)
-
 TABLE_SCHEMAS = {
     "workout_sets": RAW_EXPORT_LINES,
     "uploads": UPLOADS,

@@ -57,14 +57,14 @@ def append_training_jsonl(spark: SparkSession, examples: DataFrame, folder: str)
     """Append the examples to a JSON-lines training folder and return what was written.
 
     Each example is one UTF-8 line ``{"messages": [...]}``. Every run writes its
-    own sub-folder ``batch-<time>-<id>`` so earlier lines are never touched and
-    nothing is deduplicated; read the folder with ``recursiveFileLookup``.
+    own sub-folder ``batch=<time>-<id>`` so earlier lines are never touched and
+    nothing is deduplicated. Plain readers of the folder follow such folders.
 
     The lines of this run are read back and matched to the annotation they came
     from by content: equal examples are interchangeable, so the i-th copy of a
     line is paired with the i-th annotation (by id) having that content.
     """
-    run = f"{folder.rstrip('/')}/batch-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
+    run = f"{folder.rstrip('/')}/batch={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
     examples.select("messages").write.mode("errorifexists").option("encoding", "UTF-8").json(run)
     lines = spark.read.schema(f"messages {CHAT_MESSAGES.simpleString()}").json(run)
     key = F.sha2(F.to_json("messages"), 256)

@@ -15,15 +15,14 @@ def load_body_part_map(body_parts: DataFrame) -> DataFrame:
     fails the job when the rows are computed, because a lookup with two answers
     would multiply sets.
     """
-    per_name = Window.partitionBy("exercise_name")
-    return body_parts.select(
-        "exercise_name",
-        F.when(
-            F.count(F.lit(1)).over(per_name) > 1,
-            F.raise_error(F.concat(F.lit("repeated exercise name in body-part map: "), F.col("exercise_name"))),
-        )
-        .otherwise(F.col("body_part"))
-        .alias("body_part"),
+    repeats = F.count(F.lit(1)).over(Window.partitionBy("exercise_name"))
+    message = F.concat(F.lit("repeated exercise name in body-part map: "), F.col("exercise_name"))
+    # A filter runs whichever columns the caller reads, even for a plain count.
+    unique = F.when(F.col("_repeats") > 1, F.raise_error(message).cast("boolean")).otherwise(True)
+    return (
+        body_parts.select("exercise_name", "body_part", repeats.alias("_repeats"))
+        .where(unique)
+        .drop("_repeats")
     )
 
 

@@ -13,7 +13,6 @@ from liftlog.functions.cleaning import (
     parse_double_strict,
     parse_timestamp_strict,
 )
-from liftlog.operators.joins import lookup_join
 from liftlog.schemas import (
     EXPORT_HEADER_TO_COLUMN,
     EXPORT_TEXT_COLUMNS,
@@ -58,7 +57,6 @@ def type_export_lines(
 def read_export_csv(
     spark: SparkSession,
     path: str,
-    max_broadcast_files: int = 200_000,
 ) -> DataFrame:
     """Raw export CSV files as text lines with their file and line position.
 
@@ -67,7 +65,7 @@ def read_export_csv(
     in the file. ``multiLine`` keeps quoted newlines
     inside a value and reads a file in one task, in file order, so line positions
     come from a per-file offset of ``monotonically_increasing_id``. The offsets
-    (one row per file) are joined back, broadcast while the file count is small.
+    (one row per file) are joined back.
     Files laid out as ``athlete_id=<id>/<file>.csv`` carry the athlete id.
     """
     raw = (
@@ -106,7 +104,7 @@ def read_export_csv(
         *[F.col(c).cast("string").alias(c) for c in EXPORT_TEXT_COLUMNS],
     )
     first_pos = positioned.groupBy("_file").agg(F.min("_pos").alias("_first"))
-    joined = lookup_join(positioned, first_pos, on="_file", how="inner", max_rows=max_broadcast_files)
+    joined = positioned.join(first_pos, "_file")
     return joined.select(
         "upload_id",
         (F.col("_pos") - F.col("_first") + 1).alias("row_seq"),

@@ -19,6 +19,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
+    path = table_path(tables_dir, name)
     if schema is not None:
+        missing = set(schema.names) - set(spark.read.parquet(path).columns)
+        if missing:
+            raise ValueError(f"{name} has no column {', '.join(sorted(missing))}")
         reader = reader.schema(schema)
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(path)

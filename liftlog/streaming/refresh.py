@@ -37,22 +37,17 @@ def _snapshot_key(prefix: str = ""):
     return F.struct(F.col(f"{prefix}exported_at"), F.col(f"{prefix}landed_at"), F.col(f"{prefix}upload_id"))
 
 
-# A micro-batch touching at most this many uploads filters the lines by an id list.
-MAX_PUSHED_UPLOAD_IDS = 10_000
-
-
 def lines_of_uploads(lines: DataFrame, upload_ids: DataFrame) -> DataFrame:
     """The lines of the given uploads, without scanning every landed line.
 
-    A micro-batch touches few uploads, so their ids (a list bounded by
-    ``MAX_PUSHED_UPLOAD_IDS``) become an ``IN`` filter that reaches the parquet
-    scan, where file and row-group statistics skip everything of other uploads.
-    Larger batches use a semi join instead.
+    The smallest and largest id become a range filter that reaches the parquet scan,
+    where file and row-group statistics skip older uploads; a semi join then keeps
+    the exact ids, however many there are.
     """
-    ids = [r.upload_id for r in upload_ids.limit(MAX_PUSHED_UPLOAD_IDS + 1).collect()]
-    if len(ids) <= MAX_PUSHED_UPLOAD_IDS:
-        return lines.where(F.col("upload_id").isin(ids))
-    return lines.join(upload_ids, "upload_id", "left_semi")
+    ends = upload_ids.agg(F.min("upload_id").alias("lo"), F.max("upload_id").alias("hi")).first()
+    return lines.where(F.col("upload_id").between(ends.lo, ends.hi)).join(
+        upload_ids, "upload_id", "left_semi"
+    )
 
 
 def apply_uploads(

@@ -19,11 +19,11 @@ EXAMPLE_SCHEMA = (
 
 
 def write_examples(batch: DataFrame, batch_id: int, contexts: DataFrame, folder: str, template: str) -> None:
-    """Write one batch's examples to ``<folder>/batch-<id>``, replacing a replayed attempt."""
+    """Write one batch's examples to ``<folder>/batch=<id>``, replacing a replayed attempt."""
     examples = training_dataset(contexts, batch, template).select(
         "annotation_id", "athlete_id", "exercise_name", "answer", "messages"
     )
-    examples.write.mode("overwrite").option("encoding", "UTF-8").json(f"{folder}/batch-{batch_id:010d}")
+    examples.write.mode("overwrite").option("encoding", "UTF-8").json(f"{folder}/batch={batch_id:010d}")
 
 
 def start_training_stream(

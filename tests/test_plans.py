@@ -75,12 +75,8 @@ def test_complete_and_incomplete_lines_partition_the_set_log(spark, sf0001):
     assert complete.count() + rejected.count() == lines.count()
 
 
-def test_fallbacks_beyond_the_broadcast_bounds_give_the_same_rows(spark, sf0001, monkeypatch):
-    from liftlog.operators import snapshots, summary
-
+def test_rows_do_not_depend_on_broadcasting(spark, sf0001):
     expected = as_bag(exports.current_summary_rows(spark, sf0001).collect())
-    monkeypatch.setattr(summary, "MAX_BROADCAST_MAP_ROWS", 0)
-    monkeypatch.setattr(snapshots, "MAX_BROADCAST_ATHLETES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     try:
@@ -94,12 +90,10 @@ def test_fallbacks_beyond_the_broadcast_bounds_give_the_same_rows(spark, sf0001,
     assert got == expected
 
 
-def test_refresh_reads_touched_lines_either_way(spark, sf0001, monkeypatch):
+def test_refresh_reads_the_lines_of_touched_uploads(spark, sf0001):
     from liftlog.streaming import refresh
 
     lines = inputs.sets(spark, sf0001)
-    touched = inputs.uploads(spark, sf0001).select("upload_id")
-    by_list = as_bag(refresh.lines_of_uploads(lines, touched).collect())
-    monkeypatch.setattr(refresh, "MAX_PUSHED_UPLOAD_IDS", 0)
-    by_join = as_bag(refresh.lines_of_uploads(lines, touched).collect())
-    assert by_list == by_join and len(by_list) > 0
+    touched = lines.select("upload_id").distinct().where("upload_id % 3 = 0")
+    expected = as_bag(lines.where("upload_id % 3 = 0").collect())
+    assert expected and as_bag(refresh.lines_of_uploads(lines, touched).collect()) == expected

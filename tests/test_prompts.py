@@ -136,7 +136,9 @@ def test_requests_are_sent_once_and_stored(spark, scratch):
     assert len(first) == 2 and calls.value == 2
     assert sorted(v is None for v in first.values()) == [False, True]
     again = {r.request_id: r.response for r in batch_completions(spark, requests, stub, store).collect()}
-    assert again == first and calls.value == 2
+    assert again == first and calls.value == 3  # only the failed request is sent again
+    other = batch_completions(spark, chat_requests(prompts, model="other"), lambda r: "from other", store)
+    assert {r.response for r in other.collect()} == {"from other"}
 
 
 def test_request_id_is_sha256_of_prompt(spark):
