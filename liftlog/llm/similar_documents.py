@@ -195,34 +195,42 @@ def _leader_pairs(entries: DataFrame) -> DataFrame:
 
 def _pairs_across_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets from different groups that pass the overlap bounds."""
+    lone = F.col("grp").isNull()
     grouped = saved(
-        entries.join(groups, "set_id", "left").withColumn("grp", F.coalesce("grp", "set_id")),
+        entries.join(groups, "set_id", "left")
+        .withColumn("lone", lone)
+        .withColumn("grp", F.coalesce("grp", "set_id")),
         "grouped-shingles",
     )
-    matrix = grouped.groupBy("shingle", "grp").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    matrix = matrix.withColumnRenamed("grp", "other")
-    enough = F.col("count") >= _least_shared(F.col("n"))
-    opened = (
+    matrix = grouped.groupBy("shingle", F.col("grp").alias("other"), F.col("lone").alias("one")).agg(
+        F.min("n").alias("least"), F.max("n").alias("most")
+    )
+    opened = saved(
         grouped.join(matrix, "shingle")
         .where("grp != other")
         .where((F.col("n") * 100 >= F.col("least") * PERCENT) & (F.col("most") * 100 >= F.col("n") * PERCENT))
-        .groupBy("set_id", "n", "other")
+        .groupBy("set_id", "n", "other", "one")
         .count()
-        .where(enough)
-        .select("set_id", "other")
+        .where(F.col("count") >= _least_shared(F.col("n")))
+        .select("set_id", "other", "one"),
+        "opened-groups",
     )
+    # A group of one set is named after it and needs no opening.
+    pair = F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")
+    direct = opened.where("one").select(*pair).distinct()
     member = grouped.select(
         "shingle", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("n_b")
     )
-    return (
-        grouped.join(opened, "set_id")
+    inside = (
+        grouped.join(opened.where("not one"), "set_id")
         .join(member, ["shingle", "other"])
-        .where((F.col("set_id") < F.col("b")) & _sizes_fit(F.col("n"), F.col("n_b")))
+        .where(_sizes_fit(F.col("n"), F.col("n_b")))
         .groupBy(F.col("set_id").alias("a"), "b", F.least("n", "n_b").alias("n"))
         .count()
         .where(F.col("count") >= 1 + F.floor(F.col("n") / SHARED_STEP))
         .select("a", "b")
     )
+    return direct.union(inside)
 
 
 def similar_components(docs: DataFrame) -> DataFrame:
