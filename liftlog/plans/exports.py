@@ -17,7 +17,6 @@ from liftlog.operators.sets import (
 )
 from liftlog.operators.snapshots import (
     current_set_log,
-    current_uploads,
     lines_of_current_uploads,
     upload_processing_status,
 )
