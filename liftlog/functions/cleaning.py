@@ -13,7 +13,7 @@ from liftlog.schemas import NULL_TOKENS
 NUMBER = r"(?i)^\s*[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf(inity)?|nan)\s*$"
 
 
-def _number(c: Column) -> Column:
+def number_or_null(c: Column) -> Column:
     """Number text as a double; null for any other text."""
     return F.when(c.rlike(NUMBER), c.try_cast("double"))
 
@@ -31,13 +31,18 @@ def parse_double_strict(c: Column | str, name: str) -> Column:
     session's ANSI setting.
     """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = _number(c)
+    parsed = number_or_null(c)
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot parse {name} as a number: "), c)),
     ).otherwise(parsed)
 
 
+def timestamp_or_null(c: Column) -> Column:
+    """``YYYY-MM-DD HH:MM:SS`` text as a zone-less timestamp; null for any other text."""
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), c.try_cast("timestamp_ntz"))
+
+
 def parse_timestamp_strict(c: Column | str, name: str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` text as a zone-less timestamp; other text fails the job.
 
@@ -45,10 +50,9 @@ def parse_timestamp_strict(c: Column | str, name: str) -> Column:
     rejected rather than read leniently; no session time zone is involved.
     """
     c = F.col(c) if isinstance(c, str) else c
-    parsed = c.try_cast("timestamp_ntz")
-    well_formed = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+    parsed = timestamp_or_null(c)
     return F.when(
-        c.isNotNull() & (~well_formed | parsed.isNull()),
+        c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot parse {name} as a timestamp: "), c)),
     ).otherwise(parsed)
 
@@ -66,7 +70,7 @@ def whole_number_from_text(c: Column | str, name: str = "total_reps") -> Column:
     is allowed (``4e+01`` is 40). An infinite value fails the job.
     """
     c = F.col(c) if isinstance(c, str) else c
-    value = _number(c)
+    value = number_or_null(c)
     return (
         F.when(
             F.abs(value) == F.lit(float("inf")),

@@ -169,6 +169,7 @@ def training_contexts(
     min_rows: int = DEFAULT_MIN_ROWS,
     max_context_rows: int | None = None,
     entity_cols: Sequence[str] = ENTITY,
+    annotated: DataFrame | None = None,
 ) -> DataFrame:
     """Per supported exercise: its rows (focus) and all supported rows of the entity (context).
 
@@ -176,11 +177,17 @@ def training_contexts(
     JSON null. With ``max_context_rows`` the context keeps only that many newest
     rows (greatest week, then month; ties by body part, workout and exercise),
     listed oldest first. The context is built once per entity and joined to each
-    of its exercises.
+    of its exercises. With ``annotated`` only the exercises named there are built,
+    and only the rows of its entities are read further than the scan.
     """
+    if annotated is not None and entity_cols:
+        summary = summary.join(annotated, list(entity_cols), "left_semi")
     kept = keep_supported(summary, min_rows, entity_cols)
     records = kept.select(*entity_cols, *RECORD_COLUMNS)
-    focus = records.groupBy(*entity_cols, "exercise_name").agg(
+    focus_rows = records
+    if annotated is not None:
+        focus_rows = records.join(annotated, [*entity_cols, "exercise_name"], "left_semi")
+    focus = focus_rows.groupBy(*entity_cols, "exercise_name").agg(
         F.count(F.lit(1)).alias("n_focus"),
         records_json(sorted_record_list(_summary_record(records), _summary_order())).alias("focus_json"),
     )

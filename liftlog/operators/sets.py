@@ -84,6 +84,34 @@ def order_sets(complete: DataFrame) -> DataFrame:
     )
 
 
+def personal_records(complete: DataFrame) -> DataFrame:
+    """Sets that beat every earlier weight at the same or more reps, with that weight.
+
+    Lines of one athlete and exercise are taken by date, then file position. Undated
+    and unnamed lines and those without reps don't count.
+
+    A first window keeps the lines that beat all earlier ones at exactly their reps:
+    no other line can be a record or a former best. The few that stay are repeated for
+    each rep count up to their own, so a running maximum per rep count sees every line
+    with as many reps or more.
+    """
+    keys = ["athlete_id", "exercise_name"]
+    order = ["workout_date", "row_seq"]
+    earlier = lambda *by: Window.partitionBy(*keys, *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    beats = F.coalesce(F.col("weight") > F.col("best"), F.lit(True))
+    lines = complete.where("exercise_name is not null and workout_date is not null and reps > 0")
+    rising = lines.withColumn("best", F.max("weight").over(earlier("reps"))).where(beats)
+    levels = F.collect_set("reps").over(Window.partitionBy(*keys))
+    spread = rising.withColumn("levels", levels).withColumn(
+        "level", F.explode(F.filter("levels", lambda level: level <= F.col("reps")))
+    )
+    best = spread.withColumn("best", F.max("weight").over(earlier("level")))
+    return best.where((F.col("level") == F.col("reps")) & beats).select(
+        "athlete_id", "upload_id", "row_seq", "workout_date", "exercise_name", "weight", "reps",
+        F.col("best").alias("previous_weight"),
+    )
+
+
 def exercise_progression(complete: DataFrame) -> DataFrame:
     """Per athlete, exercise, month and rep count: the heaviest weight and the sets done.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlog.functions.cleaning import strip_unicode_space
@@ -94,6 +94,46 @@ def build_summary(
     return summarize_sets(enrich_sets(typed_lines, body_parts, default_rpe))
 
 
+def summary_changes(summary: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Summary rows that each export added, changed or removed against the one before.
+
+    An athlete's exports follow each other by export time, landing time and id; those
+    without lines count. Every row is dealt to its own export and to the next one,
+    where one aggregate sets old beside new, so the summary is computed once. Sums
+    that differ by no more than one part in a billion are the same.
+    """
+    order = Window.partitionBy("athlete_id").orderBy("exported_at", "landed_at", "upload_id")
+    chain = uploads.select(
+        "upload_id",
+        F.lead("upload_id").over(order).alias("next_id"),
+        F.lag("upload_id").over(order).alias("previous_upload_id"),
+    )
+    sums = F.struct(*SUMMARY_COLUMNS[-4:])
+    dealt = summary.join(chain.select("upload_id", "next_id"), "upload_id").select(
+        "athlete_id",
+        *SUMMARY_KEYS,
+        sums.alias("sums"),
+        F.posexplode(F.array("upload_id", "next_id")).alias("is_old", "upload_id"),
+    )
+    sides = dealt.where("upload_id is not null").groupBy("upload_id", "athlete_id", *SUMMARY_KEYS).agg(
+        F.max(F.when(F.col("is_old") == 0, F.col("sums"))).alias("new"),
+        F.max(F.when(F.col("is_old") == 1, F.col("sums"))).alias("old"),
+    )
+    differs = F.lit(False)
+    for name in SUMMARY_COLUMNS[-4:]:
+        new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
+        differs |= F.abs(new - old) > 1e-9 * F.greatest(F.abs(new), F.abs(old))
+    change = (
+        F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(differs, "changed")
+    )
+    return (
+        sides.withColumn("change", change)
+        .where("change is not null")
+        .join(chain.select("upload_id", "previous_upload_id"), "upload_id")
+        .select("upload_id", "athlete_id", "previous_upload_id", "change", *SUMMARY_KEYS, "new.*")
+    )
+
+
 def unmapped_exercises(complete: DataFrame, body_parts: DataFrame) -> DataFrame:
     """Exercise names of complete lines with no map entry holding a body part.
 

@@ -153,8 +153,9 @@ def training_dataset_job(
     spark: SparkSession, tables_dir: str, template: str = DEFAULT_TEMPLATE
 ) -> DataFrame:
     """One chat-format training example per annotation of a supported exercise."""
-    contexts = training_contexts(inputs.saved_summary(spark, tables_dir))
-    return training_dataset(contexts, inputs.annotations(spark, tables_dir), template)
+    annotations = inputs.annotations(spark, tables_dir)
+    contexts = training_contexts(inputs.saved_summary(spark, tables_dir), annotated=annotations)
+    return training_dataset(contexts, annotations, template)
 
 
 def rejected_annotations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from liftlog.operators.sets import (
     exercise_progression,
     incomplete_sets_report,
     order_sets,
+    personal_records,
 )
 from liftlog.operators.snapshots import (
     current_set_log,
@@ -26,12 +27,16 @@ from liftlog.operators.summary import (
     attach_body_part,
     build_summary,
     exercise_name_variants,
+    summary_changes,
     unmapped_exercises,
 )
 from liftlog.functions.calendar import week_start
 from liftlog.functions.cleaning import duration_minutes
 from liftlog.plans import inputs
+from liftlog.sources.export_texts import parse_export_texts
 from liftlog.sources.exports import type_export_lines
+from liftlog.sources.tables import read_table
+from liftlog.sinks.files import read_summary_csv_export, write_summary_csv
 from liftlog.sinks.tables import read_athlete_table, write_athlete_table
 from liftlog.workspace import job_dir
 
@@ -154,6 +159,12 @@ def exercise_progression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exercise_progression(complete_sets(lines_of_current_uploads(inputs.sets(spark, tables_dir), up)))
 
 
+def personal_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per athlete's newest export: the sets that beat all earlier ones of their exercise."""
+    up = inputs.uploads(spark, tables_dir)
+    return personal_records(complete_sets(lines_of_current_uploads(inputs.sets(spark, tables_dir), up)))
+
+
 def exercise_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exercise names written several ways (case, outer spaces) in athletes' newest exports."""
     up = inputs.uploads(spark, tables_dir)
@@ -194,6 +205,35 @@ def build_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rebuilt(summary_of_all_uploads(spark, tables_dir), path).select(*SUMMARY_COLUMNS)
 
 
+def summary_change_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each export added to, changed in or removed from its athlete's summary."""
+    return summary_changes(summary_of_all_uploads(spark, tables_dir), inputs.uploads(spark, tables_dir))
+
+
+def publish_export_texts(files: DataFrame, body_parts: DataFrame, path: str) -> DataFrame:
+    """Summaries of raw CSV exports, published under ``path`` and read back.
+
+    ``files`` has ``file_id``, ``object_key`` and ``content``. Each file is one person's
+    log and is summarised alone, into ``<path>/csv/file_id=<id>``; a rerun replaces what
+    was there. Rejected files are listed with the reason in ``<path>/rejected``. A good
+    file without any complete, dated and mapped set has no summary and no CSV file.
+    """
+    lines, rejected = parse_export_texts(files)
+    reasons = files.select("file_id", "object_key").join(rejected, "file_id")
+    reasons.write.mode("overwrite").parquet(f"{path}/rejected")
+    log = lines.withColumnRenamed("file_id", "upload_id").withColumn("athlete_id", F.lit(None).cast("long"))
+    summary = build_summary(log, body_parts).withColumnRenamed("upload_id", "file_id")
+    write_summary_csv(summary, f"{path}/csv", "file_id")
+    return read_summary_csv_export(files.sparkSession, f"{path}/csv", "file_id")
+
+
+def publish_summaries_from_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From the raw CSV exports to published weekly summaries, one CSV per good file."""
+    files = read_table(spark, tables_dir, "export_files")
+    path = job_dir(spark, "publish_summaries_from_csv", tables_dir)
+    return publish_export_texts(files, inputs.body_parts(spark, tables_dir), path)
+
+
 def current_summary_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lazy summary of each athlete's newest export only (nothing written).
 

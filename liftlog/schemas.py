@@ -170,7 +170,17 @@ CHAT_MESSAGES = T.ArrayType(
     )
 )
 
+# Raw CSV exports as whole texts, one row per file.
+EXPORT_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("object_key", T.StringType()),
+        T.StructField("content", T.StringType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
+    "export_files": EXPORT_FILES,
     "workout_sets": RAW_EXPORT_LINES,
     "uploads": UPLOADS,
     "body_part_map": BODY_PART_MAP,

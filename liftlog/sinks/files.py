@@ -26,30 +26,30 @@ _CSV_OPTIONS = {
 }
 
 
-def write_summary_csv(summary: DataFrame, out_dir: str) -> None:
-    """Publish each athlete's summary as one CSV file with a header under ``out_dir``.
+def write_summary_csv(summary: DataFrame, out_dir: str, owner: str = "athlete_id") -> None:
+    """Publish each owner's summary as one CSV file with a header under ``out_dir``.
 
-    Files are laid out as ``athlete_id=<id>/part-*.csv`` with rows ordered by the
+    Files are laid out as ``<owner>=<id>/part-*.csv`` with rows ordered by the
     five summary keys in code-point order. Names keep leading and trailing
     spaces, quotes, commas and newlines, quoted by CSV rules. The whole folder is
-    replaced, so an athlete without rows is left without files.
+    replaced, so an owner without rows is left without files.
     """
     ordered = (
-        summary.select("athlete_id", *CSV_COLUMNS)
-        .repartition("athlete_id")
-        .sortWithinPartitions("athlete_id", *SUMMARY_KEYS)
+        summary.select(owner, *CSV_COLUMNS)
+        .repartition(owner)
+        .sortWithinPartitions(owner, *SUMMARY_KEYS)
     )
-    ordered.write.mode("overwrite").options(**_CSV_OPTIONS).partitionBy("athlete_id").csv(out_dir)
+    ordered.write.mode("overwrite").options(**_CSV_OPTIONS).partitionBy(owner).csv(out_dir)
 
 
-def read_summary_csv_export(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_summary_csv_export(spark: SparkSession, out_dir: str, owner: str = "athlete_id") -> DataFrame:
     """The published CSV files read back and typed, one row per summary row."""
     return (
         spark.read.options(**_CSV_OPTIONS)
         .option("multiLine", "true")
-        .schema(CSV_SCHEMA + ", athlete_id bigint")
+        .schema(f"{CSV_SCHEMA}, {owner} bigint")
         .csv(out_dir)
-        .select("athlete_id", *CSV_COLUMNS)
+        .select(owner, *CSV_COLUMNS)
     )
 
 

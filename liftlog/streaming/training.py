@@ -10,7 +10,7 @@ from liftlog.operators.prompts import DEFAULT_TEMPLATE, training_dataset
 from liftlog.plans import inputs
 from liftlog.schemas import ANNOTATIONS, CHAT_MESSAGES
 from liftlog.streaming.common import run_to_end, stream_table
-from liftlog.workspace import materialize, new_run_dir
+from liftlog.workspace import new_run_dir
 
 EXAMPLE_SCHEMA = (
     "annotation_id bigint, athlete_id bigint, exercise_name string, answer string, "
@@ -18,9 +18,9 @@ EXAMPLE_SCHEMA = (
 )
 
 
-def write_examples(batch: DataFrame, batch_id: int, contexts: DataFrame, folder: str, template: str) -> None:
+def write_examples(batch: DataFrame, batch_id: int, summary: DataFrame, folder: str, template: str) -> None:
     """Write one batch's examples to ``<folder>/batch=<id>``, replacing a replayed attempt."""
-    examples = training_dataset(contexts, batch, template).select(
+    examples = training_dataset(training_contexts(summary, annotated=batch), batch, template).select(
         "annotation_id", "athlete_id", "exercise_name", "answer", "messages"
     )
     examples.write.mode("overwrite").option("encoding", "UTF-8").json(f"{folder}/batch={batch_id:010d}")
@@ -29,15 +29,15 @@ def write_examples(batch: DataFrame, batch_id: int, contexts: DataFrame, folder:
 def start_training_stream(
     spark: SparkSession,
     annotations: DataFrame,
-    contexts: DataFrame,
+    summary: DataFrame,
     folder: str,
     checkpoint: str,
     template: str = DEFAULT_TEMPLATE,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append examples for streamed annotations; ``contexts`` is a fixed training-contexts table."""
+    """Append examples for streamed annotations; contexts come from ``summary``, for each batch's exercises only."""
     writer = annotations.writeStream.foreachBatch(
-        lambda batch, batch_id: write_examples(batch, batch_id, contexts, folder, template)
+        lambda batch, batch_id: write_examples(batch, batch_id, summary, folder, template)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -50,7 +50,7 @@ def read_examples(spark: SparkSession, folder: str) -> DataFrame:
 def stream_training_examples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the saved annotations into a training folder; return its examples."""
     run = new_run_dir(spark, "stream_training_examples")
-    contexts = materialize(training_contexts(inputs.saved_summary(spark, tables_dir)))
+    summary = inputs.saved_summary(spark, tables_dir)
     annotations = stream_table(spark, tables_dir, "annotations", ANNOTATIONS)
-    run_to_end(start_training_stream(spark, annotations, contexts, f"{run}/training", f"{run}/checkpoint"))
+    run_to_end(start_training_stream(spark, annotations, summary, f"{run}/training", f"{run}/checkpoint"))
     return read_examples(spark, f"{run}/training")

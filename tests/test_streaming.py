@@ -110,14 +110,14 @@ def test_ingest_writes_each_line_once_across_restarts_and_replays(spark, sf0001,
 
 def test_training_stream_writes_each_annotation_once(spark, sf0001, scratch):
     annotations = inputs.annotations(spark, sf0001)
-    contexts = training_contexts(inputs.saved_summary(spark, sf0001))
+    summary = inputs.saved_summary(spark, sf0001)
     landing, folder, checkpoint = f"{scratch}/landing", f"{scratch}/training", f"{scratch}/checkpoint"
     rows = annotations.orderBy("written_at").collect()
     for phase, chunk in enumerate((rows[:3], rows[3:])):
         _land_rows(spark, spark.createDataFrame(chunk, ANNOTATIONS), landing, f"notes-{phase}", ANNOTATIONS)
         stream = spark.readStream.schema(ANNOTATIONS).parquet(landing)
-        _run(start_training_stream(spark, stream, contexts, folder, checkpoint))
-    expected = training_dataset(contexts, annotations).select(
+        _run(start_training_stream(spark, stream, summary, folder, checkpoint))
+    expected = training_dataset(training_contexts(summary), annotations).select(
         "annotation_id", "athlete_id", "exercise_name", "answer", "messages"
     )
     got = read_examples(spark, folder)
