@@ -1,16 +1,14 @@
 """Text to vocabulary pieces and back, with giant documents split over the cluster.
 
-The best segmentation of a text is the one whose pieces have the highest total score,
-so encoding is a longest-path problem: sums along a path, maxima between paths. In
-that max-plus algebra a chunk of text is a matrix. Its rows say how many characters a
-piece of the chunk before reaches into it, its columns how far its own last piece
-reaches beyond its end. Matrices multiply associatively, so the chunks of a giant
-document are scored in parallel, combined in a short scan that fixes the state at
-each boundary, and traced back independently. The ids are the same as if the document
-had been encoded in one piece.
-
-Where no piece can span a place, the text falls apart into units (mostly words) that
-are solved once and remembered.
+The vocabulary is made by byte-pair encoding: the score of a piece is its place in the
+order of merges. A text starts as single characters. The two neighbours that form the
+best-scoring piece are joined, the leftmost first among equals, until no two form one.
+
+Two characters that are neighbours in no piece are never joined, nor is anything
+across them. Between such characters a text falls apart into stretches that can be
+encoded one by one. Words are such stretches, which are solved once and remembered, and
+giant documents are cut there into chunks that are encoded in parallel. The ids are the
+same as if the document had been encoded in one piece.
 """
 
 from __future__ import annotations
@@ -18,152 +16,113 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlog.llm.storage import saved
 from liftlog.sources.tables import read_table
 
 VOCABULARY = "piece_bpe_32k.model"
 CHUNK_CHARS = 32_768
 SPACE = "▁"
-#: What a character outside the vocabulary costs beyond the worst piece.
-UNKNOWN_PENALTY = 10.0
 REMEMBERED_UNITS = 500_000
-LOST = -np.inf
+#: Longer units hardly ever come again.
+REMEMBERED_CHARS = 100
 
 
 class PieceCoder:
-    """Best-scoring segmentation over the pieces of a sentencepiece vocabulary."""
+    """Byte-pair encoding with the pieces of a sentencepiece vocabulary."""
 
     def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
-        self.names = [model.id_to_piece(i) for i in ids]
-        self.bytes = {int(self.names[i][1:-1], 16): i for i in ids if model.is_byte(i)}
-        self.byte_of = {i: b for b, i in self.bytes.items()}
+        names = [model.id_to_piece(i) for i in ids]
+        self.bytes = {int(names[i][1:-1], 16): i for i in ids if model.is_byte(i)}
         normal = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.pieces = {self.names[i]: (model.get_score(i), i) for i in normal}
-        self.longest = max(map(len, self.pieces))
-        self.unknown = min(s for s, _ in self.pieces.values()) - UNKNOWN_PENALTY
+        self.pieces = {names[i]: i for i in normal}
+        places = {s: k for k, s in enumerate(sorted({model.get_score(i) for i in normal}, reverse=True))}
+        #: Place of each piece in the order of merges.
+        self.ranks = {names[i]: places[model.get_score(i)] for i in normal}
+        self.neighbours = {name[k : k + 2] for name in self.pieces for k in range(len(name) - 1)}
+        self.spelled = [name.encode() for name in names]
+        for byte, i in self.bytes.items():
+            self.spelled[i] = bytes([byte])
         # A unit starts at a space run; that holds as long as no piece has a later space.
         if any(SPACE in name.lstrip(SPACE) for name in self.pieces):
             raise ValueError("the vocabulary has pieces that span words")
         self.units = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-        self.known: dict[str, tuple[float, tuple[int, ...]]] = {}
-
-    def paths(self, text: str, entry: int, end: int) -> tuple[list[float], list[tuple[int, int] | None]]:
-        """Best score at each place for pieces that start from ``entry`` to before ``end``."""
-        scores = [LOST] * (len(text) + 1)
-        steps: list[tuple[int, int] | None] = [None] * (len(text) + 1)
-        scores[entry] = 0.0
-        for at in range(entry, end):
-            so_far = scores[at]
-            if so_far == LOST:
+        self.known: dict[str, list[int]] = {}
+
+    def merged(self, text: str) -> list[str]:
+        """``text`` in the parts that are left when no two neighbours form a piece."""
+        n, ranks = len(text), self.ranks
+        parts, before, after = list(text), list(range(-1, n - 1)), list(range(1, n + 1))
+        # A rank and the place of the left part in one number, which sorts by both.
+        joins = [ranks[text[k : k + 2]] * n + k for k in range(n - 1) if text[k : k + 2] in ranks]
+        heapify(joins)
+        while joins:
+            rank, at = divmod(heappop(joins), n)
+            right = after[at]
+            # Either part may have been joined with another one since.
+            if not parts[at] or right == n or ranks.get(parts[at] + parts[right]) != rank:
                 continue
-            single = False
-            for to in range(at + 1, min(at + self.longest, len(text)) + 1):
-                if found := self.pieces.get(text[at:to]):
-                    single |= to == at + 1
-                    if so_far + found[0] > scores[to]:
-                        scores[to], steps[to] = so_far + found[0], (at, found[1])
-            if not single and so_far + self.unknown > scores[at + 1]:
-                scores[at + 1], steps[at + 1] = so_far + self.unknown, (at, -1)
-        return scores, steps
-
-    def trace(self, text: str, entry: int, exit_: int, end: int) -> tuple[int, ...]:
-        """Ids of the best path from ``entry`` to ``exit_``; unknown characters as bytes."""
-        _, steps = self.paths(text, entry, end)
-        ids: list[int] = []
-        while exit_ > entry:
-            start, piece = steps[exit_]
-            if piece < 0:
-                raw = text[start:exit_].encode("utf-8", "surrogatepass")
-                ids.extend(self.bytes[b] for b in reversed(raw))
-            else:
-                ids.append(piece)
-            exit_ = start
-        return tuple(reversed(ids))
-
-    def unit(self, text: str) -> tuple[float, tuple[int, ...]]:
+            parts[at] += parts[right]
+            parts[right] = ""
+            after[at] = right = after[right]
+            if right < n:
+                before[right] = at
+                if (found := ranks.get(parts[at] + parts[right])) is not None:
+                    heappush(joins, found * n + at)
+            if (left := before[at]) >= 0 and (found := ranks.get(parts[left] + parts[at])) is not None:
+                heappush(joins, found * n + left)
+        return [part for part in parts if part]
+
+    def unit(self, text: str) -> list[int]:
+        """Ids of one unit; characters outside the vocabulary as bytes."""
         found = self.known.get(text)
         if found is None:
-            if len(self.known) >= REMEMBERED_UNITS:
-                self.known.clear()
-            found = (
-                self.paths(text, 0, len(text))[0][-1],
-                self.trace(text, 0, len(text), len(text)),
-            )
-            self.known[text] = found
+            found = []
+            for part in self.merged(text):
+                if (piece := self.pieces.get(part)) is None:
+                    found.extend(self.bytes[b] for b in part.encode("utf-8", "surrogatepass"))
+                else:
+                    found.append(piece)
+            if len(text) <= REMEMBERED_CHARS:
+                if len(self.known) >= REMEMBERED_UNITS:
+                    self.known.clear()
+                self.known[text] = found
         return found
 
-    def cuts(self, text: str, end: int) -> tuple[int, int] | None:
-        """The first and last places up to ``end`` that no piece can span."""
-        starts = [m.start() for m in self.units.finditer(text) if 0 < m.start() <= end]
-        return (starts[0], starts[-1]) if starts else None
-
-    def transfer(self, text: str, end: int) -> np.ndarray:
-        """The chunk ``text[:end]`` as a matrix; ``text`` also has what follows it."""
-        states = range(self.longest)
-        text = text + "\0" * (end + self.longest - len(text))
-        if cut := self.cuts(text, end):
-            first, last = cut
-            head = [self.paths(text[:first], i, first)[0][first] if i <= first else LOST for i in states]
-            middle = sum(self.unit(m)[0] for m in self.units.findall(text[first:last]))
-            tail = self.paths(text[last:], 0, end - last)[0][end - last : end - last + self.longest]
-            return np.add.outer(np.array(head) + middle, np.array(tail))
-        return np.array([self.paths(text, i, end)[0][end : end + self.longest] for i in states])
-
-    def encode(self, text: str, entry: int = 0, exit_: int = 0, end: int | None = None) -> list[int]:
-        """Ids of the pieces that start in ``text[entry:end]``, the last reaching ``exit_`` over."""
-        end = len(text) if end is None else end
-        if entry >= end + exit_:
-            return []
-        if cut := self.cuts(text[: end + exit_], end):
-            first, last = cut
-            ids = list(self.trace(text[:first], entry, first, first))
-            for unit in self.units.findall(text[first:last]):
-                ids.extend(self.unit(unit)[1])
-            return ids + list(self.trace(text[last : end + exit_], 0, end + exit_ - last, end - last))
-        return list(self.trace(text[: end + exit_], entry, end + exit_, end))
+    def encode(self, text: str) -> list[int]:
+        """Ids of ``text``, which has its spaces as in ``marked``."""
+        ids: list[int] = []
+        for unit in self.units.findall(text):
+            ids += self.unit(unit)
+        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` spell, with spaces as in ``marked``."""
-        parts = []
-        for i in ids:
-            own = self.byte_of.get(i)
-            parts.append(self.names[i].encode() if own is None else bytes([own]))
-        return b"".join(parts).decode("utf-8", "surrogatepass")
-
-
-def marked(text: str) -> str:
-    """``text`` as the vocabulary spells it: a leading space, and spaces visible."""
-    return SPACE + text.replace(" ", SPACE) if text else ""
-
+        return b"".join([self.spelled[i] for i in ids]).decode("utf-8", "surrogatepass")
 
-def _scan(longest: int):
-    """Boundary states of one document: a forward product, then its trace back."""
+    def chunks(self, text: str, chars: int) -> Iterator[str]:
+        """``text`` in chunks of at least ``chars`` characters, cut where no piece can span."""
+        start = 0
+        while start < len(text):
+            end = start + chars
+            while end < len(text) and text[end - 1 : end + 1] in self.neighbours:
+                end += 1
+            yield text[start:end]
+            start = end
 
-    def states(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("chunk")
-        matrices = [np.frombuffer(m).reshape(longest, longest) for m in rows["matrix"]]
-        before = [np.where(np.arange(longest) == 0, 0.0, LOST)]
-        for matrix in matrices:
-            before.append((before[-1][:, None] + matrix).max(0))
-        state, ends = 0, []
-        for matrix, so_far in zip(reversed(matrices), reversed(before[:-1]), strict=True):
-            entry = int(np.argmax(so_far + matrix[:, state]))
-            ends.append((entry, state))
-            state = entry
-        entries, exits = zip(*reversed(ends), strict=True)
-        return pd.DataFrame({"row": key[0], "chunk": rows["chunk"], "entry": entries, "exit": exits})
 
-    return states
+def marked(text: Column) -> Column:
+    """``text`` as the vocabulary spells it: a leading space, and spaces visible."""
+    spelled = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
+    return F.when(F.char_length(text) > 0, spelled).otherwise("")
 
 
 def encode_documents(docs: DataFrame, vocabulary_file: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -172,65 +131,39 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, chunk_chars: int = C
     The ids of a document are those of its chunks in a row, and so is its text, which
     is exact but for the visible space character, read back as a plain one. Null and
     empty texts have one chunk without ids. Documents up to ``chunk_chars`` characters
-    have one chunk. Repeated rows and null ids are encoded like any other row.
+    have one chunk; in others a chunk is longer where its text has no place to cut.
+    Repeated rows and null ids are encoded like any other row.
     """
-    reach = PieceCoder(vocabulary_file).longest
 
-    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"], strict=True):
-                text = marked(text or "")
-                parts = range(0, max(len(text), 1), chunk_chars)
-                yield pd.DataFrame(
-                    {
-                        "row": row,
-                        "doc_id": pd.array([doc_id] * len(parts), "Int64"),
-                        "chunk": range(len(parts)),
-                        "chunks": len(parts),
-                        "end": [min(chunk_chars, len(text) - at) for at in parts],
-                        "text": [text[at : at + chunk_chars + reach - 1] for at in parts],
-                    }
-                )
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = PieceCoder(vocabulary_file)
         for batch in batches:
-            found = [coder.transfer(t, e) for t, e in zip(batch["text"], batch["end"], strict=True)]
-            yield batch[["row", "chunk"]].assign(matrix=[m.tobytes() for m in found])
+            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"], strict=True):
+                parts = list(coder.chunks(text, chunk_chars))
+                ids = pd.array([None if pd.isna(doc_id) else int(doc_id)] * len(parts), "Int64")
+                yield pd.DataFrame({"row": row, "doc_id": ids, "chunk": range(len(parts)), "text": parts})
 
-    def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = PieceCoder(vocabulary_file)
         for batch in batches:
-            places = zip(batch["text"], batch["entry"], batch["exit"], batch["end"], strict=True)
-            ids = [coder.encode(*place) for place in places]
+            ids = [coder.encode(text) for text in batch["text"]]
             texts = [coder.decode(i).replace(SPACE, " ") for i in ids]
             first = batch["chunk"] == 0
             texts = [t[1:] if f else t for t, f in zip(texts, first, strict=True)]
             yield batch[["doc_id", "chunk"]].assign(ids=ids, text=texts)
 
     texts = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"
+        F.monotonically_increasing_id().alias("row"),
+        F.col("doc_id").cast("long"),
+        marked(F.col("text")).alias("text"),
     )
-    layout = "row long, doc_id long, chunk int, chunks int, end int, text string"
+    giant = F.char_length("text") > chunk_chars
     result = "doc_id long, chunk int, ids array<int>, text string"
-    giant = F.char_length("text") + 1 > chunk_chars
-    short = texts.where(~F.coalesce(giant, F.lit(False))).select(
-        "doc_id",
-        F.lit(0).alias("chunk"),
-        F.when(F.char_length("text") > 0, F.concat(F.lit(SPACE), F.replace("text", F.lit(" "), F.lit(SPACE))))
-        .otherwise("")
-        .alias("text"),
-    )
-    short = short.select(
-        "*", F.lit(0).alias("entry"), F.lit(0).alias("exit"), F.char_length("text").alias("end")
-    ).mapInPandas(trace, result)
-    split = saved(texts.where(giant).mapInPandas(chunks, layout), "text-chunks")
-    states = (
-        split.mapInPandas(score, "row long, chunk int, matrix binary")
-        .groupBy("row")
-        .applyInPandas(_scan(reach), "row long, chunk int, entry int, exit int")
-    )
-    return short.union(split.join(states, ["row", "chunk"]).mapInPandas(trace, result))
+    short = texts.where(~giant).select("doc_id", F.lit(0).alias("chunk"), "text")
+    # One document's chunks go to many workers.
+    chunks = texts.where(giant).mapInPandas(split, "row long, doc_id long, chunk int, text string")
+    chunks = chunks.repartition("row", "chunk").select("doc_id", "chunk", "text")
+    return short.mapInPandas(code, result).union(chunks.mapInPandas(code, result))
 
 
 def coded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from liftlog.llm.main_text import main_text
 from liftlog.llm.pack_sequences import TOKENIZER, best_fit, pack_documents
-from liftlog.llm.piece_coding import VOCABULARY, encode_documents
+from liftlog.llm.piece_coding import VOCABULARY, PieceCoder, encode_documents
 from liftlog.llm.web_archive import archived_pages
 
 DOCS = "doc_id long, text string, offset string"
@@ -71,7 +71,7 @@ def test_best_fit_closes_the_fullest():
     assert best_fit([6, 7, 8, 4, 3], tokens=10, most_open=2)[0] == [0, 1, 2, 0, 3]
 
 
-def test_chunks_spell_the_text_at_the_best_score(docs):
+def test_chunks_spell_the_text_with_the_pieces_of_the_whole(docs):
     from sentencepiece import SentencePieceProcessor
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -83,5 +83,19 @@ def test_chunks_spell_the_text_at_the_best_score(docs):
         for doc_id, text in texts.items():
             if doc_id != 3:
                 assert "".join(r.text for r in rows if r.doc_id == doc_id) == text
+                assert [i for r in rows if r.doc_id == doc_id for i in r.ids] == model.encode(text)
         scores.append([sum(model.get_score(i) for r in rows if r.doc_id == k for i in r.ids) for k in texts])
     assert scores[0] == scores[1]
+
+
+def test_pieces_are_those_of_the_library():
+    from sentencepiece import SentencePieceProcessor
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    model, coder, rng = SentencePieceProcessor(model_file=path), PieceCoder(path), random.Random(2)
+    texts = ["The quick brown fox jumps over the lazy dog and then rests.", "a" * 5000, "-=" * 999, "好的，" * 50]
+    texts += ["".join(rng.choices("abcdehinorst  \n.é好\U0001f600", k=400)) for _ in range(50)]
+    for text in texts:
+        spelled = "▁" + text.replace(" ", "▁")
+        assert coder.encode(spelled) == model.encode(text)
+        assert [i for part in coder.chunks(spelled, 7) for i in coder.encode(part)] == model.encode(text)
