@@ -10,14 +10,15 @@ before anything reads them, so a reply is never recomputed by a later action.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from liftlog.sinks.journal import RequestJournal, open_folder
 from liftlog.workspace import materialize
 
 GROUP_KEYS = ["athlete_id", "period", "dimension", "metric", "group_label"]
@@ -48,48 +49,70 @@ def chat_requests(
     )
 
 
-def _call_all(complete: Completion) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _call_all(
+    complete: Completion, journal_uri: str, patience: float
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task = TaskContext.get()
-        # An earlier attempt may have sent these requests; a later run asks again.
-        first_try = task is None or task.attemptNumber() == 0
+        journal = RequestJournal(journal_uri)
         for batch in batches:
-            replies = []
-            for row in batch.itertuples(index=False):
+            rows = list(batch.itertuples(index=False))
+
+            def send(place: int, rows: list = rows) -> str | None:
+                row = rows[place]
                 request = {
                     "model": row.model,
                     "messages": [{"role": m["role"], "content": m["content"]} for m in row.messages],
                     "temperature": float(row.temperature),
                 }
                 try:
-                    reply = complete(request) if first_try else None
+                    reply = complete(request)
                 except Exception:
-                    reply = None
-                replies.append(reply if reply is None else str(reply))
-            yield batch[REQUEST_KEY].assign(response=replies)
+                    return None
+                return None if reply is None else str(reply)
+
+            keys = [(row.request_id, row.model, float(row.temperature)) for row in rows]
+            replies = dict(journal.answers(keys, send, patience))
+            yield batch[REQUEST_KEY].assign(response=[replies[place] for place in range(len(rows))])
 
     return run
 
 
+#: Seconds that a second attempt waits for replies to requests the first one sent.
+PATIENCE = 60.0
+
+
 def batch_completions(
     spark: SparkSession,
     requests: DataFrame,
     complete: Completion,
     store_dir: str,
+    patience: float = PATIENCE,
 ) -> DataFrame:
     """The raw reply for every distinct request id, stored under ``store_dir``.
 
     Replies are kept by request, model and temperature. What the store already
-    answers is not sent again; the rest is sent once, even where Spark retries a
-    task, and stored before being read. A failed call gives a null response, which
-    a later run on the same store tries again.
+    answers is not sent again; the rest is sent once and stored before being read. A
+    journal beside the store makes that hold when Spark runs a task again or twice: the
+    new attempt takes over the replies that are there, sends what was not sent, and
+    waits ``patience`` seconds for the rest. A call that fails, or is cut off with its
+    worker, gives a null response, which a later run on the same store tries again.
+    ``store_dir`` must be a folder that every worker reaches, on a disk or in a store
+    that ``pyarrow.fs`` can open.
     """
     distinct = requests.select(*REQUEST_KEY, "messages").dropDuplicates(REQUEST_KEY)
     distinct = materialize(distinct)
     answered = _open_store(spark, store_dir).where("response is not null").select(*REQUEST_KEY)
-    # Saved first: a stage that reads no shuffle is never run again as a whole.
-    missing = materialize(distinct.join(answered, REQUEST_KEY, "left_anti"))
-    missing.mapInPandas(_call_all(complete), _STORE_SCHEMA).write.mode("append").parquet(store_dir)
+    missing = distinct.join(answered, REQUEST_KEY, "left_anti")
+    run = f"{store_dir.rstrip('/')}-journal/{uuid.uuid4().hex}"
+    missing.write.parquet(f"{run}/requests")
+    missing = spark.read.schema(missing.schema).parquet(f"{run}/requests")
+    # Spark names its files in full, which tells workers the store that a plain path is in.
+    if files := missing.inputFiles():
+        home = files[0].rpartition("/requests/")[0]
+        calls = missing.mapInPandas(_call_all(complete, f"{home}/journal", patience), _STORE_SCHEMA)
+        calls.write.mode("append").parquet(store_dir)
+        store, path = open_folder(home)
+        store.delete_dir(path)
     latest = _open_store(spark, store_dir).groupBy(*REQUEST_KEY).agg(F.max("response").alias("response"))
     return latest.join(distinct.select(*REQUEST_KEY), REQUEST_KEY, "left_semi").select("request_id", "response")
 

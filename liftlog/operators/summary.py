@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlog.functions.cleaning import strip_unicode_space
+from liftlog.functions.sums import exact_sum
 from liftlog.operators.rpe import finalize_rpe, with_history_rpe, with_session_rpe
 from liftlog.operators.sets import complete_sets
 from liftlog.schemas import SUMMARY_KEYS
@@ -75,9 +76,9 @@ def summarize_sets(enriched: DataFrame) -> DataFrame:
     )
     return keyed.groupBy("upload_id", "week_start", "month_start", "athlete_id", "body_part", "workout_name", "exercise_name").agg(
         F.count(F.lit(1)).alias("sets"),
-        F.sum("volume").alias("total_volume"),
-        F.sum("reps").alias("total_reps"),
-        F.sum("rpe").alias("sum_rpe"),
+        exact_sum("volume").alias("total_volume"),
+        exact_sum("reps").alias("total_reps"),
+        exact_sum("rpe").alias("sum_rpe"),
     ).select(*SUMMARY_COLUMNS)
 
 

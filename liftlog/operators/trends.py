@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlog.functions.cleaning import nan_to_null
+from liftlog.functions.sums import exact_sum
 
 PERIODS = {"week": "week_start", "month": "month_start"}
 DIMENSIONS = ("exercise_name", "body_part")
@@ -82,19 +83,13 @@ def _measures(df: DataFrame) -> list[Column]:
     ]
 
 
-def _stable_sum(column: str) -> Column:
-    """A sum rounded to six decimals, so the order of the rows never shows in it."""
-    return F.round(F.coalesce(F.sum(column), F.lit(0.0)), 6)
-
-
-
 def _sums() -> list[Column]:
     # NaN was turned into null; sums skip nulls and are 0 when nothing remains.
     return [
         F.sum("sets").alias("sets"),
-        _stable_sum("total_volume").alias("total_volume"),
+        F.coalesce(exact_sum("total_volume"), F.lit(0.0)).alias("total_volume"),
         F.coalesce(F.sum("total_reps"), F.lit(0)).cast("long").alias("total_reps"),
-        _stable_sum("sum_rpe").alias("sum_rpe"),
+        F.coalesce(exact_sum("sum_rpe"), F.lit(0.0)).alias("sum_rpe"),
     ]
 
 
@@ -263,3 +258,44 @@ def weekly_training_load(typed_summary: DataFrame, entity_cols: Sequence[str] =
         "total_reps",
         _average(F.col("sum_rpe"), F.col("sets")).alias("average_rpe"),
     )
+
+
+#: A smaller difference between two weeks is rounding, not change.
+LEAST_CHANGE = 1e-6
+
+
+def trend_changes(
+    typed_summary: DataFrame, min_rows: int = DEFAULT_MIN_ROWS, entity_cols: Sequence[str] = ENTITY
+) -> DataFrame:
+    """What changed in each exercise since the week it was last trained, and in the others.
+
+    One row per entity, supported exercise and week with rows, except the exercise's
+    first week. ``other_rpe`` is the average RPE of all other supported exercises in that
+    week, a ratio of sums, and ``other_rpe_change`` compares it with the same figure in
+    the exercise's previous week. Both are null where there are no other exercises.
+
+    Rows are added up per exercise and week first. Everything after that works on at
+    most one row for each, however many rows the summary has.
+    """
+    exercise, week = [*entity_cols, "exercise_name"], [*entity_cols, "week_start"]
+    kept = keep_supported(typed_summary, min_rows, entity_cols).where("week_start is not null")
+    weekly = kept.select(*exercise, "week_start", *_measures(kept)).groupBy(*exercise, "week_start").agg(*_sums())
+    of_all = Window.partitionBy(*week)
+    others = {c: F.sum(c).over(of_all) - F.col(c) for c in ("sum_rpe", "sets")}
+    figures = {
+        "volume": F.col("total_volume"),
+        "reps": F.col("total_reps").cast("double"),
+        "rpe": _average(F.col("sum_rpe"), F.col("sets")),
+        "other_rpe": _average(others["sum_rpe"], others["sets"]),
+    }
+    weekly = weekly.select(*exercise, "week_start", *(value.alias(name) for name, value in figures.items()))
+    before = Window.partitionBy(*exercise).orderBy("week_start")
+    changes = []
+    for name in figures:
+        change = F.col(name) - F.lag(name).over(before)
+        changes.append(F.when(F.abs(change) < LEAST_CHANGE, 0.0).otherwise(change).alias(f"{name}_change"))
+    compared = weekly.select("*", F.lag("week_start").over(before).alias("previous_week"), *changes)
+    return compared.where("previous_week is not null").select(
+        *exercise, "week_start", "previous_week",
+        "volume_change", "reps_change", "rpe_change", "other_rpe", "other_rpe_change",
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from liftlog.operators.contexts import insight_contexts, training_contexts
 from liftlog.operators.insights import (
+    GROUP_KEYS,
     Completion,
     batch_completions,
     chat_requests,
@@ -24,7 +25,8 @@ from liftlog.operators.prompts import (
     stale_annotations,
     training_dataset,
 )
-from liftlog.operators.trends import all_trends, weekly_training_load, workout_trend
+from liftlog.operators.snapshots import current_uploads
+from liftlog.operators.trends import all_trends, trend_changes, weekly_training_load, workout_trend
 from liftlog.plans import inputs
 from liftlog.plans.exports import current_summary_rows
 from liftlog.sinks.files import append_training_jsonl, read_summary_csv_export, write_summary_csv
@@ -55,6 +57,11 @@ def weekly_training_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_training_load(_current_typed_summary(spark, tables_dir))
 
 
+def explain_trend_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What rose or fell in each exercise of the newest exports, with the effort in all others."""
+    return trend_changes(_current_typed_summary(spark, tables_dir))
+
+
 def weekly_body_part_rpe_from_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw exports to one answer: weekly set-weighted RPE per body part, newest exports only."""
     return workout_trend(_current_typed_summary(spark, tables_dir), "week", "body_part", "average_rpe")
@@ -126,6 +133,56 @@ def current_trend_insights_job(
     return trend_insights(spark, typed, complete, store, template)
 
 
+def refresh_stale_insights(
+    spark: SparkSession,
+    typed_summary: DataFrame,
+    uploads: DataFrame,
+    replies: DataFrame,
+    complete: Completion,
+    store_dir: str,
+    template: str = DEFAULT_TEMPLATE,
+) -> DataFrame:
+    """The insight of every current trend group, asked for again only where data is newer.
+
+    A group is ``asked`` about when it has no usable insight in ``replies``, or when its
+    athlete's current upload landed after the newest one arrived. All other groups keep
+    that insight and cause no request; their contexts aren't built either.
+    """
+    latest = latest_insight_per_group(extract_insights(replies))
+    landed = current_uploads(uploads).select("athlete_id", "landed_at")
+    groups = all_trends(typed_summary).select(*GROUP_KEYS).distinct()
+    newer = F.col("reply_id").isNull() | F.coalesce(F.col("landed_at") > F.col("received_at"), F.lit(False))
+    groups = materialize(
+        groups.join(latest, GROUP_KEYS, "left")
+        .join(landed, "athlete_id", "left")
+        .select(*GROUP_KEYS, F.col("reply_id").alias("previous_reply_id"), newer.alias("asked"), "insight")
+    )
+    stale = groups.where("asked").select(*GROUP_KEYS)
+    contexts = insight_contexts(typed_summary.join(stale, "athlete_id", "left_semi"))
+    contexts = materialize(contexts.join(stale, GROUP_KEYS, "left_semi"))
+    fresh = insights_for_prompts(spark, insight_prompts(contexts, template), complete, store_dir)
+    fresh = fresh.select(*GROUP_KEYS, F.col("insight").alias("new_insight"))
+    insight = F.when(F.col("asked"), F.col("new_insight")).otherwise(F.col("insight"))
+    return groups.join(fresh, GROUP_KEYS, "left").select(
+        *GROUP_KEYS, "previous_reply_id", "asked", insight.alias("insight")
+    )
+
+
+def refresh_stale_insights_job(
+    spark: SparkSession, tables_dir: str, complete: Completion = offline_completion
+) -> DataFrame:
+    """Insights of all groups in the newest exports, with the model asked only about stale ones."""
+    store = f"{new_run_dir(spark, 'refresh_stale_insights')}/replies"
+    return refresh_stale_insights(
+        spark,
+        materialize(_current_typed_summary(spark, tables_dir)),
+        inputs.uploads(spark, tables_dir),
+        inputs.model_replies(spark, tables_dir),
+        complete,
+        store,
+    )
+
+
 def insight_prompts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One rendered coaching prompt per trend group."""
     return insight_prompts(insight_contexts(inputs.typed_saved_summary(spark, tables_dir)))

@@ -464,3 +464,33 @@ FROM set_log l JOIN current_upload c USING (upload_id)
 WHERE l.workout_date IS NOT NULL AND l.exercise_name IS NOT NULL
   AND (l.distance IS NOT NULL OR l.seconds IS NOT NULL)
 GROUP BY ALL"""
+
+# Each week of an exercise beside the latest earlier one, and all other exercises in both.
+EXPLAIN_TREND_CHANGES_SQL = f"""WITH {_PIPELINE},{_CURRENT},{_CURRENT_TYPED},{_KEPT.format(src='current_typed')},
+weekly AS (
+  SELECT athlete_id, exercise_name, week_start, sum(total_volume) AS volume, sum(total_reps) AS reps,
+         sum(sum_rpe) AS effort, sum(sets) AS sets
+  FROM kept GROUP BY ALL
+),
+described AS (
+  SELECT w.*, (SELECT sum(o.effort) / sum(o.sets) FROM weekly o
+               WHERE o.athlete_id = w.athlete_id AND o.week_start = w.week_start
+                 AND o.exercise_name <> w.exercise_name) AS other_rpe,
+         (SELECT max(b.week_start) FROM weekly b
+          WHERE b.athlete_id = w.athlete_id AND b.exercise_name = w.exercise_name
+            AND b.week_start < w.week_start) AS previous_week
+  FROM weekly w
+),
+compared AS (
+  SELECT n.athlete_id, n.exercise_name, n.week_start, n.previous_week,
+         n.volume - o.volume AS volume_change, CAST(n.reps - o.reps AS DOUBLE) AS reps_change,
+         n.effort / n.sets - o.effort / o.sets AS rpe_change,
+         n.other_rpe, n.other_rpe - o.other_rpe AS other_rpe_change
+  FROM described n JOIN described o
+    ON o.athlete_id = n.athlete_id AND o.exercise_name = n.exercise_name AND o.week_start = n.previous_week
+)
+SELECT * REPLACE (
+  CASE WHEN abs(volume_change) < 1e-6 THEN 0 ELSE volume_change END AS volume_change,
+  CASE WHEN abs(rpe_change) < 1e-6 THEN 0 ELSE rpe_change END AS rpe_change,
+  CASE WHEN abs(other_rpe_change) < 1e-6 THEN 0 ELSE other_rpe_change END AS other_rpe_change
+) FROM compared"""

@@ -21,6 +21,7 @@ CASES = {
     "refresh_summaries_on_upload": (refresh.refresh_summaries_on_upload_job, sql.CURRENT_SUMMARIES_SQL),
     "workout_trends": (dashboard.workout_trends_job, sql.WORKOUT_TRENDS_SQL),
     "current_workout_trends": (coaching.current_workout_trends_job, sql.CURRENT_WORKOUT_TRENDS_SQL),
+    "explain_trend_changes": (coaching.explain_trend_changes_job, sql.EXPLAIN_TREND_CHANGES_SQL),
     "weekly_body_part_rpe_from_uploads": (
         coaching.weekly_body_part_rpe_from_uploads, sql.WEEKLY_BODY_PART_RPE_FROM_UPLOADS_SQL),
     "export_summary_csv": (coaching.export_summary_csv_job, sql.EXPORT_SUMMARY_CSV_SQL),
@@ -86,7 +87,7 @@ ODD_CASES = [
     "upload_processing_status", "clean_annotations", "current_set_log", "order_sets",
     "weekly_training_load", "rpe_imputation_rate", "exercise_name_variants",
     "stale_annotations", "exercise_progression", "weekly_training_time",
-    "weekly_cardio",
+    "weekly_cardio", "explain_trend_changes",
 ]
 
 
