@@ -201,8 +201,6 @@ def training_contexts(
     if entity_cols:
         joined = focus.join(context, list(entity_cols), "inner")
     else:
-        # One shared context: join on a constant key (the context side is one row).
-        joined = focus.withColumn("_all", F.lit(1)).join(
-            F.broadcast(context.withColumn("_all", F.lit(1))), "_all"
-        )
+        # One shared context of one row, which grows with the log and so is not broadcast.
+        joined = focus.withColumn("_all", F.lit(1)).join(context.withColumn("_all", F.lit(1)), "_all")
     return joined.select(*entity_cols, "exercise_name", "n_focus", "n_context", "focus_json", "context_json")

@@ -21,25 +21,28 @@ file and timestamp, so no single export lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftlog.functions.calendar import month_start, week_start
 
-HISTORY_KEYS = ["upload_id", "exercise_name", "weight", "reps"]
+#: What tells one export file from another. Without any, all lines are one file.
+FILE = ("upload_id", "athlete_id")
 
 # Where a line's final RPE came from.
 FILL_SOURCES = ("observed", "history", "session_forward", "session_backward", "default")
 
 
-def _history_order() -> WindowSpec:
-    return Window.partitionBy(*HISTORY_KEYS).orderBy(
+def _history_order(entity_cols: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*entity_cols, "exercise_name", "weight", "reps").orderBy(
         F.col("workout_date").asc_nulls_last(), F.col("row_seq").asc()
     )
 
 
-def _session_order() -> WindowSpec:
-    return Window.partitionBy("upload_id", "week_start", "month_start", "workout_date").orderBy(
+def _session_order(entity_cols: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*entity_cols, "week_start", "month_start", "workout_date").orderBy(
         F.col("exercise_name").asc_nulls_last(),
         F.col("weight").asc(),
         F.col("reps").asc(),
@@ -47,14 +50,14 @@ def _session_order() -> WindowSpec:
     )
 
 
-def with_history_rpe(complete: DataFrame) -> DataFrame:
+def with_history_rpe(complete: DataFrame, entity_cols: Sequence[str] = FILE) -> DataFrame:
     """Adds ``history_rpe`` (fill steps 1 and 2).
 
     It is null when the exercise name is null, even if the line has its own RPE,
     and when no earlier value exists. ``complete`` holds distinct lines.
     """
     named = F.col("exercise_name").isNotNull()
-    running = _history_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = _history_order(entity_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     own = F.when(named, F.col("rpe"))
     return complete.withColumn(
         "history_rpe", F.when(named, F.last(own, ignorenulls=True).over(running))
@@ -68,7 +71,9 @@ def with_calendar(df: DataFrame) -> DataFrame:
     )
 
 
-def with_session_rpe(history: DataFrame, colocate_weeks: bool = True) -> DataFrame:
+def with_session_rpe(
+    history: DataFrame, colocate_weeks: bool = True, entity_cols: Sequence[str] = FILE
+) -> DataFrame:
     """Adds ``session_rpe`` (fill step 3) and ``rpe_fill_source``.
 
     Sessions are partitioned together with their week and month. Because the
@@ -78,13 +83,13 @@ def with_session_rpe(history: DataFrame, colocate_weeks: bool = True) -> DataFra
     """
     df = history if "week_start" in history.columns else with_calendar(history)
     if colocate_weeks:
-        df = df.repartition("upload_id", "week_start", "month_start")
+        df = df.repartition(*entity_cols, "week_start", "month_start")
     dated = F.col("workout_date").isNotNull()
     forward = F.last("history_rpe", ignorenulls=True).over(
-        _session_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        _session_order(entity_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     backward = F.first("history_rpe", ignorenulls=True).over(
-        _session_order().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        _session_order(entity_cols).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     df = df.withColumns(
         {"_forward": F.when(dated, forward), "_backward": F.when(dated, backward)}

@@ -28,13 +28,10 @@ def complete_sets(set_log: DataFrame) -> DataFrame:
     """Lines with weight, reps and set order present, with ``volume = weight × reps``.
 
     Zero weight or reps are kept; set order is any text and is never parsed; no
-    unit conversion is applied.
+    unit conversion is applied. Ids that ``set_log`` doesn't have are left out.
     """
-    return (
-        set_log.where(_is_complete())
-        .withColumn("volume", F.col("weight") * F.col("reps"))
-        .select(*COMPLETE_SET_COLUMNS)
-    )
+    complete = set_log.where(_is_complete()).withColumn("volume", F.col("weight") * F.col("reps"))
+    return complete.select(*(c for c in COMPLETE_SET_COLUMNS if c in complete.columns))
 
 
 def incomplete_sets_report(set_log: DataFrame) -> DataFrame:

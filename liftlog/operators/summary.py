@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlog.functions.cleaning import strip_unicode_space
 from liftlog.functions.sums import exact_sum
-from liftlog.operators.rpe import finalize_rpe, with_history_rpe, with_session_rpe
+from liftlog.operators.rpe import FILE, finalize_rpe, with_history_rpe, with_session_rpe
 from liftlog.operators.sets import complete_sets
 from liftlog.schemas import SUMMARY_KEYS
 
@@ -29,15 +31,8 @@ ENRICHED_COLUMNS = [
     "body_part",
 ]
 
-SUMMARY_COLUMNS = [
-    "upload_id",
-    "athlete_id",
-    *SUMMARY_KEYS,
-    "sets",
-    "total_volume",
-    "total_reps",
-    "sum_rpe",
-]
+SUMS = ["sets", "total_volume", "total_reps", "sum_rpe"]
+SUMMARY_COLUMNS = [*FILE, *SUMMARY_KEYS, *SUMS]
 
 
 def attach_body_part(sets: DataFrame, body_parts: DataFrame) -> DataFrame:
@@ -50,17 +45,19 @@ def enrich_sets(
     typed_lines: DataFrame,
     body_parts: DataFrame,
     default_rpe: float = 7.0,
+    entity_cols: Sequence[str] = FILE,
 ) -> DataFrame:
     """Complete sets with final RPE, imputation flag, volume, calendar buckets and body part.
 
     ``typed_lines`` is the typed set log of distinct lines. Lines with null keys stay.
     """
     complete = complete_sets(typed_lines)
-    filled = finalize_rpe(with_session_rpe(with_history_rpe(complete)), default_rpe)
+    history = with_history_rpe(complete, entity_cols)
+    filled = finalize_rpe(with_session_rpe(history, entity_cols=entity_cols), default_rpe)
     return attach_body_part(filled, body_parts)
 
 
-def summarize_sets(enriched: DataFrame) -> DataFrame:
+def summarize_sets(enriched: DataFrame, entity_cols: Sequence[str] = FILE) -> DataFrame:
     """One row per file, week, month, body part, workout and exercise, all non-null.
 
     ``sets`` counts lines; volume, reps and RPE are summed. The grouping keys
@@ -74,25 +71,27 @@ def summarize_sets(enriched: DataFrame) -> DataFrame:
         & F.col("workout_name").isNotNull()
         & F.col("exercise_name").isNotNull()
     )
-    return keyed.groupBy("upload_id", "week_start", "month_start", "athlete_id", "body_part", "workout_name", "exercise_name").agg(
+    return keyed.groupBy(*entity_cols, *SUMMARY_KEYS).agg(
         F.count(F.lit(1)).alias("sets"),
         exact_sum("volume").alias("total_volume"),
         exact_sum("reps").alias("total_reps"),
         exact_sum("rpe").alias("sum_rpe"),
-    ).select(*SUMMARY_COLUMNS)
+    ).select(*entity_cols, *SUMMARY_KEYS, *SUMS)
 
 
 def build_summary(
     typed_lines: DataFrame,
     body_parts: DataFrame,
     default_rpe: float = 7.0,
+    entity_cols: Sequence[str] = FILE,
 ) -> DataFrame:
     """Every export file's weekly summary: clean, fill RPE, bucket, attach body part, aggregate.
 
-    Each file is processed alone (every key starts with ``upload_id``).
+    Each file is processed alone: every window and group starts with ``entity_cols``. With
+    none, ``typed_lines`` is one person's log and needs no ids, only its line positions.
     ``typed_lines`` holds distinct lines (see ``type_export_lines``).
     """
-    return summarize_sets(enrich_sets(typed_lines, body_parts, default_rpe))
+    return summarize_sets(enrich_sets(typed_lines, body_parts, default_rpe, entity_cols), entity_cols)
 
 
 def summary_changes(summary: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -109,7 +108,7 @@ def summary_changes(summary: DataFrame, uploads: DataFrame) -> DataFrame:
         F.lead("upload_id").over(order).alias("next_id"),
         F.lag("upload_id").over(order).alias("previous_upload_id"),
     )
-    sums = F.struct(*SUMMARY_COLUMNS[-4:])
+    sums = F.struct(*SUMS)
     dealt = summary.join(chain.select("upload_id", "next_id"), "upload_id").select(
         "athlete_id",
         *SUMMARY_KEYS,
@@ -121,7 +120,7 @@ def summary_changes(summary: DataFrame, uploads: DataFrame) -> DataFrame:
         F.max(F.when(F.col("is_old") == 1, F.col("sums"))).alias("old"),
     )
     differs = F.lit(False)
-    for name in SUMMARY_COLUMNS[-4:]:
+    for name in SUMS:
         new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
         differs |= F.abs(new - old) > 1e-9 * F.greatest(F.abs(new), F.abs(old))
     change = (

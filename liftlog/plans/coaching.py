@@ -235,7 +235,8 @@ def append_training_jsonl_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def export_summary_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish each athlete's current summary as CSV with a header; return it read back."""
     out = f"{job_dir(spark, 'export_summary_csv', tables_dir)}/csv"
-    write_summary_csv(current_summary_rows(spark, tables_dir), out)
+    athletes = inputs.uploads(spark, tables_dir).select("athlete_id")
+    write_summary_csv(current_summary_rows(spark, tables_dir), out, owners=athletes)
     return read_summary_csv_export(spark, out)
 
 

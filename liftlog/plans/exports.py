@@ -216,14 +216,15 @@ def publish_export_texts(files: DataFrame, body_parts: DataFrame, path: str) ->
     ``files`` has ``file_id``, ``object_key`` and ``content``. Each file is one person's
     log and is summarised alone, into ``<path>/csv/file_id=<id>``; a rerun replaces what
     was there. Rejected files are listed with the reason in ``<path>/rejected``. A good
-    file without any complete, dated and mapped set has no summary and no CSV file.
+    file without any complete, dated and mapped set gets a CSV with the header alone.
     """
     lines, rejected = parse_export_texts(files)
     reasons = files.select("file_id", "object_key").join(rejected, "file_id")
     reasons.write.mode("overwrite").parquet(f"{path}/rejected")
     log = lines.withColumnRenamed("file_id", "upload_id").withColumn("athlete_id", F.lit(None).cast("long"))
     summary = build_summary(log, body_parts).withColumnRenamed("upload_id", "file_id")
-    write_summary_csv(summary, f"{path}/csv", "file_id")
+    accepted = files.select("file_id").join(rejected, "file_id", "left_anti")
+    write_summary_csv(summary, f"{path}/csv", "file_id", accepted)
     return read_summary_csv_export(files.sparkSession, f"{path}/csv", "file_id")
 
 

@@ -5,17 +5,28 @@ rows are replaced and every other athlete's files stay untouched. An athlete
 whose new result has no rows is written as a single placeholder row
 (``is_placeholder = true``) so that the overwrite still clears its old rows;
 readers of the table skip placeholders.
+
+Above the athletes' folders lies a fixed number of buckets, dealt by a hash of the id.
+A reader that is after some athletes names their buckets in a filter on the folders, so
+the others are not read, however many athletes there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+BUCKETS = 256
+
+
+def athlete_bucket(key: str = "athlete_id") -> Column:
+    return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(BUCKETS)).cast("int")
+
+
 def with_placeholders(
     rows: DataFrame,
     athletes: DataFrame,
@@ -57,21 +68,40 @@ def write_athlete_table(
     few files; adaptive execution splits an athlete too large for one task.
     """
     out = rows if "is_placeholder" in rows.columns else rows.withColumn("is_placeholder", F.lit(False))
-    out = out.hint("rebalance", key)
+    out = out.withColumn("bucket", athlete_bucket(key)).hint("rebalance", key)
     if sort_cols:
-        out = out.sortWithinPartitions(key, *sort_cols)
+        out = out.sortWithinPartitions("bucket", key, *sort_cols)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-        .partitionBy(key)
+        .partitionBy("bucket", key)
         .parquet(path)
     )
 
 
+def append_athlete_rows(rows: DataFrame, path: str, key: str = "athlete_id") -> None:
+    """Add ``rows`` to the table at ``path``, few files for each athlete."""
+    out = rows.withColumn("bucket", athlete_bucket(key)).hint("rebalance", key)
+    out.write.mode("append").partitionBy("bucket", key).parquet(path)
+
+
+def stored_for_athletes(
+    spark: SparkSession, path: str, schema: T.StructType, athletes: DataFrame, key: str = "athlete_id"
+) -> DataFrame:
+    """The rows stored at ``path`` for ``athletes``, placeholders included.
+
+    Only the buckets of these athletes are read. Their numbers, at most ``BUCKETS``,
+    are the only thing that reaches the driver.
+    """
+    touched = [r.bucket for r in athletes.select(athlete_bucket(key).alias("bucket")).distinct().collect()]
+    table = spark.read.schema(T.StructType([*schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(path)
+    return table.where(F.col("bucket").isin(touched)).join(athletes.select(key), key, "left_semi").drop("bucket")
+
+
 def read_athlete_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """The rows of an athlete table, placeholders skipped."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     table = reader.parquet(path)
-    return table.where(~F.col("is_placeholder")).drop("is_placeholder")
+    return table.where(~F.col("is_placeholder")).drop("is_placeholder", "bucket")

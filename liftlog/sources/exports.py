@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,9 +65,8 @@ def read_export_csv(
     Each file is one export: ``upload_id`` is a hash of its path (or the value of
     an ``upload_id=<id>`` folder) and ``row_seq`` the 1-based position of the line
     in the file. ``multiLine`` keeps quoted newlines
-    inside a value and reads a file in one task, in file order, so line positions
-    come from a per-file offset of ``monotonically_increasing_id``. The offsets
-    (one row per file) are joined back.
+    inside a value and reads a file in one task, in file order, so lines are counted
+    while they are read: each file is scanned once, and nothing is shuffled.
     Files laid out as ``athlete_id=<id>/<file>.csv`` carry the athlete id.
     """
     raw = (
@@ -96,18 +97,30 @@ def read_export_csv(
         upload = F.col("upload_id").cast("long")
     else:
         upload = F.xxhash64(F.col("_metadata.file_path"))
-    positioned = renamed.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_pos"),
+    lines = renamed.select(
+        F.col("_metadata.file_path").alias("file"),
         upload.alias("upload_id"),
         athlete.alias("athlete_id"),
         *[F.col(c).cast("string").alias(c) for c in EXPORT_TEXT_COLUMNS],
     )
-    first_pos = positioned.groupBy("_file").agg(F.min("_pos").alias("_first"))
-    joined = positioned.join(first_pos, "_file")
-    return joined.select(
-        "upload_id",
-        (F.col("_pos") - F.col("_first") + 1).alias("row_seq"),
-        "athlete_id",
-        *EXPORT_TEXT_COLUMNS,
-    )
+    text = ", ".join(f"{c} string" for c in EXPORT_TEXT_COLUMNS)
+    return lines.mapInArrow(_number_lines, f"upload_id long, row_seq long, athlete_id long, {text}")
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place of each line in its file; the lines of a file come in one run."""
+    last, reached = None, 0
+    for batch in batches:
+        files = batch.column("file").to_numpy(zero_copy_only=False)
+        if not len(files):
+            continue
+        starts = np.flatnonzero(np.r_[True, files[1:] != files[:-1]])
+        places = np.arange(len(files)) - np.repeat(starts, np.diff(np.r_[starts, len(files)])) + 1
+        if files[0] == last:
+            places[: starts[1] if len(starts) > 1 else None] += reached
+        last, reached = files[-1], int(places[-1])
+        columns = [batch.column(name) for name in ("athlete_id", *EXPORT_TEXT_COLUMNS)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("upload_id"), pa.array(places, pa.int64()), *columns],
+            ["upload_id", "row_seq", "athlete_id", *EXPORT_TEXT_COLUMNS],
+        )

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from liftlog.schemas import RAW_EXPORT_LINES
+from liftlog.sinks.tables import append_athlete_rows, stored_for_athletes
 from liftlog.sources.exports import type_export_lines
 from liftlog.streaming.common import ensure_table, run_to_end, stream_table
 from liftlog.workspace import new_run_dir
@@ -37,18 +38,12 @@ def merge_lines(spark: SparkSession, batch: DataFrame, table: str) -> None:
 
     Copies within the batch collapse to one line; lines already stored (an earlier
     batch, or a replay of this one) are skipped with an anti join against the
-    table, restricted to the batch's athletes so only their partitions are read.
+    table, of which only the buckets of the batch's athletes are read.
     """
     typed = type_export_lines(batch, columns=SET_LOG_COLUMNS).select(*SET_LOG_COLUMNS)
-    stored = (
-        spark.read.schema(TABLE_SCHEMA).parquet(table)
-        .join(typed.select("athlete_id").distinct(), "athlete_id", "left_semi")
-        .select("upload_id", "row_seq")
-    )
-    new = typed.join(stored, ["upload_id", "row_seq"], "left_anti")
-    # Rebalanced by athlete so each athlete's partition gets few files.
-    rows = new.select(*[f.name for f in TABLE_SCHEMA.fields]).hint("rebalance", "athlete_id")
-    rows.write.mode("append").partitionBy("athlete_id").parquet(table)
+    stored = stored_for_athletes(spark, table, TABLE_SCHEMA, batch.select("athlete_id").distinct())
+    new = typed.join(stored.select("upload_id", "row_seq"), ["upload_id", "row_seq"], "left_anti")
+    append_athlete_rows(new.select(*[f.name for f in TABLE_SCHEMA.fields]), table)
 
 
 def start_ingest(

@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from liftlog.operators.insights import GROUP_KEYS, extract_insights, latest_insight_per_group
 from liftlog.schemas import MODEL_REPLIES
-from liftlog.sinks.tables import write_athlete_table
+from liftlog.sinks.tables import stored_for_athletes, write_athlete_table
 from liftlog.streaming.common import ensure_table, run_to_end, stream_table
-from liftlog.workspace import materialize, new_run_dir
+from liftlog.workspace import new_run_dir, replaced
 
 INSIGHT_COLUMNS = [*GROUP_KEYS, "reply_id", "received_at", "insight"]
 
@@ -29,19 +29,17 @@ TABLE_SCHEMA = T.StructType(
 )
 
 
-def upsert_insights(spark: SparkSession, replies: DataFrame, table: str) -> None:
+def upsert_insights(spark: SparkSession, replies: DataFrame, table: str, scratch: str) -> None:
     """Merge a batch of replies: per group keep the newest usable insight.
 
     The batch's best reply per group competes with the stored one; only the
-    athletes the batch touches are rewritten.
+    athletes the batch touches are read and rewritten. The merged rows go to ``scratch``
+    first, where they replace those of the batch before.
     """
     fresh = latest_insight_per_group(extract_insights(replies))
-    stored = (
-        spark.read.schema(TABLE_SCHEMA).parquet(table)
-        .join(fresh.select("athlete_id").distinct(), "athlete_id", "left_semi")
-        .select(*INSIGHT_COLUMNS)
-    )
-    merged = materialize(latest_insight_per_group(fresh.select(*INSIGHT_COLUMNS).unionByName(stored)))
+    stored = stored_for_athletes(spark, table, TABLE_SCHEMA, fresh.select("athlete_id").distinct())
+    merged = latest_insight_per_group(fresh.select(*INSIGHT_COLUMNS).unionByName(stored.select(*INSIGHT_COLUMNS)))
+    merged = replaced(merged, f"{scratch}/merged")
     write_athlete_table(merged.select(*INSIGHT_COLUMNS), table)
 
 
@@ -49,9 +47,10 @@ def start_insight_stream(
     spark: SparkSession, replies: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     ensure_table(spark, table, TABLE_SCHEMA, partition_by="athlete_id")
-    writer = replies.writeStream.foreachBatch(lambda batch, _id: upsert_insights(spark, batch, table)).option(
-        "checkpointLocation", checkpoint
-    )
+    scratch = new_run_dir(spark, "insight-scratch")
+    writer = replies.writeStream.foreachBatch(
+        lambda batch, _id: upsert_insights(spark, batch, table, scratch)
+    ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

@@ -18,9 +18,9 @@ from liftlog.operators.summary import build_summary
 from liftlog.plans import inputs
 from liftlog.plans.exports import CURRENT_SUMMARY_COLUMNS
 from liftlog.schemas import SUMMARY, UPLOADS
-from liftlog.sinks.tables import read_athlete_table, with_placeholders, write_athlete_table
+from liftlog.sinks.tables import read_athlete_table, stored_for_athletes, with_placeholders, write_athlete_table
 from liftlog.streaming.common import ensure_table, run_to_end, stream_table
-from liftlog.workspace import materialize, new_run_dir
+from liftlog.workspace import new_run_dir, replaced
 
 TABLE_SCHEMA = T.StructType(
     [f for f in SUMMARY.fields if f.name != "athlete_id"]
@@ -56,31 +56,32 @@ def apply_uploads(
     lines: DataFrame,
     body_parts: DataFrame,
     table: str,
+    scratch: str,
 ) -> None:
     """Merge one batch of landed uploads into the summary table at ``table``.
 
     Athletes whose newest upload in the batch is newer than the snapshot already
     applied are rebuilt from that upload; an upload that yields no rows leaves a
-    placeholder that clears the athlete. Older exports change nothing.
+    placeholder that clears the athlete. Older exports change nothing. Intermediate
+    tables go to ``scratch``, where they replace those of the batch before.
     """
     newest = current_uploads(landed)
     applied = (
-        spark.read.schema(TABLE_SCHEMA).parquet(table)
-        .join(newest.select("athlete_id"), "athlete_id", "left_semi")
+        stored_for_athletes(spark, table, TABLE_SCHEMA, newest)
         .select("athlete_id", F.struct("exported_at", "landed_at", "upload_id").alias("applied"))
         .distinct()
     )
     touched = newest.join(applied, "athlete_id", "left").where(
         F.col("applied").isNull() | (_snapshot_key() > F.col("applied"))
     ).drop("applied")
-    touched = materialize(touched)
+    touched = replaced(touched, f"{scratch}/touched")
     if touched.isEmpty():
         return
     snapshot_lines = lines_of_uploads(lines, touched.select("upload_id"))
     summary = build_summary(snapshot_lines, body_parts).join(
         touched.select("upload_id", "exported_at", "landed_at"), "upload_id"
     )
-    summary = materialize(summary)
+    summary = replaced(summary, f"{scratch}/summary")
     rows = with_placeholders(summary, touched)
     write_athlete_table(rows.select(*[f.name for f in TABLE_SCHEMA.fields]), table, sort_cols=["week_start"])
 
@@ -96,8 +97,9 @@ def start_refresh(
 ) -> StreamingQuery:
     """Start the refresh stream over ``landed_uploads`` (a streaming uploads DataFrame)."""
     ensure_table(spark, table, TABLE_SCHEMA, partition_by="athlete_id")
+    scratch = new_run_dir(spark, "refresh-scratch")
     writer = landed_uploads.writeStream.foreachBatch(
-        lambda batch, _batch_id: apply_uploads(spark, batch, lines, body_parts, table)
+        lambda batch, _batch_id: apply_uploads(spark, batch, lines, body_parts, table, scratch)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

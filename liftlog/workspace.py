@@ -63,3 +63,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def replaced(df: DataFrame, path: str) -> DataFrame:
+    """``df`` saved at ``path`` in place of what was saved there before, lineage cut.
+
+    A stream saves each batch's intermediate tables this way, in folders of its own, so
+    it leaves a fixed number of them behind however long it runs.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -59,6 +59,18 @@ def test_summary_csv_rerun_replaces_earlier_files(spark, scratch):
     assert [r.athlete_id for r in back.collect()] == [2]
 
 
+def test_owners_without_rows_get_a_header(spark, scratch):
+    out, owners = f"{scratch}/csv", spark.createDataFrame([(1,), (2,), (3,), (3,)], "athlete_id long")
+    df = spark.createDataFrame(_summary_rows(), SUMMARY)
+    for rows in (df, df.limit(0)):
+        write_summary_csv(rows, out, owners=owners)
+        files = {p.parent.name: p.read_text(encoding="utf-8").splitlines() for p in Path(out).glob("*/*.csv")}
+        assert sorted(files) == ["athlete_id=1", "athlete_id=2", "athlete_id=3"]
+        assert {lines[0] for lines in files.values()} == {files["athlete_id=3"][0]}
+        assert files["athlete_id=3"] == ["week_start,month_start,body_part,workout_name,exercise_name,sets,total_volume,total_reps,sum_rpe"]
+        assert as_bag(read_summary_csv_export(spark, out).collect()) == as_bag(rows.collect())
+
+
 def test_summary_csv_reads_back_as_saved_summary(spark, scratch):
     df = spark.createDataFrame(_summary_rows(), SUMMARY)
     write_summary_csv(df, f"{scratch}/csv")
@@ -101,6 +113,22 @@ def test_export_csv_files_get_their_own_ids_and_positions(spark, scratch):
     assert sorted((r.athlete_id, r.lo, r.hi, r.n) for r in per_file) == [(1, 1, 16, 16), (2, 1, 16, 16)]
 
 
+def test_lines_are_counted_in_one_scan(spark, scratch):
+    for k in range(7):
+        write_export(scratch, athlete_id=k, name=f"{k}.csv")
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        lines = read_export_csv(spark, scratch).coalesce(1)
+        assert sorted(r.row_seq for r in lines.collect()) == sorted(7 * [*range(1, 17)])
+        first = lines.where("row_seq = 1").select("workout_date", "weight").distinct().collect()
+        assert [tuple(r) for r in first] == [("2024-01-29 18:00:00", "100")]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and "Exchange" not in plan
+
+
 def test_body_part_json_object(spark, scratch):
     path = Path(scratch) / "map.json"
     path.write_text(json.dumps({"Bench": "Chest", "Dip": "Chest", "Squat": "Legs"}), encoding="utf-8")

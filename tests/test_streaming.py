@@ -1,6 +1,7 @@
 """Streaming jobs: results over a whole stream, restarts and replayed batches."""
 
 import datetime as dt
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -81,15 +82,15 @@ def test_refresh_ignores_late_old_exports_and_clears_on_empty_newer(spark, scrat
     uploads, raw = _one_athlete_tables(spark)
     lines = type_export_lines(raw)
     body_parts = spark.createDataFrame([("Bench", "Chest")], "exercise_name string, body_part string")
-    table = f"{scratch}/summary"
+    table, work = f"{scratch}/summary", f"{scratch}/work"
     ensure_table(spark, table, TABLE_SCHEMA, partition_by="athlete_id")
-    apply_uploads(spark, uploads.where("upload_id = 10"), lines, body_parts, table)
+    apply_uploads(spark, uploads.where("upload_id = 10"), lines, body_parts, table, work)
     assert [r.upload_id for r in read_current_summaries(spark, table).collect()] == [10]
-    apply_uploads(spark, uploads.where("upload_id = 11"), lines, body_parts, table)
+    apply_uploads(spark, uploads.where("upload_id = 11"), lines, body_parts, table, work)
     assert [r.upload_id for r in read_current_summaries(spark, table).collect()] == [10]
-    apply_uploads(spark, uploads.where("upload_id = 10"), lines, body_parts, table)  # a replayed batch
+    apply_uploads(spark, uploads.where("upload_id = 10"), lines, body_parts, table, work)  # a replayed batch
     assert [r.upload_id for r in read_current_summaries(spark, table).collect()] == [10]
-    apply_uploads(spark, uploads.where("upload_id = 12"), lines, body_parts, table)
+    apply_uploads(spark, uploads.where("upload_id = 12"), lines, body_parts, table, work)
     assert read_current_summaries(spark, table).count() == 0
 
 
@@ -136,3 +137,37 @@ def test_insight_stream_keeps_newest_usable_reply(spark, sf0001, scratch):
         _run(start_insight_stream(spark, stream, table, checkpoint))
     expected = latest_insight_per_group(extract_insights(replies))
     assert as_bag(read_insights(spark, table).collect()) == as_bag(expected.collect())
+
+
+def test_batches_read_only_the_buckets_they_touch(spark, scratch):
+    from liftlog.sinks.tables import athlete_bucket, stored_for_athletes, write_athlete_table
+    from liftlog.streaming.insights import TABLE_SCHEMA
+
+    table = f"{scratch}/insights"
+    rows = spark.range(40).select(
+        *(F.lit(None).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMA.fields[:-2]),
+        F.lit(False).alias("is_placeholder"), F.col("id").alias("athlete_id"),
+    )
+    write_athlete_table(rows, table)
+    athletes = spark.createDataFrame([(3,), (99,)], "athlete_id long")
+    stored = stored_for_athletes(spark, table, TABLE_SCHEMA, athletes)
+    buckets = sorted(r[0] for r in athletes.select(athlete_bucket()).collect())
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[(.*?)\], ", plan).group(1)
+    assert "bucket" in filters and all(str(b) in filters for b in buckets)
+    assert [r.athlete_id for r in stored.collect()] == [3]
+
+
+def test_a_long_stream_leaves_a_fixed_number_of_folders(spark, sf0001, scratch):
+    uploads = inputs.uploads(spark, sf0001).orderBy("landed_at").limit(6).collect()
+    lines, body_parts = inputs.sets(spark, sf0001), inputs.body_parts(spark, sf0001)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    left = []
+    for n in (2, 6):
+        landing, before = f"{scratch}/landing-{n}", {p for p in shared.rglob("*") if p.is_dir()}
+        for i, row in enumerate(uploads[:n]):
+            _land_rows(spark, spark.createDataFrame([row], UPLOADS), landing, f"upload-{i}", UPLOADS)
+        stream = spark.readStream.schema(UPLOADS).option("maxFilesPerTrigger", 1).parquet(landing)
+        _run(start_refresh(spark, stream, lines, body_parts, f"{scratch}/summary-{n}", f"{scratch}/checkpoint-{n}"))
+        left.append(len({p for p in shared.rglob("*") if p.is_dir()} - before))
+    assert left[0] == left[1]

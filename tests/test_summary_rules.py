@@ -144,3 +144,10 @@ def test_session_length_text_in_minutes(spark):
     df = spark.createDataFrame([(t,) for t in texts], "d string")
     got = [r.m for r in df.select(duration_minutes("d").alias("m")).collect()]
     assert got == [65, 48, 120, 180, None, None, None, None]
+
+
+def test_a_log_without_ids_is_one_file(lines, body_parts):
+    alone = build_summary(lines.drop("upload_id", "athlete_id"), body_parts, entity_cols=())
+    with_ids = build_summary(lines, body_parts).drop("upload_id", "athlete_id")
+    assert alone.columns == with_ids.columns
+    assert sorted(alone.collect()) == sorted(with_ids.collect()) and alone.count() == len(EXPECTED_SUMMARY)
