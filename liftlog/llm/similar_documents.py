@@ -72,17 +72,31 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(pieces, columns=["doc_id", "n", "set_id", "piece", "counts"])
 
 
-def _least_shared(n: Column) -> Column:
-    """Shingles a set of ``n`` shares with any partner in their first parts."""
-    return 1 + F.floor(F.ceil(n * PERCENT / 100) / SHARED_STEP)
+def _overlap(n: Column, other: Column) -> Column:
+    """Shingles that sets of these sizes share at least if they are similar enough."""
+    return F.ceil(PERCENT * (n + other) / (100 + PERCENT))
 
 
-def _first_parts(fullness: np.ndarray):
-    """Yields (shingle, set, size, common) for the first part of each set, rarest first.
+def _least_shared(overlap: Column) -> Column:
+    """How many of them are in the first parts of both sets."""
+    return 1 + F.floor(overlap / SHARED_STEP)
+
+
+def _reach(n: int) -> np.ndarray:
+    """For each place in the first part of a set of ``n``, up to which size of partner it counts.
 
-    Sets that overlap in m shingles share at least k of them when each is cut to its
-    first n - m + k in one common order; m is at least PERCENT of the larger set.
+    Two sets that overlap in m shingles share at least k of them when each is cut to its
+    first n - m + k in one common order. The larger the partner, the larger m must be,
+    and the shorter the part in which shared shingles show.
     """
+    least = -(-n * PERCENT // 100)
+    first = n - least + 1 + n // SHARED_STEP
+    most = (n + 1 - np.arange(first)) * SHARED_STEP / (SHARED_STEP - 1)
+    return most * (100 + PERCENT) / PERCENT - n
+
+
+def _first_parts(fullness: np.ndarray):
+    """Yields (shingle, set, size, reach, common) for the first part of each set, rarest first."""
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, seen = WordHasher(), set()
@@ -93,17 +107,18 @@ def _first_parts(fullness: np.ndarray):
                 if not n or set_id in seen:
                     continue
                 seen.add(set_id)
-                first = n - -(-n * PERCENT // 100) + 1 + n // SHARED_STEP
-                order = np.lexsort((shingles, fullness[_slot(shingles)]))[:first]
-                found.append((shingles[order], set_id, n))
+                reach = _reach(n)
+                order = np.lexsort((shingles, fullness[_slot(shingles)]))[: len(reach)]
+                found.append((shingles[order], set_id, n, reach[: len(order)]))
             if found:
-                sizes = [len(x) for x, _, _ in found]
-                joined = np.concatenate([x for x, _, _ in found])
+                sizes = [len(x) for x, *_ in found]
+                joined = np.concatenate([x for x, *_ in found])
                 yield pd.DataFrame(
                     {
                         "shingle": joined.view(np.int64),
-                        "set_id": np.repeat([s for _, s, _ in found], sizes),
-                        "n": np.repeat([n for _, _, n in found], sizes),
+                        "set_id": np.repeat([s for _, s, _, _ in found], sizes),
+                        "n": np.repeat([n for _, _, n, _ in found], sizes),
+                        "reach": np.concatenate([r for *_, r in found]),
                         "common": fullness[_slot(joined)] >= _steps(COMMON),
                     }
                 )
@@ -149,7 +164,7 @@ def _shared_shingles(first: DataFrame) -> DataFrame:
         .withColumn("shared", F.min("set_id").over(same) < F.max("set_id").over(same))
         .where("common or shared")
         .dropDuplicates(["shingle", "spread", "set_id"])
-        .select("shingle", "set_id", "n")
+        .select("shingle", "set_id", "n", "reach")
     )
 
 
@@ -174,10 +189,15 @@ def _sizes_fit(n: Column, other: Column) -> Column:
 
 
 def _leader_pairs(entries: DataFrame) -> DataFrame:
-    """Each set with the leader it shares most shingles with, for several leaders."""
+    """Each set with the leader it shares most shingles with, for several leaders.
+
+    The first leader of a shingle is the set with the fewest shingles of its own, which in
+    a family of near copies is the one closest to all others. The rest are random.
+    """
+    ranks = [F.col("own_part"), *(F.lit(0.0) for _ in range(LEADERS - 1))]
     ranked = [
-        F.min(F.struct(F.xxhash64(F.lit(k), "set_id").alias("rank"), "set_id", "n")).alias(f"by_{k}")
-        for k in range(LEADERS)
+        F.min(F.struct(rank.alias("rank"), F.xxhash64(F.lit(k), "set_id").alias("hash"), "set_id", "n")).alias(f"by_{k}")
+        for k, rank in enumerate(ranks)
     ]
     leaders = entries.groupBy("shingle").agg(*ranked)
     leaders = leaders.select(
@@ -203,15 +223,16 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
         "grouped-shingles",
     )
     matrix = grouped.groupBy("shingle", F.col("grp").alias("other"), F.col("lone").alias("one")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most")
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("farthest")
     )
+    smallest = F.greatest(F.min("least"), F.ceil(F.col("n") * PERCENT / 100))
     opened = saved(
         grouped.join(matrix, "shingle")
-        .where("grp != other")
+        .where("grp != other and least <= reach and n <= farthest")
         .where((F.col("n") * 100 >= F.col("least") * PERCENT) & (F.col("most") * 100 >= F.col("n") * PERCENT))
         .groupBy("set_id", "n", "other", "one")
-        .count()
-        .where(F.col("count") >= _least_shared(F.col("n")))
+        .agg(F.count("*").alias("shared"), smallest.alias("smallest"))
+        .where(F.col("shared") >= _least_shared(_overlap(F.col("n"), F.col("smallest"))))
         .select("set_id", "other", "one"),
         "opened-groups",
     )
@@ -219,15 +240,16 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
     pair = F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")
     direct = opened.where("one").select(*pair).distinct()
     member = grouped.select(
-        "shingle", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("n_b")
+        "shingle", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("n_b"),
+        F.col("reach").alias("reach_b"),
     )
     inside = (
         grouped.join(opened.where("not one"), "set_id")
         .join(member, ["shingle", "other"])
-        .where(_sizes_fit(F.col("n"), F.col("n_b")))
-        .groupBy(F.col("set_id").alias("a"), "b", F.least("n", "n_b").alias("n"))
+        .where(_sizes_fit(F.col("n"), F.col("n_b")) & (F.col("n") <= F.col("reach_b")) & (F.col("n_b") <= F.col("reach")))
+        .groupBy(F.col("set_id").alias("a"), "b", _overlap(F.col("n"), F.col("n_b")).alias("overlap"))
         .count()
-        .where(F.col("count") >= 1 + F.floor(F.col("n") / SHARED_STEP))
+        .where(F.col("count") >= _least_shared(F.col("overlap")))
         .select("a", "b")
     )
     return direct.union(inside)
@@ -251,12 +273,13 @@ def similar_components(docs: DataFrame) -> DataFrame:
     )
     rows = described.where("piece is null").select("doc_id", "n", "set_id")
     first = texts.select("text").mapInPandas(
-        _first_parts(_fullness(described)), "shingle long, set_id long, n long, common boolean"
+        _first_parts(_fullness(described)), "shingle long, set_id long, n long, reach double, common boolean"
     )
     entries = saved(_shared_shingles(first), "shared-shingles")
-    able = entries.groupBy("set_id", "n").count().where(F.col("count") >= _least_shared(F.col("n")))
-    able = saved(able.select("set_id"), "joinable-sets")
-    entries = saved(entries.join(able, "set_id", "left_semi"), "joinable-shingles")
+    able = entries.groupBy("set_id", "n").count()
+    able = able.where(F.col("count") >= _least_shared(F.ceil(F.col("n") * PERCENT / 100)))
+    able = saved(able.select("set_id", (-F.col("count") / F.col("n")).alias("own_part")), "joinable-sets")
+    entries = saved(entries.join(able, "set_id"), "joinable-shingles")
 
     readers = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(able, "set_id", "left_semi")
     members = saved(
