@@ -10,8 +10,9 @@ The join is exact and works on a matrix of shingles by groups of documents:
 3. Sets are compared with a few leaders of the shingles they share. Verified links
    partition similar documents into groups, however many near copies there are.
 4. The matrix holds the union of shingles of each group. A set that shares too few
-   shingles with a foreign group's union cannot have a partner there. Only groups
-   that pass this bound are opened, and their members compared.
+   shingles with a foreign group's union cannot have a partner there. Only groups that
+   pass this bound are opened, and their members compared. A few parity bits of each set
+   tell how many shingles two sets don't share at least, which rules out most pairs.
 
 Sets of one group are never paired again, so a large family of near copies costs
 about as much as its number of members.
@@ -39,6 +40,8 @@ SKETCH_BITS, SKETCH_PIECES = 18, 16
 #: One more shared shingle is asked for by so many shingles of the smaller set.
 SHARED_STEP = 16
 LEADERS = 2
+#: 64-bit words of the parity bits kept for each set.
+PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
 #: A slot this many times as full as the mean holds a shingle that is surely shared.
 COMMON = 8
 
@@ -55,21 +58,31 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
+def _parity(shingles: np.ndarray) -> list[int]:
+    """For each of some classes of shingles, whether the set has an odd number of them.
+
+    Two sets can't differ in more classes than there are shingles in only one of them.
+    """
+    counts = np.bincount((shingles % np.uint64(64 * len(PARITY))).astype(np.int64), minlength=64 * len(PARITY))
+    return np.packbits(counts & 1).view(np.int64).tolist()
+
+
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A row for each document, and this task's part of the sketch."""
     hasher, counts = WordHasher(), np.zeros(1 << SKETCH_BITS, np.int64)
+    columns, empty = ["doc_id", "n", "set_id", "piece", "counts", *PARITY], [0] * len(PARITY)
     for batch in batches:
         rows, seen = [], set()
         for doc_id, shingles in zip(
             batch["doc_id"], shingle_sets(hasher, batch["text"].tolist(), SHINGLE_WORDS), strict=True
         ):
-            rows.append((doc_id, len(shingles), _set_id(shingles), None, None))
+            rows.append((doc_id, len(shingles), _set_id(shingles), None, None, *_parity(shingles)))
             if rows[-1][2] not in seen:
                 seen.add(rows[-1][2])
                 counts += np.bincount(_slot(shingles), minlength=len(counts))
-        yield pd.DataFrame(rows, columns=["doc_id", "n", "set_id", "piece", "counts"])
-    pieces = [(None, None, None, k, x.tobytes()) for k, x in enumerate(np.split(counts, SKETCH_PIECES))]
-    yield pd.DataFrame(pieces, columns=["doc_id", "n", "set_id", "piece", "counts"])
+        yield pd.DataFrame(rows, columns=columns)
+    pieces = [(None, None, None, k, x.tobytes(), *empty) for k, x in enumerate(np.split(counts, SKETCH_PIECES))]
+    yield pd.DataFrame(pieces, columns=columns)
 
 
 def _overlap(n: Column, other: Column) -> Column:
@@ -188,6 +201,12 @@ def _sizes_fit(n: Column, other: Column) -> Column:
     return 100 * F.least(n, other) >= PERCENT * F.greatest(n, other)
 
 
+def _may_link(n: Column, other: Column, other_parity: str) -> Column:
+    """Whether the parity bits allow two sets of these sizes enough shingles in common."""
+    apart = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(other_parity + p))) for p in PARITY), F.lit(0))
+    return apart <= n + other - 2 * _overlap(n, other)
+
+
 def _leader_pairs(entries: DataFrame) -> DataFrame:
     """Each set with the leader it shares most shingles with, for several leaders.
 
@@ -223,12 +242,14 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
         "grouped-shingles",
     )
     matrix = grouped.groupBy("shingle", F.col("grp").alias("other"), F.col("lone").alias("one")).agg(
-        F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("farthest")
+        F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("farthest"),
+        *(F.max(p).alias(f"other_{p}") for p in PARITY),
     )
     smallest = F.greatest(F.min("least"), F.ceil(F.col("n") * PERCENT / 100))
     opened = saved(
         grouped.join(matrix, "shingle")
         .where("grp != other and least <= reach and n <= farthest")
+        .where(~F.col("one") | _may_link(F.col("n"), F.col("least"), "other_"))
         .where((F.col("n") * 100 >= F.col("least") * PERCENT) & (F.col("most") * 100 >= F.col("n") * PERCENT))
         .groupBy("set_id", "n", "other", "one")
         .agg(F.count("*").alias("shared"), smallest.alias("smallest"))
@@ -241,12 +262,13 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
     direct = opened.where("one").select(*pair).distinct()
     member = grouped.select(
         "shingle", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("n_b"),
-        F.col("reach").alias("reach_b"),
+        F.col("reach").alias("reach_b"), *(F.col(p).alias(f"b_{p}") for p in PARITY),
     )
     inside = (
         grouped.join(opened.where("not one"), "set_id")
         .join(member, ["shingle", "other"])
         .where(_sizes_fit(F.col("n"), F.col("n_b")) & (F.col("n") <= F.col("reach_b")) & (F.col("n_b") <= F.col("reach")))
+        .where(_may_link(F.col("n"), F.col("n_b"), "b_"))
         .groupBy(F.col("set_id").alias("a"), "b", _overlap(F.col("n"), F.col("n_b")).alias("overlap"))
         .count()
         .where(F.col("count") >= _least_shared(F.col("overlap")))
@@ -267,23 +289,25 @@ def similar_components(docs: DataFrame) -> DataFrame:
     texts = _texts(docs)
     described = saved(
         texts.mapInPandas(
-            _describe, "doc_id long, n long, set_id long, piece int, counts binary"
+            _describe,
+            "doc_id long, n long, set_id long, piece int, counts binary, " + ", ".join(f"{p} long" for p in PARITY),
         ),
         "shingle-sets",
     )
-    rows = described.where("piece is null").select("doc_id", "n", "set_id")
+    rows = described.where("piece is null").drop("piece", "counts")
     first = texts.select("text").mapInPandas(
         _first_parts(_fullness(described)), "shingle long, set_id long, n long, reach double, common boolean"
     )
     entries = saved(_shared_shingles(first), "shared-shingles")
     able = entries.groupBy("set_id", "n").count()
     able = able.where(F.col("count") >= _least_shared(F.ceil(F.col("n") * PERCENT / 100)))
-    able = saved(able.select("set_id", (-F.col("count") / F.col("n")).alias("own_part")), "joinable-sets")
-    entries = saved(entries.join(able, "set_id"), "joinable-shingles")
+    sets = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.max(p).alias(p) for p in PARITY))
+    own_part = (-F.col("count") / F.col("n")).alias("own_part")
+    able = saved(able.join(sets, "set_id").select("set_id", "doc_id", own_part, *PARITY), "joinable-sets")
+    entries = saved(entries.join(able.drop("doc_id"), "set_id"), "joinable-shingles")
 
-    readers = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(able, "set_id", "left_semi")
     members = saved(
-        texts.join(readers, "doc_id").select("set_id", "text").mapInPandas(
+        texts.join(able.select("doc_id", "set_id"), "doc_id").select("set_id", "text").mapInPandas(
             _shingle_arrays, "set_id long, shingles array<long>"
         ),
         "joinable-sets",
