@@ -181,8 +181,25 @@ def _shared_shingles(first: DataFrame) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of sets whose similarity reaches the threshold."""
+def _may_link(a: str, b: str) -> Column:
+    """Whether sizes and parity bits allow two sets enough shingles in common."""
+    apart = sum((F.bit_count(F.col(f"{a}_{p}").bitwiseXOR(F.col(f"{b}_{p}"))) for p in PARITY), F.lit(0))
+    n, other = F.col(f"{a}_n"), F.col(f"{b}_n")
+    return apart <= n + other - 2 * _overlap(n, other)
+
+
+def _parity_of(sets: DataFrame, name: str) -> DataFrame:
+    """Size and parity bits of each set, under names that start with ``name``."""
+    return sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", *PARITY)))
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of sets whose similarity reaches the threshold.
+
+    Their parity bits are compared first, so few pairs need the shingles themselves.
+    """
+    pairs = pairs.join(_parity_of(sets, "a"), "a").join(_parity_of(sets, "b"), "b")
+    pairs = pairs.where(_may_link("a", "b")).select("a", "b")
     left = members.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     right = members.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -201,12 +218,6 @@ def _sizes_fit(n: Column, other: Column) -> Column:
     return 100 * F.least(n, other) >= PERCENT * F.greatest(n, other)
 
 
-def _may_link(n: Column, other: Column, other_parity: str) -> Column:
-    """Whether the parity bits allow two sets of these sizes enough shingles in common."""
-    apart = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(other_parity + p))) for p in PARITY), F.lit(0))
-    return apart <= n + other - 2 * _overlap(n, other)
-
-
 def _leader_pairs(entries: DataFrame) -> DataFrame:
     """Each set with the leader it shares most shingles with, for several leaders.
 
@@ -232,7 +243,7 @@ def _leader_pairs(entries: DataFrame) -> DataFrame:
     return best.select("a", "b").distinct()
 
 
-def _pairs_across_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
+def _pairs_across_groups(entries: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs of sets from different groups that pass the overlap bounds."""
     lone = F.col("grp").isNull()
     grouped = saved(
@@ -243,13 +254,11 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
     )
     matrix = grouped.groupBy("shingle", F.col("grp").alias("other"), F.col("lone").alias("one")).agg(
         F.min("n").alias("least"), F.max("n").alias("most"), F.max("reach").alias("farthest"),
-        *(F.max(p).alias(f"other_{p}") for p in PARITY),
     )
     smallest = F.greatest(F.min("least"), F.ceil(F.col("n") * PERCENT / 100))
     opened = saved(
         grouped.join(matrix, "shingle")
         .where("grp != other and least <= reach and n <= farthest")
-        .where(~F.col("one") | _may_link(F.col("n"), F.col("least"), "other_"))
         .where((F.col("n") * 100 >= F.col("least") * PERCENT) & (F.col("most") * 100 >= F.col("n") * PERCENT))
         .groupBy("set_id", "n", "other", "one")
         .agg(F.count("*").alias("shared"), smallest.alias("smallest"))
@@ -260,16 +269,16 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame) -> DataFrame:
     # A group of one set is named after it and needs no opening.
     pair = F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")
     direct = opened.where("one").select(*pair).distinct()
-    member = grouped.select(
-        "shingle", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("n").alias("n_b"),
-        F.col("reach").alias("reach_b"), *(F.col(p).alias(f"b_{p}") for p in PARITY),
+    member = grouped.where("not lone").select(
+        "shingle", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("reach").alias("reach_b")
     )
     inside = (
-        grouped.join(opened.where("not one"), "set_id")
-        .join(member, ["shingle", "other"])
-        .where(_sizes_fit(F.col("n"), F.col("n_b")) & (F.col("n") <= F.col("reach_b")) & (F.col("n_b") <= F.col("reach")))
-        .where(_may_link(F.col("n"), F.col("n_b"), "b_"))
-        .groupBy(F.col("set_id").alias("a"), "b", _overlap(F.col("n"), F.col("n_b")).alias("overlap"))
+        grouped.select("shingle", F.col("set_id").alias("a"), "reach")
+        .join(opened.where("not one").select(F.col("set_id").alias("a"), "other").join(_parity_of(sets, "a"), "a"), "a")
+        .join(member.join(_parity_of(sets, "b"), "b"), ["shingle", "other"])
+        .where(_sizes_fit(F.col("a_n"), F.col("b_n")) & (F.col("a_n") <= F.col("reach_b")) & (F.col("b_n") <= F.col("reach")))
+        .where(_may_link("a", "b"))
+        .groupBy("a", "b", _overlap(F.col("a_n"), F.col("b_n")).alias("overlap"))
         .count()
         .where(F.col("count") >= _least_shared(F.col("overlap")))
         .select("a", "b")
@@ -303,8 +312,8 @@ def similar_components(docs: DataFrame) -> DataFrame:
     able = able.where(F.col("count") >= _least_shared(F.ceil(F.col("n") * PERCENT / 100)))
     sets = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.max(p).alias(p) for p in PARITY))
     own_part = (-F.col("count") / F.col("n")).alias("own_part")
-    able = saved(able.join(sets, "set_id").select("set_id", "doc_id", own_part, *PARITY), "joinable-sets")
-    entries = saved(entries.join(able.drop("doc_id"), "set_id"), "joinable-shingles")
+    able = saved(able.join(sets, "set_id").select("set_id", "n", "doc_id", own_part, *PARITY), "joinable-sets")
+    entries = saved(entries.join(able.select("set_id", "own_part"), "set_id"), "joinable-shingles")
 
     members = saved(
         texts.join(able.select("doc_id", "set_id"), "doc_id").select("set_id", "text").mapInPandas(
@@ -312,9 +321,9 @@ def similar_components(docs: DataFrame) -> DataFrame:
         ),
         "joinable-sets",
     )
-    near = saved(_verified(saved(_leader_pairs(entries), "leader-pairs"), members), "near-links")
+    near = saved(_verified(saved(_leader_pairs(entries), "leader-pairs"), able, members), "near-links")
     groups = connected_components(near).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
-    across = _verified(saved(_pairs_across_groups(entries, groups), "pairs-across"), members)
+    across = _verified(saved(_pairs_across_groups(entries, groups, able), "pairs-across"), able, members)
     linked = connected_components(near.union(across)).withColumnRenamed("node", "set_id")
 
     placed = rows.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
