@@ -35,8 +35,9 @@ TOKENIZER = "word_bpe_49k.json"
 #: Spellings a worker remembers; it starts anew when they are this many.
 CACHED_WORDS = 1_200_000
 
-#: Beyond printable Latin text the tokenizer's own normaliser decides alone.
-UNUSUAL = regex.compile(r"[^\t\n\r\x20-\x7e\xa1-\xac\xae-įĲ-ɏ]")
+#: Beyond printable Latin text the tokenizer's own normaliser decides alone, and the
+#: opening of a special string such as <|endoftext|> needs the case as written.
+UNUSUAL = regex.compile(r"<\||[^\t\n\r\x20-\x7e\xa1-\xac\xae-įĲ-ɏ]")
 
 
 class WordEncoder:
@@ -44,7 +45,8 @@ class WordEncoder:
 
     The tokenizer lower-cases, drops white space and never joins across it, so the
     ids of a text are those of its words in a row, and each spelling is encoded once
-    per worker. Texts with unusual characters are encoded whole.
+    per worker. Texts with unusual characters or special strings are encoded whole;
+    special strings become their own ids, as the library does by default.
     """
 
     def __init__(self, path: str) -> None:
@@ -52,7 +54,6 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:

@@ -1,9 +1,10 @@
 """Toxicity by a weighted grammar over clauses.
 
 Small finite-state transducers read a clause word by word. The lexicon transducer
-turns insults and threats into weights, learned from labelled documents; others mark
-whom a clause addresses, negations and reported speech. Composed, they score the
-clause: an insult counts more when it has a target, less when it is denied ("you are
+turns insults into weights, learned from labelled documents. The threat transducer
+accepts an intent followed by harm and whom it is meant for ("I will hurt you"), and
+its weight is learned likewise. Others mark whom a clause addresses, negations and
+reported speech. Composed, they score the clause: an insult counts more when it has a target, less when it is denied ("you are
 not stupid") or only reported ("he said ..."). A document adds up its clauses, and a
 logistic curve fitted on the labelled documents turns the sum into a probability.
 
@@ -35,11 +36,39 @@ LEAST_WEIGHT = 2.5
 STEM = 4
 TARGETED, DENIED, REPORTED = 1.25, 0.5, 0.6
 
-WORD = re.compile(r"[^\W\d_]+")
+#: A word keeps its ending n't, so that a denial shows.
+WORD = re.compile(r"[^\W\d_]+(?:(?<=n)['’]t\b)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 TARGETS = set("you your he she they him her them du ihr sie er tu vous il elle ils tú usted él ella".split())
-NEGATIONS = set("not no never nobody isn't nicht kein keine nie ne pas jamais nunca".split())
+NEGATIONS = set("not no never nobody nicht kein keine nie ne pas jamais nunca".split())
 REPORTS = set("said says wrote claimed called quoted sagte schrieb dit écrit dijo escribió".split())
+INTENTS = set("will ll shall going gonna werde werden vais allons voy vamos".split())
+HARMS = set(
+    """kill hurt beat hit stab shoot burn destroy töten schlagen umbringen verletzen
+    tuer frapper blesser brûler matar golpear herir quemar""".split()
+)
+#: The lexicon's entry for a clause that threatens.
+THREAT = "<threat>"
+
+
+def _denies(word: str) -> bool:
+    return word in NEGATIONS or word.endswith(("n't", "n’t"))
+
+
+def threatens(words: list[str]) -> bool:
+    """Whether an intent is followed by harm and a target, with no negation between."""
+    intent = harm = target = False
+    for word in words:
+        if word in INTENTS:
+            intent, harm, target = True, False, False
+        elif _denies(word):
+            intent = False
+        elif intent:
+            harm |= word in HARMS
+            target |= word in TARGETS
+            if harm and target:
+                return True
+    return False
 
 
 def _keys(word: str) -> tuple[str, ...]:
@@ -51,7 +80,11 @@ def _count_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         toxic, clean = Counter(), Counter()
         for text, label in zip(batch["text"], batch["toxic"], strict=True):
-            own = {k for w in set(WORD.findall((text or "").lower())) for k in _keys(w)}
+            text = (text or "").lower()
+            words = set(WORD.findall(text))
+            own = {k for w in words for k in _keys(w)}
+            if words & HARMS and any(threatens(WORD.findall(c)) for c in CLAUSE_END.split(text)):
+                own.add(THREAT)
             (toxic if label else clean).update(own)
         rows = [(k, toxic[k], clean[k]) for k in toxic.keys() | clean.keys()]
         yield pd.DataFrame(rows, columns=["key", "toxic", "clean"])
@@ -82,16 +115,19 @@ class ClauseGrammar:
     def __init__(self, lexicon: dict[str, float]) -> None:
         self.lexicon = lexicon
         self.stems = ahocorasick.Automaton()
-        for key in lexicon:
+        for key in lexicon.keys() - {THREAT} | (HARMS if THREAT in lexicon else set()):
             self.stems.add_word(key.strip(), True)
         self.stems.make_automaton()
 
     def _clause(self, clause: str) -> float:
+        words = WORD.findall(clause)
         weight, targeted, denied, reported = 0.0, False, False, False
-        for word in WORD.findall(clause):
+        if THREAT in self.lexicon and threatens(words):
+            weight = self.lexicon[THREAT]
+        for word in words:
             targeted |= word in TARGETS
             reported |= word in REPORTS
-            if word in NEGATIONS:
+            if _denies(word):
                 denied = True
                 continue
             if found := max((self.lexicon.get(k, 0.0) for k in _keys(word)), default=0.0):
@@ -106,7 +142,8 @@ class ClauseGrammar:
         for at, _ in self.stems.iter(text):
             if at < done:
                 continue
-            start = max(text.rfind(mark, 0, at) for mark in ".!?;:\n") + 1
+            # Looking back no further than the last clause keeps the time linear.
+            start = max(done, *(text.rfind(mark, done, at) + 1 for mark in ".!?;:\n"))
             end = CLAUSE_END.search(text, at)
             done = end.start() if end else len(text)
             total += self._clause(text[start:done])
@@ -141,7 +178,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     ``labelled`` holds ``doc_id`` and ``toxic`` of the documents to learn from; at most
     ``LEARNED_DOCS`` are drawn by a hash of the id. Null text counts as empty, which
     scores like any text without a match. Without labelled documents every score is
-    that of an even start, below one half. Repeated rows score equally.
+    that of an even start, below one half. Repeated rows score equally, other columns
+    are not read, and no rows give no rows.
     """
     drawn = (
         labelled.where("doc_id is not null and toxic is not null")

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import zlib
 
 import pytest
@@ -19,7 +20,8 @@ DOCS = "doc_id long, text string, offset string"
 def docs(spark):
     rng = random.Random(1)
     vocabulary = ["the", "Straße,", "\U0001f600", "Σς", "can't", "1234", "...", "  ", "\n", "averyveryverylongword"]
-    texts = [None, "", " ", "a", *(" ".join(rng.choices(vocabulary, k=n)) for n in (3, 50, 4000))]
+    special = "Ends<|endoftext|> here, not<|ENDOFTEXT|>."
+    texts = [None, "", " ", "a", special, *(" ".join(rng.choices(vocabulary, k=n)) for n in (3, 50, 4000))]
     return spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)] + [(3, "a", "x")], DOCS)
 
 
@@ -45,12 +47,40 @@ def test_main_text_keeps_the_article_alone():
     assert main_text("") == main_text("<p></p>") == main_text("<nav><ul><li>Home") == ""
 
 
+PROSE = "This is the story of a town that was built on the river, and it is told by one of them. " * 2
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="page has-sidebar"><p>{PROSE}</div>',
+        f'<div class="with-menu sidebar"><nav>Home</nav><article><p>{PROSE}</article></div>',
+        f'<div class="sidebar"><article class="comment">No</article></div><main><p>{PROSE}</main>',
+        f'<div class="elementor-widget"><p>{PROSE}</div>',
+        f"<html><head><title>No</title><meta name=a><body><p>{PROSE}",
+        f'<div><p class="notice">We use cookies<p>{PROSE}</div>',
+        f'<div><p class="notice">We use cookies</div>{PROSE}',
+        f'<ul><li class="promo">Buy<li>{PROSE}</ul>',
+        f'<article><p><a href="/more">{PROSE}</a></p></article>',
+        f'<svg viewBox="0 0 1 1"/><p>{PROSE}<div class="comments"><p>{PROSE}</div>',
+    ],
+)
+def test_main_text_keeps_whole_articles(page):
+    assert main_text(page) == PROSE.strip()
+
+
+@pytest.mark.parametrize("tag", ['<a href="x ', "<p class='x", "<a b", "<!", "<title", "<p '\"", '<p class="notice">x'])
+def test_broken_pages_take_linear_time(tag):
+    start = time.process_time()
+    main_text(tag * (1_000_000 // len(tag)))
+    assert time.process_time() - start < 10
+
+
 def test_packing_places_every_id_once(docs):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     rows = pack_documents(docs, path, tokens=64).collect()
     for doc in docs.dropDuplicates(["doc_id"]).collect():
         ids = [*tokenizer.encode(doc.text or "", add_special_tokens=False).ids, 1]
