@@ -14,12 +14,12 @@ of a fixed mean size, so the work of one packing task does not grow with the cor
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 
 import pandas as pd
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,9 +35,10 @@ TOKENIZER = "word_bpe_49k.json"
 #: Spellings a worker remembers; it starts anew when they are this many.
 CACHED_WORDS = 1_200_000
 
-#: Beyond printable Latin text the tokenizer's own normaliser decides alone, and the
-#: opening of a special string such as <|endoftext|> needs the case as written.
-UNUSUAL = regex.compile(r"<\||[^\t\n\r\x20-\x7e\xa1-\xac\xae-įĲ-ɏ]")
+#: How special strings such as <|endoftext|> begin; they count only in this case.
+SPECIAL = "<|"
+#: Beyond printable Latin text the tokenizer's own normaliser decides alone.
+USUAL = re.compile(r"[\t\n\r\x20-\x7e\xa1-\xac\xae-įĲ-ɏ]*+")
 
 
 class WordEncoder:
@@ -72,7 +73,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         known = self.known
         for text in texts:
-            if UNUSUAL.search(text):
+            if SPECIAL in text or not USUAL.fullmatch(text):
                 yield self._encode([text])[0]
                 continue
             words = text.lower().split()
