@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from liftlog.operators.progress import exercise_plateaus, peer_progress, suggest_body_parts
 from liftlog.operators.rpe import finalize_rpe, with_history_rpe, with_session_rpe
 from liftlog.operators.sets import (
     complete_sets,
@@ -165,6 +166,17 @@ def personal_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return personal_records(complete_sets(lines_of_current_uploads(inputs.sets(spark, tables_dir), up)))
 
 
+def exercise_plateaus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where athletes have stopped setting records, and whether effort rose meanwhile."""
+    return exercise_plateaus(personal_records_job(spark, tables_dir), current_summary_rows(spark, tables_dir))
+
+
+def peer_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength gains per exercise beside those of all other athletes after the same time."""
+    up = inputs.uploads(spark, tables_dir)
+    return peer_progress(complete_sets(lines_of_current_uploads(inputs.sets(spark, tables_dir), up)))
+
+
 def exercise_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exercise names written several ways (case, outer spaces) in athletes' newest exports."""
     up = inputs.uploads(spark, tables_dir)
@@ -179,6 +191,11 @@ def unmapped_exercises_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def suggest_body_parts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A body part for every exercise name that the map doesn't cover."""
+    return suggest_body_parts(unmapped_exercises_job(spark, tables_dir), inputs.body_parts(spark, tables_dir))
+
+
 def load_body_part_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The exercise to body-part lookup; fails on a repeated exercise name."""
     return inputs.body_parts(spark, tables_dir)

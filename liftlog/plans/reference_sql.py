@@ -494,3 +494,71 @@ SELECT * REPLACE (
   CASE WHEN abs(rpe_change) < 1e-6 THEN 0 ELSE rpe_change END AS rpe_change,
   CASE WHEN abs(other_rpe_change) < 1e-6 THEN 0 ELSE other_rpe_change END AS other_rpe_change
 ) FROM compared"""
+
+EXERCISE_PLATEAUS_SQL = f"""WITH {_PIPELINE},{_CURRENT},
+lines AS (
+  SELECT * FROM complete WHERE upload_id IN (SELECT upload_id FROM current_summary)
+  AND exercise_name IS NOT NULL AND workout_date IS NOT NULL AND reps > 0
+),
+last_record AS (
+  SELECT athlete_id, exercise_name, CAST(date_trunc('week', max(workout_date)) AS DATE) AS week
+  FROM lines l
+  WHERE NOT EXISTS (
+    SELECT 1 FROM lines e WHERE e.athlete_id = l.athlete_id AND e.exercise_name = l.exercise_name
+    AND (e.workout_date, e.row_seq) < (l.workout_date, l.row_seq) AND e.reps >= l.reps AND e.weight >= l.weight)
+  GROUP BY ALL
+)
+SELECT s.athlete_id, s.exercise_name, any_value(r.week) AS last_record_week,
+  CAST(count(DISTINCT week_start) FILTER (r.week IS NULL OR week_start > r.week) AS BIGINT) AS weeks_since_record,
+  sum(sum_rpe) FILTER (r.week IS NULL OR week_start > r.week)
+    / sum(sets) FILTER (r.week IS NULL OR week_start > r.week) AS rpe_since_record,
+  sum(sum_rpe) FILTER (week_start <= r.week) / sum(sets) FILTER (week_start <= r.week) AS rpe_until_record
+FROM current_summary s LEFT JOIN last_record r USING (athlete_id, exercise_name)
+GROUP BY s.athlete_id, s.exercise_name HAVING count(*) >= 25"""
+
+PEER_PROGRESS_SQL = f"""WITH {_SET_LOG},{_COMPLETE},
+current_upload AS (
+  SELECT athlete_id, arg_max(upload_id, (exported_at, landed_at, upload_id)) AS upload_id
+  FROM uploads GROUP BY athlete_id
+),
+months AS (
+  SELECT c.athlete_id, exercise_name, CAST(date_trunc('month', workout_date) AS DATE) AS month_start,
+         max(weight) AS top_weight
+  FROM complete c JOIN current_upload u USING (upload_id)
+  WHERE exercise_name IS NOT NULL AND workout_date IS NOT NULL AND weight > 0 AND reps > 0
+  GROUP BY ALL
+),
+gains AS (
+  SELECT m.*, date_diff('month', f.month_start, m.month_start) AS months_in, m.top_weight / f.top_weight AS progress
+  FROM months m JOIN (
+    SELECT athlete_id, exercise_name, min(month_start) AS month_start, arg_min(top_weight, month_start) AS top_weight
+    FROM months GROUP BY ALL
+  ) f ON f.athlete_id = m.athlete_id AND f.exercise_name = m.exercise_name AND f.month_start < m.month_start
+)
+SELECT g.athlete_id, g.exercise_name, g.month_start, g.months_in, g.top_weight, g.progress,
+  CAST(count(p.athlete_id) AS BIGINT) AS peers,
+  avg(CASE WHEN round(p.progress, 6) < round(g.progress, 6) THEN 1.0
+           WHEN round(p.progress, 6) = round(g.progress, 6) THEN 0.5
+           WHEN p.athlete_id IS NOT NULL THEN 0.0 END) AS ahead_of
+FROM gains g LEFT JOIN gains p
+  ON p.exercise_name = g.exercise_name AND p.months_in = g.months_in AND p.athlete_id <> g.athlete_id
+GROUP BY ALL"""
+
+SUGGEST_BODY_PARTS_SQL = f"""WITH unmapped AS (
+{UNMAPPED_EXERCISES_SQL}
+),
+pairs AS (
+  SELECT u.exercise_name, u.n_lines, b.exercise_name AS similar_exercise, b.body_part,
+    list_distinct(regexp_extract_all(lower(u.exercise_name), '[\\p{{L}}\\p{{Nd}}\\p{{M}}]+')) AS a,
+    list_distinct(regexp_extract_all(lower(b.exercise_name), '[\\p{{L}}\\p{{Nd}}\\p{{M}}]+')) AS b
+  FROM unmapped u LEFT JOIN body_part_map b ON b.body_part IS NOT NULL
+),
+judged AS (
+  SELECT *, coalesce(len(list_intersect(a, b)) / nullif(len(list_distinct(list_concat(a, b))), 0), 0.0) AS similarity
+  FROM pairs
+)
+SELECT exercise_name, n_lines,
+  CASE WHEN similarity > 0 THEN similar_exercise END AS similar_exercise,
+  CASE WHEN similarity > 0 THEN body_part END AS body_part, similarity
+FROM judged
+QUALIFY row_number() OVER (PARTITION BY exercise_name ORDER BY similarity DESC, similar_exercise) = 1"""

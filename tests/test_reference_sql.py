@@ -40,6 +40,9 @@ CASES = {
     "exercise_progression": (exports.exercise_progression_job, sql.EXERCISE_PROGRESSION_SQL),
     "weekly_training_time": (exports.weekly_training_time_job, sql.WEEKLY_TRAINING_TIME_SQL),
     "weekly_cardio": (exports.weekly_cardio_job, sql.WEEKLY_CARDIO_SQL),
+    "exercise_plateaus": (exports.exercise_plateaus_job, sql.EXERCISE_PLATEAUS_SQL),
+    "peer_progress": (exports.peer_progress_job, sql.PEER_PROGRESS_SQL),
+    "suggest_body_parts": (exports.suggest_body_parts_job, sql.SUGGEST_BODY_PARTS_SQL),
     "incomplete_sets_report": (exports.incomplete_sets_job, sql.INCOMPLETE_SETS_REPORT_SQL),
     "rpe_from_history": (exports.rpe_from_history_job, sql.RPE_FROM_HISTORY_SQL),
     "rpe_from_session": (exports.rpe_from_session_job, sql.RPE_FROM_SESSION_SQL),
