@@ -14,11 +14,12 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlog.sinks.journal import RequestJournal, open_folder
+from liftlog.sinks.journal import open_folder, open_journal
 from liftlog.workspace import materialize
 
 GROUP_KEYS = ["athlete_id", "period", "dimension", "metric", "group_label"]
@@ -53,7 +54,8 @@ def _call_all(
     complete: Completion, journal_uri: str, patience: float
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        journal = RequestJournal(journal_uri)
+        # All attempts at a task get the same requests, so each task has a journal of its own.
+        journal = open_journal(f"{journal_uri}/{TaskContext.get().partitionId()}")
         for batch in batches:
             rows = list(batch.itertuples(index=False))
 
@@ -99,22 +101,24 @@ def batch_completions(
     ``store_dir`` must be a folder that every worker reaches, on a disk or in a store
     that ``pyarrow.fs`` can open.
     """
-    distinct = requests.select(*REQUEST_KEY, "messages").dropDuplicates(REQUEST_KEY)
-    distinct = materialize(distinct)
-    answered = _open_store(spark, store_dir).where("response is not null").select(*REQUEST_KEY)
-    missing = distinct.join(answered, REQUEST_KEY, "left_anti")
+    answered = _open_store(spark, store_dir).where("response is not null").select(*REQUEST_KEY).distinct()
     run = f"{store_dir.rstrip('/')}-journal/{uuid.uuid4().hex}"
-    missing.write.parquet(f"{run}/requests")
-    missing = spark.read.schema(missing.schema).parquet(f"{run}/requests")
+    # Requests are long, so they are moved and saved once; what follows reads their keys alone.
+    distinct = requests.select(*REQUEST_KEY, "messages").dropDuplicates(REQUEST_KEY)
+    distinct = distinct.join(answered.withColumn("answered", F.lit(True)), REQUEST_KEY, "left")
+    distinct.write.parquet(f"{run}/requests")
+    distinct = spark.read.schema(distinct.schema).parquet(f"{run}/requests")
+    asked = materialize(distinct.select(*REQUEST_KEY))
     # Spark names its files in full, which tells workers the store that a plain path is in.
-    if files := missing.inputFiles():
+    if files := distinct.inputFiles():
         home = files[0].rpartition("/requests/")[0]
+        missing = distinct.where("answered is null").drop("answered")
         calls = missing.mapInPandas(_call_all(complete, f"{home}/journal", patience), _STORE_SCHEMA)
         calls.write.mode("append").parquet(store_dir)
         store, path = open_folder(home)
         store.delete_dir(path)
     latest = _open_store(spark, store_dir).groupBy(*REQUEST_KEY).agg(F.max("response").alias("response"))
-    return latest.join(distinct.select(*REQUEST_KEY), REQUEST_KEY, "left_semi").select("request_id", "response")
+    return latest.join(asked, REQUEST_KEY, "left_semi").select("request_id", "response")
 
 
 REQUEST_KEY = ["request_id", "model", "temperature"]

@@ -6,9 +6,10 @@ arrived must not be lost with it. So each attempt claims a request in the journa
 it sends it, and enters the reply as soon as it is there. An attempt sends a request only
 if its own claim is the only one; otherwise it takes over the other attempt's reply.
 
-Every request has a folder of its own with small files: one for each claim, named after
-the attempt, and one for the reply. That needs nothing of the store but that a file is
-listed once it is written, so the journal can lie on any shared disk or object store.
+On a disk every attempt keeps one log, which the others read as it grows. So a journal has
+as many files as attempts, however many requests there are. An object store shows a file
+only once it is complete. There every request has a folder of its own with small files: one
+for each claim, named after the attempt, and one for the reply.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import time
 import uuid
 from collections.abc import Callable, Hashable, Iterator, Sequence
 
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 
 REPLY = "reply"
 #: Seconds between two looks for a reply that another attempt is waiting for.
@@ -104,3 +105,55 @@ class RequestJournal:
                 return
             if theirs:
                 time.sleep(LOOK_AGAIN)
+
+
+class RequestLog(RequestJournal):
+    """A journal on a disk: a log for each attempt in the folder ``uri``."""
+
+    def __init__(self, uri: str) -> None:
+        super().__init__(uri)
+        self.files.create_dir(self.root)
+        self.log = self.files.open_output_stream(f"{self.root}/{self.attempt}")
+        self.own: set[str] = set()
+        #: Requests that others claimed, with their replies in a list as soon as they are there.
+        self.theirs: dict[str, list[str | None]] = {}
+        self.read_to: dict[str, int] = {}
+
+    def _note(self, *entry: str | None) -> None:
+        self.log.write(json.dumps(entry).encode() + b"\n")
+
+    def _look(self) -> None:
+        """Takes in what other attempts have noted since the last look."""
+        for file in self.files.get_file_info(FileSelector(self.root)):
+            start = self.read_to.get(file.base_name, 0)
+            if file.base_name == self.attempt or file.size == start:
+                continue
+            with self.files.open_input_file(file.path) as log:
+                log.seek(start)
+                news = log.read()
+            news = news[: news.rfind(b"\n") + 1]  # the last entry may still be being written
+            self.read_to[file.base_name] = start + len(news)
+            for key, *reply in map(json.loads, news.splitlines()):
+                self.theirs[key] = reply or self.theirs.get(key, [])
+
+    def claim(self, key: Hashable) -> bool:
+        name = repr(key)
+        self._look()
+        if name in self.own or name in self.theirs:
+            return False
+        self.own.add(name)
+        self._note(name)
+        self._look()
+        return name not in self.theirs
+
+    def enter(self, key: Hashable, reply: str | None) -> None:
+        self._note(repr(key), reply)
+
+    def reply(self, key: Hashable) -> list[str | None]:
+        self._look()
+        return self.theirs.get(repr(key), [])
+
+
+def open_journal(uri: str) -> RequestJournal:
+    """One attempt's view of the journal in the folder ``uri``, in the form that suits its store."""
+    return (RequestLog if isinstance(open_folder(uri)[0], LocalFileSystem) else RequestJournal)(uri)

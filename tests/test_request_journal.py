@@ -6,7 +6,7 @@ import sys
 import textwrap
 from pathlib import Path
 
-from liftlog.sinks.journal import RequestJournal
+from liftlog.sinks.journal import RequestJournal, open_journal
 
 # A made-up model that notes every request it gets and takes its worker down at one of them.
 RUN = textwrap.dedent(
@@ -58,3 +58,13 @@ def test_a_second_attempt_takes_over_replies(scratch):
     sent = []
     answers = dict(second.answers(["a", "b", "c", "d"], lambda place: sent.append(place) or "new", patience=0))
     assert answers == {0: "x", 1: None, 2: None, 3: "new"} and sent == [3]
+
+
+def test_logs_on_a_disk_are_taken_over_and_stay_few(scratch):
+    first, second = open_journal(scratch), open_journal(f"file://{scratch}")
+    sent = []
+    answers = dict(first.answers(range(50), lambda place: sent.append(place) or f"é\n{place}", patience=0))
+    assert first.claim("lost") and not first.claim("lost")
+    taken = dict(second.answers([*range(51), "lost"], lambda place: sent.append(place), patience=0))
+    assert taken == answers | {50: None, 51: None} and sent == list(range(51))
+    assert len(list(Path(scratch).iterdir())) == 2
