@@ -22,6 +22,7 @@ from liftlog.operators.prompts import (
     clean_annotations,
     insight_prompts,
     rejected_annotations,
+    render_prompt,
     stale_annotations,
     training_dataset,
 )
@@ -98,12 +99,9 @@ def trend_insights(
             value=value,
         )
     )
-    prompts = insight_prompts(contexts, template)
-    with_text = insights_for_prompts(spark, prompts, complete, store_dir)
-    counts = contexts.select("athlete_id", "period", "dimension", "metric", "group_label", "n_focus", "n_context")
-    return with_text.join(counts, ["athlete_id", "period", "dimension", "metric", "group_label"]).select(
-        *INSIGHT_COLUMNS
-    )
+    prompt = render_prompt(F.col("focus_json"), F.col("context_json"), template)
+    prompts = contexts.select(*GROUP_KEYS, "n_focus", "n_context", prompt.alias("prompt"))
+    return insights_for_prompts(spark, prompts, complete, store_dir).select(*INSIGHT_COLUMNS)
 
 
 def trend_insights_job(
