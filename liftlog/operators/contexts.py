@@ -43,6 +43,7 @@ def insight_contexts(
     dimension: str | None = None,
     metric: str | None = None,
     value: str | None = None,
+    groups_wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Per trend group: the trend rows (focus) and that group's kept summary rows (context).
 
@@ -51,7 +52,8 @@ def insight_contexts(
     group's rows of supported exercises, as restored summary rows without the
     entity, ordered by the five summary keys. With ``max_context_rows`` a group's
     context keeps only its newest rows. ``period``, ``dimension``, ``metric`` and
-    ``value`` narrow the result to one dashboard selection.
+    ``value`` narrow the result to one dashboard selection; ``groups_wanted`` keeps the
+    groups it lists by entity, period, dimension, metric and label.
     """
     rollup = trend_rollup(typed_summary, min_rows, entity_cols)
     for name, wanted in {"period": period, "dimension": dimension, "group_label": value}.items():
@@ -99,6 +101,9 @@ def insight_contexts(
             F.array(*[F.struct(F.lit(m).alias("metric"), per_metric[m].alias("focus_json")) for m in wanted_metrics])
         ).alias("f"),
     ).select(*entity_cols, "period", "dimension", "f.metric", "group_label", "n_focus", "f.focus_json")
+    if groups_wanted is not None:
+        # Before the context, which is much longer and shared by a group's six trends.
+        focus = focus.join(groups_wanted, [*entity_cols, "period", "dimension", "metric", "group_label"], "left_semi")
 
     kept = keep_supported(typed_summary, min_rows, entity_cols)
     per_dimension = kept.select(

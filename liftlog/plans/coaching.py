@@ -156,8 +156,8 @@ def refresh_stale_insights(
         .select(*GROUP_KEYS, F.col("reply_id").alias("previous_reply_id"), newer.alias("asked"), "insight")
     )
     stale = groups.where("asked").select(*GROUP_KEYS)
-    contexts = insight_contexts(typed_summary.join(stale, "athlete_id", "left_semi"))
-    contexts = materialize(contexts.join(stale, GROUP_KEYS, "left_semi"))
+    athletes = typed_summary.join(stale, "athlete_id", "left_semi")
+    contexts = materialize(insight_contexts(athletes, groups_wanted=stale))
     fresh = insights_for_prompts(spark, insight_prompts(contexts, template), complete, store_dir)
     fresh = fresh.select(*GROUP_KEYS, F.col("insight").alias("new_insight"))
     insight = F.when(F.col("asked"), F.col("new_insight")).otherwise(F.col("insight"))

@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import as_bag
 from fixture_data import BODY_PARTS, write_export
 from liftlog.operators.contexts import insight_contexts, training_contexts
 from liftlog.operators.insights import (
@@ -180,6 +181,14 @@ def test_one_selection_with_a_capped_context(spark, summary, scratch):
     assert (rows[0].group_label, rows[0].n_focus, rows[0].n_context, rows[0].insight) == ("Bench", 2, 2, "ok")
 
 
+def test_contexts_of_wanted_groups_only(spark, summary):
+    typed = summary.withColumn("total_reps", F.col("total_reps").cast("long"))
+    every = insight_contexts(typed, min_rows=2)
+    wanted = every.where("metric = 'total_reps' and group_label = 'Bench'")
+    found = insight_contexts(typed, min_rows=2, groups_wanted=wanted)
+    assert as_bag(found.collect()) == as_bag(wanted.collect()) != []
+
+
 def test_single_athlete_semantics_without_entity_columns(spark, summary):
     contexts = training_contexts(summary.drop("athlete_id"), min_rows=2, entity_cols=())
     got = {r.exercise_name: (r.n_focus, r.n_context) for r in contexts.collect()}
