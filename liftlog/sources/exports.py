@@ -36,16 +36,14 @@ def type_export_lines(
     needs (the keys are always kept).
 
     With ``deduplicate``, exact copies of one ``(upload_id, row_seq)`` line count
-    once. Copies are identical rows, so a ``distinct`` over the selected raw text
+    once. Copies are identical rows, so a ``distinct`` over the selected columns
     removes them: a hash aggregate whose map-side partial step collapses copies
     before anything is shuffled, so even a huge group of copies never reaches one
-    task whole.
+    task whole. It works on typed values, which take less room than their text.
     """
     keys = ["upload_id", "row_seq", "athlete_id"]
     wanted = [c for c in (columns if columns is not None else EXPORT_TEXT_COLUMNS) if c not in keys]
     lines = lines.select(*keys, *[c for c in wanted if c in lines.columns])
-    if deduplicate:
-        lines = lines.distinct()
     cleaned = {c: null_if_token(c) for c in wanted if c in lines.columns}
     typed = lines.withColumns(cleaned)
     typed = typed.withColumns(
@@ -53,7 +51,7 @@ def type_export_lines(
     )
     if "workout_date" in typed.columns:
         typed = typed.withColumn("workout_date", parse_timestamp_strict("workout_date", "workout_date"))
-    return typed
+    return typed.distinct() if deduplicate else typed
 
 
 def read_export_csv(

@@ -151,3 +151,12 @@ def test_a_log_without_ids_is_one_file(lines, body_parts):
     with_ids = build_summary(lines, body_parts).drop("upload_id", "athlete_id")
     assert alone.columns == with_ids.columns
     assert sorted(alone.collect()) == sorted(with_ids.collect()) and alone.count() == len(EXPECTED_SUMMARY)
+
+
+def test_copies_whose_numbers_are_written_differently_count_once(spark):
+    raw = spark.createDataFrame(
+        [(1, 1, 7, "100", "8.0"), (1, 1, 7, "100.0", "8"), (1, 2, 7, "100", "8")],
+        "upload_id long, row_seq long, athlete_id long, weight string, reps string",
+    )
+    lines = type_export_lines(raw, columns=["weight", "reps"]).collect()
+    assert sorted(map(tuple, lines)) == [(1, 1, 7, 100.0, 8.0), (1, 2, 7, 100.0, 8.0)]
