@@ -7,7 +7,7 @@ import io
 from collections.abc import Iterator
 from itertools import batched
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +23,38 @@ LINES_AT_ONCE = 20_000
 LONGEST_FIELD = 2**31 - 1
 
 
-def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+LAYOUT = pa.schema(
+    [
+        ("file_id", pa.int64()),
+        ("row_seq", pa.int64()),
+        *((EXPORT_HEADER_TO_COLUMN[name], pa.string()) for name in NEEDED),
+        ("problem", pa.string()),
+    ]
+)
+
+
+def _batch(rows: list[list]) -> pa.RecordBatch:
+    columns = [pa.array(values, field.type) for values, field in zip(zip(*rows), LAYOUT, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, schema=LAYOUT)
+
+
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(LONGEST_FIELD)
-    layout = ["file_id", "row_seq", *(EXPORT_HEADER_TO_COLUMN[name] for name in NEEDED), "problem"]
     for batch in batches:
-        for file_id, content in zip(batch["file_id"], batch["content"], strict=True):
-            text = io.StringIO((content or "").removeprefix("\ufeff"), newline="")
+        # Only one file at a time becomes Python text.
+        for file_id, content in zip(batch.column("file_id"), batch.column("content"), strict=True):
+            file_id = file_id.as_py()
+            text = io.StringIO((content.as_py() or "").removeprefix("\ufeff"), newline="")
             lines = (line for line in csv.reader(text) if line)
             header = next(lines, [])
             missing = [name for name in NEEDED if name not in header]
             if missing:
                 problem = f"no column {', '.join(missing)}" if header else "empty file"
-                yield pd.DataFrame([[file_id, 0, *(None for _ in NEEDED), problem]], columns=layout, dtype=object)
+                yield _batch([[file_id, 0, *(None for _ in NEEDED), problem]])
                 continue
             places = [header.index(name) for name in NEEDED]
             for some in batched(enumerate(lines, 1), LINES_AT_ONCE):
-                rows = [[file_id, n, *(x[k] if k < len(x) else None for k in places), None] for n, x in some]
-                yield pd.DataFrame(rows, columns=layout, dtype=object)
+                yield _batch([[file_id, n, *(x[k] if k < len(x) else None for k in places), None] for n, x in some])
 
 
 def parse_export_texts(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +66,7 @@ def parse_export_texts(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     doesn't parse is rejected whole. ``row_seq`` is a line's place in its file.
     """
     text = ", ".join(f"{EXPORT_HEADER_TO_COLUMN[name]} string" for name in NEEDED)
-    raw = files.select("file_id", "content").mapInPandas(
+    raw = files.select("file_id", "content").mapInArrow(
         _lines, f"file_id long, row_seq long, {text}, problem string"
     )
     raw = raw.withColumns({c: null_if_token(c) for c in map(EXPORT_HEADER_TO_COLUMN.get, NEEDED)})

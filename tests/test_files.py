@@ -143,3 +143,21 @@ def test_export_with_byte_order_mark(spark, scratch):
     lines = read_export_csv(spark, scratch)
     dated = lines.where(F.col("workout_date").isNotNull()).count()
     assert dated == 15  # every line but the one exported without a date
+
+
+def test_texts_are_parsed_one_file_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from liftlog.sources.export_texts import _lines
+
+    # Files made up for the test, 20 MB in all.
+    line = "2024-01-01 10:00:00,Day,Bench,1,100,5,8\n"
+    content = "Date,Workout Name,Exercise Name,Set Order,Weight,Reps,RPE\n" + line * 500
+    files = pa.RecordBatch.from_pydict({"file_id": range(1000), "content": [content] * 1000})
+    tracemalloc.start()
+    lines = sum(part.num_rows for part in _lines(iter([files])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lines == 500_000 and peak < files.nbytes / 10
