@@ -15,6 +15,7 @@ from liftlog.functions.cleaning import (
     parse_double_strict,
     parse_timestamp_strict,
 )
+from liftlog.functions.dealing import dealt
 from liftlog.schemas import (
     EXPORT_HEADER_TO_COLUMN,
     EXPORT_TEXT_COLUMNS,
@@ -37,9 +38,10 @@ def type_export_lines(
 
     With ``deduplicate``, exact copies of one ``(upload_id, row_seq)`` line count
     once. Copies are identical rows, so a ``distinct`` over the selected columns
-    removes them: a hash aggregate whose map-side partial step collapses copies
-    before anything is shuffled, so even a huge group of copies never reaches one
-    task whole. It works on typed values, which take less room than their text.
+    removes them. Lines are dealt to tasks before that, so that no task holds all lines
+    of the files it reads; a huge group of copies passes through one hash aggregate that
+    keeps a single line of it. They are dealt by athlete and exercise, which windows over
+    an exercise's sets can use without another shuffle.
     """
     keys = ["upload_id", "row_seq", "athlete_id"]
     wanted = [c for c in (columns if columns is not None else EXPORT_TEXT_COLUMNS) if c not in keys]
@@ -51,7 +53,9 @@ def type_export_lines(
     )
     if "workout_date" in typed.columns:
         typed = typed.withColumn("workout_date", parse_timestamp_strict("workout_date", "workout_date"))
-    return typed.distinct() if deduplicate else typed
+    if not deduplicate:
+        return typed
+    return dealt(typed, "athlete_id", "exercise_name" if "exercise_name" in typed.columns else "row_seq").distinct()
 
 
 def read_export_csv(

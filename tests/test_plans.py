@@ -18,16 +18,32 @@ def test_summary_runs_without_python_and_shuffles_lines_three_times(spark, sf000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    # Lines are shuffled three times: copies collapse in a hash aggregate with a
-    # map-side partial step, then the history fill and the session fill; the
-    # summary aggregate reuses the session partitioning. The last exchange is the
-    # body-part map's uniqueness check, on the small side of the broadcast join.
-    assert plan.count("Exchange hashpartitioning(upload_id") == 2
-    assert plan.count("Exchange hashpartitioning") == 4
+    # Lines are shuffled less than three times: once by athlete and exercise, where copies
+    # collapse and the history fill runs, and once for the session fill, whose
+    # partitioning the summary aggregate reuses. The last exchange is the body-part
+    # map's uniqueness check, on the small side of the broadcast join.
+    assert plan.count("Exchange hashpartitioning(athlete_id") == 1
+    assert plan.count("Exchange hashpartitioning(upload_id") == 1
+    assert plan.count("Exchange hashpartitioning") == 3
     assert plan.count("partial_") >= 1 and "SortAggregate" not in plan
     assert "BroadcastHashJoin" in plan
 
 
+def _before_first_shuffle(spark, df) -> str:
+    """The part of the plan that reads the files, as it is without adaptive execution."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _plan(df).rpartition("Exchange ")[2]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_no_task_holds_all_lines_of_the_files_it_reads(spark, sf0001):
+    for job in (exports.complete_sets_job, exports.load_workout_exports):
+        reading = _before_first_shuffle(spark, job(spark, sf0001))
+        assert "FileScan" in reading and "Aggregate" not in reading
+
+
 def test_current_summary_filters_lines_before_shuffling(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
