@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from liftlog.functions.calendar import month_start, week_start
+from liftlog.functions.dealing import dealt
 
 #: What tells one export file from another. Without any, all lines are one file.
 FILE = ("upload_id", "athlete_id")
@@ -83,7 +84,7 @@ def with_session_rpe(
     """
     df = history if "week_start" in history.columns else with_calendar(history)
     if colocate_weeks:
-        df = df.repartition(*entity_cols, "week_start", "month_start")
+        df = dealt(df, *entity_cols, "week_start", "month_start")
     dated = F.col("workout_date").isNotNull()
     forward = F.last("history_rpe", ignorenulls=True).over(
         _session_order(entity_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
