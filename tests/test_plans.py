@@ -44,6 +44,16 @@ def test_no_task_holds_all_lines_of_the_files_it_reads(spark, sf0001):
         assert "FileScan" in reading and "Aggregate" not in reading
 
 
+def test_records_shuffle_lines_once(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(exports.personal_records_job(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning(athlete_id") == 2  # the lines, and the newest uploads
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_current_summary_filters_lines_before_shuffling(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
