@@ -30,7 +30,7 @@ from liftlog.operators.snapshots import current_uploads
 from liftlog.operators.trends import all_trends, trend_changes, weekly_training_load, workout_trend
 from liftlog.plans import inputs
 from liftlog.plans.exports import current_summary_rows
-from liftlog.sinks.files import append_training_jsonl, read_summary_csv_export, write_summary_csv
+from liftlog.sinks.files import append_training_jsonl, write_summary_csv
 from liftlog.workspace import job_dir, materialize, new_run_dir
 
 INSIGHT_COLUMNS = [
@@ -234,8 +234,7 @@ def export_summary_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish each athlete's current summary as CSV with a header; return it read back."""
     out = f"{job_dir(spark, 'export_summary_csv', tables_dir)}/csv"
     athletes = inputs.uploads(spark, tables_dir).select("athlete_id")
-    write_summary_csv(current_summary_rows(spark, tables_dir), out, owners=athletes)
-    return read_summary_csv_export(spark, out)
+    return write_summary_csv(current_summary_rows(spark, tables_dir), out, owners=athletes)
 
 
 def extract_insights_job(spark: SparkSession, tables_dir: str) -> DataFrame:

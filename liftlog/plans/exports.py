@@ -37,7 +37,7 @@ from liftlog.plans import inputs
 from liftlog.sources.export_texts import parse_export_texts
 from liftlog.sources.exports import type_export_lines
 from liftlog.sources.tables import read_table
-from liftlog.sinks.files import read_summary_csv_export, write_summary_csv
+from liftlog.sinks.files import write_summary_csv
 from liftlog.sinks.tables import read_athlete_table, write_athlete_table
 from liftlog.workspace import job_dir
 
@@ -241,8 +241,7 @@ def publish_export_texts(files: DataFrame, body_parts: DataFrame, path: str) ->
     log = lines.withColumnRenamed("file_id", "upload_id").withColumn("athlete_id", F.lit(None).cast("long"))
     summary = build_summary(log, body_parts).withColumnRenamed("upload_id", "file_id")
     accepted = files.select("file_id").join(rejected, "file_id", "left_anti")
-    write_summary_csv(summary, f"{path}/csv", "file_id", accepted)
-    return read_summary_csv_export(files.sparkSession, f"{path}/csv", "file_id")
+    return write_summary_csv(summary, f"{path}/csv", "file_id", accepted)
 
 
 def publish_summaries_from_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:

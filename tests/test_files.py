@@ -63,7 +63,8 @@ def test_owners_without_rows_get_a_header(spark, scratch):
     out, owners = f"{scratch}/csv", spark.createDataFrame([(1,), (2,), (3,), (3,)], "athlete_id long")
     df = spark.createDataFrame(_summary_rows(), SUMMARY)
     for rows in (df, df.limit(0)):
-        write_summary_csv(rows, out, owners=owners)
+        published = write_summary_csv(rows, out, owners=owners)
+        assert as_bag(published.collect()) == as_bag(rows.collect())
         files = {p.parent.name: p.read_text(encoding="utf-8").splitlines() for p in Path(out).glob("*/*.csv")}
         assert sorted(files) == ["athlete_id=1", "athlete_id=2", "athlete_id=3"]
         assert {lines[0] for lines in files.values()} == {files["athlete_id=3"][0]}
