@@ -103,16 +103,15 @@ def batch_completions(
     """
     answered = _open_store(spark, store_dir).where("response is not null").select(*REQUEST_KEY).distinct()
     run = f"{store_dir.rstrip('/')}-journal/{uuid.uuid4().hex}"
-    # Requests are long, so they are moved and saved once; what follows reads their keys alone.
-    distinct = requests.select(*REQUEST_KEY, "messages").dropDuplicates(REQUEST_KEY)
-    distinct = distinct.join(answered.withColumn("answered", F.lit(True)), REQUEST_KEY, "left")
-    distinct.write.parquet(f"{run}/requests")
-    distinct = spark.read.schema(distinct.schema).parquet(f"{run}/requests")
-    asked = materialize(distinct.select(*REQUEST_KEY))
+    # Requests are long, so they are saved by the tasks that make them, without a shuffle.
+    placed = requests.select(*REQUEST_KEY, "messages").withColumn("place", F.monotonically_increasing_id())
+    placed.write.parquet(f"{run}/requests")
+    placed = spark.read.schema(placed.schema).parquet(f"{run}/requests")
+    asked = materialize(placed.select(*REQUEST_KEY))
     # Spark names its files in full, which tells workers the store that a plain path is in.
-    if files := distinct.inputFiles():
+    if files := placed.inputFiles():
         home = files[0].rpartition("/requests/")[0]
-        missing = distinct.where("answered is null").drop("answered")
+        missing = _unanswered(placed, answered, f"{run}/skipped")
         calls = missing.mapInPandas(_call_all(complete, f"{home}/journal", patience), _STORE_SCHEMA)
         calls.write.mode("append").parquet(store_dir)
         store, path = open_folder(home)
@@ -121,6 +120,20 @@ def batch_completions(
     return latest.join(asked, REQUEST_KEY, "left_semi").select("request_id", "response")
 
 
+def _unanswered(placed: DataFrame, answered: DataFrame, skipped_dir: str) -> DataFrame:
+    """One of each request in ``placed`` whose key is not in ``answered``.
+
+    Only keys and places (a number for each row) are grouped. They give the rows to skip,
+    as a rule a short list, which is saved so that Spark knows its size and can send it to
+    the requests instead of moving them.
+    """
+    places = placed.select(*REQUEST_KEY, "place")
+    due = places.groupBy(*REQUEST_KEY).agg(F.min("place").alias("place")).join(answered, REQUEST_KEY, "left_anti")
+    places.join(due, "place", "left_anti").select("place").write.parquet(skipped_dir)
+    skipped = placed.sparkSession.read.schema("place long").parquet(skipped_dir)
+    return placed.join(skipped, "place", "left_anti").drop("place")
+
+
 REQUEST_KEY = ["request_id", "model", "temperature"]
 _STORE_SCHEMA = "request_id string, model string, temperature double, response string"
 

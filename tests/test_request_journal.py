@@ -6,6 +6,7 @@ import sys
 import textwrap
 from pathlib import Path
 
+from liftlog.operators.insights import _unanswered
 from liftlog.sinks.journal import RequestJournal, open_journal
 
 # A made-up model that notes every request it gets and takes its worker down at one of them.
@@ -68,3 +69,16 @@ def test_logs_on_a_disk_are_taken_over_and_stay_few(scratch):
     taken = dict(second.answers([*range(51), "lost"], lambda place: sent.append(place), patience=0))
     assert taken == answers | {50: None, 51: None} and sent == list(range(51))
     assert len(list(Path(scratch).iterdir())) == 2
+
+
+def test_requests_are_picked_without_moving_their_text(spark, scratch):
+    # Made-up requests: the first two are equal, the last one has its reply already.
+    rows = [("a", "m", 0.7, "long text", 3), ("a", "m", 0.7, "long text", 9), ("a", "m", 0.1, "t", 4), ("b", "m", 0.7, "t", 5)]
+    spark.createDataFrame(rows, "request_id string, model string, temperature double, messages string, place long").write.parquet(
+        f"{scratch}/requests"
+    )
+    answered = spark.createDataFrame([("b", "m", 0.7)], "request_id string, model string, temperature double")
+    picked = _unanswered(spark.read.parquet(f"{scratch}/requests"), answered, f"{scratch}/skipped")
+    assert sorted((r.request_id, r.temperature, r.messages) for r in picked.collect()) == [("a", 0.1, "t"), ("a", 0.7, "long text")]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
