@@ -32,10 +32,10 @@ def parse_double_strict(c: Column | str, name: str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     parsed = number_or_null(c)
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"cannot parse {name} as a number: "), c)),
-    ).otherwise(parsed)
+    # Looked at in this order, a text is parsed once.
+    return F.coalesce(
+        parsed, F.when(c.isNotNull(), F.raise_error(F.concat(F.lit(f"cannot parse {name} as a number: "), c)))
+    )
 
 
 def timestamp_or_null(c: Column) -> Column:
@@ -51,10 +51,10 @@ def parse_timestamp_strict(c: Column | str, name: str) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     parsed = timestamp_or_null(c)
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"cannot parse {name} as a timestamp: "), c)),
-    ).otherwise(parsed)
+    # Looked at in this order, a text is parsed once.
+    return F.coalesce(
+        parsed, F.when(c.isNotNull(), F.raise_error(F.concat(F.lit(f"cannot parse {name} as a timestamp: "), c)))
+    )
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from conftest import as_bag
 from liftlog.operators.summary import build_summary
 from liftlog.plans import dashboard, exports, inputs
+from liftlog.sources.exports import type_export_lines
 
 
 def _plan(df) -> str:
@@ -44,6 +45,11 @@ def test_no_task_holds_all_lines_of_the_files_it_reads(spark, sf0001):
         assert "FileScan" in reading and "Aggregate" not in reading
 
 
+def test_each_text_is_parsed_once(spark, sf0001):
+    typed = type_export_lines(inputs.raw_lines(spark, sf0001), columns=["weight", "workout_date"])
+    assert _plan(typed).count("RLIKE") == 2
+
+
 def test_records_shuffle_lines_once(spark, sf0001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
