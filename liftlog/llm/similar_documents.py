@@ -11,8 +11,9 @@ The join is exact and works on a matrix of shingles by groups of documents:
    partition similar documents into groups, however many near copies there are.
 4. The matrix holds the union of shingles of each group. A set that shares too few
    shingles with a foreign group's union cannot have a partner there. Only groups that
-   pass this bound are opened, and their members compared. A few parity bits of each set
-   tell how many shingles two sets don't share at least, which rules out most pairs.
+   pass this bound are opened, and their members compared. Parity bits of each set tell
+   how many shingles two sets don't share at least, which rules out most pairs. Only
+   the sets of the pairs that are left are sent to another task with all their shingles.
 
 Sets of one group are never paired again, so a large family of near copies costs
 about as much as its number of members.
@@ -42,6 +43,10 @@ SHARED_STEP = 16
 LEADERS = 2
 #: 64-bit words of the parity bits kept for each set.
 PARITY = ["parity_0", "parity_1", "parity_2", "parity_3"]
+#: Words of the finer parity bits kept with the shingles of a set.
+FINE_PARITY = 32
+#: Bits of the filter that drops rows before a join, in pieces that Spark can sum up.
+FILTER_BITS, FILTER_PIECE = 1 << 25, 1 << 15
 #: A slot this many times as full as the mean holds a shingle that is surely shared.
 COMMON = 8
 
@@ -58,12 +63,12 @@ def _slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def _parity(shingles: np.ndarray) -> list[int]:
+def _parity(shingles: np.ndarray, words: int = len(PARITY)) -> list[int]:
     """For each of some classes of shingles, whether the set has an odd number of them.
 
     Two sets can't differ in more classes than there are shingles in only one of them.
     """
-    counts = np.bincount((shingles % np.uint64(64 * len(PARITY))).astype(np.int64), minlength=64 * len(PARITY))
+    counts = np.bincount((shingles % np.uint64(64 * words)).astype(np.int64), minlength=64 * words)
     return np.packbits(counts & 1).view(np.int64).tolist()
 
 
@@ -105,11 +110,15 @@ def _reach(n: int) -> np.ndarray:
     least = -(-n * PERCENT // 100)
     first = n - least + 1 + n // SHARED_STEP
     most = (n + 1 - np.arange(first)) * SHARED_STEP / (SHARED_STEP - 1)
-    return most * (100 + PERCENT) / PERCENT - n
+    return np.floor(most * (100 + PERCENT) / PERCENT - n).astype(np.int64)
 
 
 def _first_parts(fullness: np.ndarray):
-    """Yields (shingle, set, size, reach, common) for the first part of each set, rarest first."""
+    """Yields (shingle, reach, set, size, common) for the first part of each set, rarest first.
+
+    What differs between the rows of a set comes first and the rest repeats, which
+    makes these many rows small when they are shuffled.
+    """
 
     def parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, seen = WordHasher(), set()
@@ -129,9 +138,9 @@ def _first_parts(fullness: np.ndarray):
                 yield pd.DataFrame(
                     {
                         "shingle": joined.view(np.int64),
+                        "reach": np.concatenate([r for *_, r in found]),
                         "set_id": np.repeat([s for _, s, _, _ in found], sizes),
                         "n": np.repeat([n for _, _, n, _ in found], sizes),
-                        "reach": np.concatenate([r for *_, r in found]),
                         "common": fullness[_slot(joined)] >= _steps(COMMON),
                     }
                 )
@@ -177,14 +186,12 @@ def _shared_shingles(first: DataFrame) -> DataFrame:
         .withColumn("shared", F.min("set_id").over(same) < F.max("set_id").over(same))
         .where("common or shared")
         .dropDuplicates(["shingle", "spread", "set_id"])
-        .select("shingle", "set_id", "n", "reach")
+        .select("shingle", "reach", "set_id", "n")
     )
 
 
-def _may_link(a: str, b: str) -> Column:
-    """Whether sizes and parity bits allow two sets enough shingles in common."""
-    apart = sum((F.bit_count(F.col(f"{a}_{p}").bitwiseXOR(F.col(f"{b}_{p}"))) for p in PARITY), F.lit(0))
-    n, other = F.col(f"{a}_n"), F.col(f"{b}_n")
+def _may_link(apart: Column, n: Column, other: Column) -> Column:
+    """Whether sets that differ in ``apart`` parity bits can have enough shingles in common."""
     return apart <= n + other - 2 * _overlap(n, other)
 
 
@@ -193,25 +200,65 @@ def _parity_of(sets: DataFrame, name: str) -> DataFrame:
     return sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n", *PARITY)))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+def _likely_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in the one column of ``wanted``, and by chance a few more.
+
+    A filter of a fixed size finds them where they are, so a join that follows need not
+    shuffle the rest.
+    """
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    places = wanted.select(place(wanted.columns[0]).alias("place"))
+    pieces = places.groupBy(F.floor(F.col("place") / FILTER_PIECE).alias("piece")).agg(
+        F.bitmap_construct_agg(F.col("place") % FILTER_PIECE).alias("bits")
+    )
+    bits = np.zeros((FILTER_BITS // FILTER_PIECE, FILTER_PIECE // 8), np.uint8)
+    for row in pieces.collect():
+        bits[row.piece] = np.frombuffer(row.bits, np.uint8)
+    bits = bits.ravel()
+
+    @F.pandas_udf("boolean")
+    def taken(places: pd.Series) -> pd.Series:
+        return pd.Series((bits[places // 8] >> (places % 8).to_numpy() & 1).astype(bool))
+
+    return rows.where(taken(place(key)))
+
+
+def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of sets whose similarity reaches the threshold.
 
-    Their parity bits are compared first, so few pairs need the shingles themselves.
+    Their parity bits are compared first, so few sets are needed with all their shingles.
     """
-    pairs = pairs.join(_parity_of(sets, "a"), "a").join(_parity_of(sets, "b"), "b")
-    pairs = pairs.where(_may_link("a", "b")).select("a", "b")
-    left = members.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    right = members.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - shared
-    return pairs.join(left, "a").join(right, "b").where(100 * shared >= PERCENT * union).select("a", "b")
+
+    def side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
+
+    apart = F.aggregate(
+        F.zip_with("a_parity", "b_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y
+    )
+    bits = members.select("set_id", "n", "parity").dropDuplicates(["set_id"])
+    likely = pairs.join(side(bits, "a", "n", "parity"), "a").join(side(bits, "b", "n", "parity"), "b")
+    likely = saved(likely.where(_may_link(apart, F.col("a_n"), F.col("b_n"))).select("a", "b"), "likely-links")
+    needed = _likely_among(members.select("set_id", "shingles"), "set_id", likely.select(F.explode(F.array("a", "b"))))
+    needed = needed.dropDuplicates(["set_id"])
+    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    union = F.size("a_shingles") + F.size("b_shingles") - shared
+    both = likely.join(side(needed, "a", "shingles"), "a").join(side(needed, "b", "shingles"), "b")
+    return both.where(100 * shared >= PERCENT * union).select("a", "b")
 
 
 def _shingle_arrays(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hasher = WordHasher()
+    """The shingle set of each text with its size and parity bits, equal sets of a task once."""
+    hasher, seen = WordHasher(), set()
     for batch in batches:
-        sets = shingle_sets(hasher, batch["text"].tolist(), SHINGLE_WORDS)
-        yield pd.DataFrame({"set_id": batch["set_id"], "shingles": [s.view(np.int64) for s in sets]})
+        rows = []
+        for shingles in shingle_sets(hasher, batch["text"].tolist(), SHINGLE_WORDS):
+            if (set_id := _set_id(shingles)) not in seen:
+                seen.add(set_id)
+                rows.append((set_id, len(shingles), _parity(shingles, FINE_PARITY), shingles.view(np.int64)))
+        yield pd.DataFrame(rows, columns=["set_id", "n", "parity", "shingles"])
 
 
 def _sizes_fit(n: Column, other: Column) -> Column:
@@ -247,9 +294,9 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame, sets: DataFrame)
     """Pairs of sets from different groups that pass the overlap bounds."""
     lone = F.col("grp").isNull()
     grouped = saved(
-        entries.join(groups, "set_id", "left")
-        .withColumn("lone", lone)
-        .withColumn("grp", F.coalesce("grp", "set_id")),
+        entries.join(groups, "set_id", "left").select(
+            "shingle", "reach", "set_id", "n", F.coalesce("grp", "set_id").alias("grp"), lone.alias("lone")
+        ),
         "grouped-shingles",
     )
     matrix = grouped.groupBy("shingle", F.col("grp").alias("other"), F.col("lone").alias("one")).agg(
@@ -270,14 +317,15 @@ def _pairs_across_groups(entries: DataFrame, groups: DataFrame, sets: DataFrame)
     pair = F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")
     direct = opened.where("one").select(*pair).distinct()
     member = grouped.where("not lone").select(
-        "shingle", F.col("grp").alias("other"), F.col("set_id").alias("b"), F.col("reach").alias("reach_b")
+        "shingle", F.col("reach").alias("reach_b"), F.col("grp").alias("other"), F.col("set_id").alias("b")
     )
+    apart = sum((F.bit_count(F.col(f"a_{p}").bitwiseXOR(F.col(f"b_{p}"))) for p in PARITY), F.lit(0))
     inside = (
-        grouped.select("shingle", F.col("set_id").alias("a"), "reach")
+        grouped.select("shingle", "reach", F.col("set_id").alias("a"))
         .join(opened.where("not one").select(F.col("set_id").alias("a"), "other").join(_parity_of(sets, "a"), "a"), "a")
         .join(member.join(_parity_of(sets, "b"), "b"), ["shingle", "other"])
         .where(_sizes_fit(F.col("a_n"), F.col("b_n")) & (F.col("a_n") <= F.col("reach_b")) & (F.col("b_n") <= F.col("reach")))
-        .where(_may_link("a", "b"))
+        .where(_may_link(apart, F.col("a_n"), F.col("b_n")))
         .groupBy("a", "b", _overlap(F.col("a_n"), F.col("b_n")).alias("overlap"))
         .count()
         .where(F.col("count") >= _least_shared(F.col("overlap")))
@@ -305,7 +353,7 @@ def similar_components(docs: DataFrame) -> DataFrame:
     )
     rows = described.where("piece is null").drop("piece", "counts")
     first = texts.select("text").mapInPandas(
-        _first_parts(_fullness(described)), "shingle long, set_id long, n long, reach double, common boolean"
+        _first_parts(_fullness(described)), "shingle long, reach long, set_id long, n long, common boolean"
     )
     entries = saved(_shared_shingles(first), "shared-shingles")
     able = entries.groupBy("set_id", "n").count()
@@ -313,17 +361,19 @@ def similar_components(docs: DataFrame) -> DataFrame:
     sets = rows.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.max(p).alias(p) for p in PARITY))
     own_part = (-F.col("count") / F.col("n")).alias("own_part")
     able = saved(able.join(sets, "set_id").select("set_id", "n", "doc_id", own_part, *PARITY), "joinable-sets")
-    entries = saved(entries.join(able.select("set_id", "own_part"), "set_id"), "joinable-shingles")
+    entries = entries.join(able.select("set_id", "own_part"), "set_id")
+    entries = saved(entries.select("shingle", "reach", "set_id", "n", "own_part"), "joinable-shingles")
 
     members = saved(
-        texts.join(able.select("doc_id", "set_id"), "doc_id").select("set_id", "text").mapInPandas(
-            _shingle_arrays, "set_id long, shingles array<long>"
+        _likely_among(texts, "doc_id", able.select("doc_id")).select("text").mapInPandas(
+            _shingle_arrays, "set_id long, n long, parity array<long>, shingles array<long>"
         ),
         "joinable-sets",
     )
-    near = saved(_verified(saved(_leader_pairs(entries), "leader-pairs"), able, members), "near-links")
+    near = saved(_verified(saved(_leader_pairs(entries), "leader-pairs"), members), "near-links")
     groups = connected_components(near).select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
-    across = _verified(saved(_pairs_across_groups(entries, groups, able), "pairs-across"), able, members)
+    across = _verified(saved(_pairs_across_groups(entries, groups, able), "pairs-across"), members)
+    across = saved(across, "links-across")
     linked = connected_components(near.union(across)).withColumnRenamed("node", "set_id")
 
     placed = rows.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
